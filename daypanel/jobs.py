@@ -14,14 +14,19 @@ earliest and latest day present.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypanel.functions import timetext as tt
+from daypanel.operators import activity as ac
 from daypanel.operators import breakdowns as bd
 from daypanel.operators import counters as ct
+from daypanel.operators import quality as qa
+from daypanel.operators import snapshots as sn
 from daypanel.plans import dashboards as db
-from daypanel.plans.refresh import refresh
+from daypanel.plans.refresh import refresh, validate_source
 from daypanel.plans.store import SnapshotStore, default_store_dir
 from daypanel.session import reporting_day
 from daypanel.sources.schemas import (
@@ -32,9 +37,12 @@ from daypanel.sources.schemas import (
     INVENTORY_SOURCE,
     ORDERS_DASHBOARD,
     ORDERS_SOURCE,
+    SOURCES,
     DashboardSpec,
 )
-from daypanel.sources.tables import read_source, read_stored_snapshots
+from daypanel.sources import rest_pages as rp
+from daypanel.streaming import order_counters as oc
+from daypanel.sources.tables import read_source, read_stored_snapshots, table_path
 
 Day = dt.date | str | None
 
@@ -209,3 +217,267 @@ def dashboard_json_export(spark, tables_dir, as_of: Day = None) -> DataFrame:
     if docs is None:
         return spark.createDataFrame([], "dashboard string, snapshot_date date, document string")
     return docs
+
+
+# --- stored dashboard rows ---------------------------------------------------
+
+
+def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
+        name: read_stored_snapshots(spark, tables_dir, dash) for name, dash in DASHBOARDS.items()
+    }
+
+
+def snapshot_day_lookup(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """Stored rows of one day per dashboard; ``first`` marks the one kept."""
+    return sn.day_lookup(stored_tables(spark, tables_dir), reporting_day(spark, as_of))
+
+
+def snapshot_duplicate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sn.duplicate_days(stored_tables(spark, tables_dir))
+
+
+def snapshot_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sn.missing_days(stored_tables(spark, tables_dir))
+
+
+def snapshot_counter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sn.counter_trend(stored_tables(spark, tables_dir), DASHBOARDS)
+
+
+def orders_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = read_stored_snapshots(spark, tables_dir, ORDERS_DASHBOARD)
+    return sn.orders_drift(stored, orders(spark, tables_dir))
+
+
+def inventory_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sn.explode_location_payloads(read_stored_snapshots(spark, tables_dir, INVENTORY_DASHBOARD))
+
+
+def orders_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sn.explode_orders_payload(read_stored_snapshots(spark, tables_dir, ORDERS_DASHBOARD))
+
+
+def customer_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sn.explode_customers_payload(
+        read_stored_snapshots(spark, tables_dir, CUSTOMERS_DASHBOARD)
+    )
+
+
+def snapshot_dedupe(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
+    """Leave one row per day (the lowest id) in each stored table; list them."""
+    tables = {}
+    for name, dash in DASHBOARDS.items():
+        store = snapshot_store(spark, tables_dir, dash, store_dir)
+        store.dedupe()
+        tables[name] = store.read().select("id", "created_at", "snapshot_date")
+    return sn.labelled(tables, "id", "snapshot_date", "created_at")
+
+
+def orders_snapshot_range_merge(
+    spark: SparkSession, tables_dir: str, from_date: Day = None, to_date: Day = None, store_dir=None
+) -> DataFrame:
+    """Refresh the stored orders rows of every day of a range in one job.
+
+    Missing bounds default to the earliest and latest written day of the
+    records.  Returns the whole stored table afterwards.
+    """
+    source = orders(spark, tables_dir)
+    store = snapshot_store(spark, tables_dir, ORDERS_DASHBOARD, store_dir)
+    rows = validate_source(source, ORDERS_DASHBOARD)
+    if rows == 0:
+        return store.read()
+    if from_date is None or to_date is None:
+        lo, hi = (
+            source.select(tt.written_day("order_creation").alias("d"))
+            .agg(F.min("d"), F.max("d"))
+            .first()
+        )
+        from_date = from_date if from_date is not None else lo
+        to_date = to_date if to_date is not None else hi
+    if from_date is None or to_date is None:
+        return store.read()
+    values = db.orders_dashboard_rows(source, tt.as_date(from_date), tt.as_date(to_date))
+    store.merge(db.as_stored(ORDERS_DASHBOARD, values))
+    return store.read()
+
+
+# --- source quality ----------------------------------------------------------
+
+
+def _sources(spark: SparkSession, tables_dir: str):
+    return [(spec, read_source(spark, tables_dir, spec)) for spec in SOURCES.values()]
+
+
+def source_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and null-holding rows per source; a table of another shape fails."""
+    return qa.schema_check(_sources(spark, tables_dir))
+
+
+def timestamp_form_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.time_form_audit(_sources(spark, tables_dir))
+
+
+def day_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.day_rule_disagreement(_sources(spark, tables_dir))
+
+
+def label_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = {spec.table: df for spec, df in _sources(spark, tables_dir)}
+    keys = {spec.table: spec.key for spec in SOURCES.values()}
+    return qa.label_code_mismatch(tables, keys)
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.label_variants({spec.table: df for spec, df in _sources(spark, tables_dir)})
+
+
+def unknown_order_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.unknown_order_types(orders(spark, tables_dir))
+
+
+def order_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.order_version_conflicts(orders(spark, tables_dir))
+
+
+def order_records_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.order_records_dedupe(orders(spark, tables_dir))
+
+
+def customer_accounts_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.customer_accounts_dedupe(customers(spark, tables_dir))
+
+
+def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.orphan_orders(orders(spark, tables_dir), customers(spark, tables_dir))
+
+
+def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.customers_without_orders(customers(spark, tables_dir), orders(spark, tables_dir))
+
+
+# --- activity ------------------------------------------------------------------
+
+
+def lead_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.lead_first_order(customers(spark, tables_dir), orders(spark, tables_dir))
+
+
+def signup_to_first_order_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.signup_to_first_order_lag(customers(spark, tables_dir), orders(spark, tables_dir))
+
+
+def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.late_order_arrivals(orders(spark, tables_dir))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.approx_daily_distinct_customers(orders(spark, tables_dir))
+
+
+def approx_orders_per_customer_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.approx_orders_per_customer_quantiles(orders(spark, tables_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.approx_heavy_customers(orders(spark, tables_dir))
+
+
+def daily_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.daily_order_anomalies(orders(spark, tables_dir))
+
+
+def orders_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.orders_rolling_7day(orders(spark, tables_dir))
+
+
+def orders_monthly_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.orders_monthly_by_type(orders(spark, tables_dir))
+
+
+def top_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.top_customers_daily(orders(spark, tables_dir))
+
+
+def hot_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.hot_customer_share(orders(spark, tables_dir))
+
+
+def customer_order_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.customer_order_type_pivot(orders(spark, tables_dir))
+
+
+def inventory_location_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.inventory_location_status_matrix(inventory(spark, tables_dir))
+
+
+def inventory_activation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.inventory_activation_rate(inventory(spark, tables_dir))
+
+
+def inventory_cumulative_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.inventory_cumulative_by_location(inventory(spark, tables_dir))
+
+
+def orders_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ac.orders_preview(orders(spark, tables_dir))
+
+
+def orders_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    return ac.orders_sample(orders(spark, tables_dir), seed)
+
+
+# --- REST pages ------------------------------------------------------------------
+
+
+def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "api_responses"))
+
+
+def orders_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.ingest(api_responses(spark, tables_dir), ORDERS_SOURCE)
+
+
+def inventory_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.ingest(api_responses(spark, tables_dir), INVENTORY_SOURCE)
+
+
+def customer_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.ingest(api_responses(spark, tables_dir), CUSTOMERS_SOURCE)
+
+
+def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.quarantine(api_responses(spark, tables_dir), list(SOURCES.values()))
+
+
+def response_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.fetch_completeness(api_responses(spark, tables_dir)).drop("_declared_min")
+
+
+def response_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.contract_violations(api_responses(spark, tables_dir), list(SOURCES.values()))
+
+
+# --- streaming -------------------------------------------------------------------
+
+
+def orders_counters_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Run the order-counter stream over the folder's order rows; return the counters.
+
+    The stream reads every file matching ``<folder>/order_records*.parquet``,
+    so order rows may arrive as further part files next to the first.
+    Progress and counters live in ``state_dir`` (default: a folder in the
+    shared checkpoint folder named after the table folder), so a second run
+    resumes and counts no row twice.
+    """
+    state = state_dir or os.path.join(default_store_dir(spark, tables_dir), "order_counters_stream")
+    query = oc.start(
+        spark,
+        os.path.join(tables_dir, f"{ORDERS_SOURCE.table}*.parquet"),
+        os.path.join(state, "counters"),
+        os.path.join(state, "checkpoint"),
+    )
+    query.awaitTermination()
+    return oc.read_counters(spark, os.path.join(state, "counters"))

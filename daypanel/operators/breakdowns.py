@@ -113,7 +113,7 @@ def new_customer_ids(customers: DataFrame, as_of: dt.date) -> DataFrame:
 # --- ranges of days ----------------------------------------------------------
 
 
-def _with_written_day(df: DataFrame, column: str, from_date, to_date) -> DataFrame:
+def with_written_day(df: DataFrame, column: str, from_date, to_date) -> DataFrame:
     day: Column = tt.written_day(column)
     return df.withColumn("snapshot_date", day).where(
         _in_range(F.col("snapshot_date"), from_date, to_date)
@@ -122,7 +122,7 @@ def _with_written_day(df: DataFrame, column: str, from_date, to_date) -> DataFra
 
 def inventory_location_backfill(inventory: DataFrame, from_date=None, to_date=None) -> DataFrame:
     return (
-        _with_written_day(inventory, "created_at", from_date, to_date)
+        with_written_day(inventory, "created_at", from_date, to_date)
         .groupBy("snapshot_date", "location", "type")
         .agg(F.count(F.lit(1)).alias("count_per_location_and_type"))
     )
@@ -130,7 +130,7 @@ def inventory_location_backfill(inventory: DataFrame, from_date=None, to_date=No
 
 def orders_by_client_backfill(orders: DataFrame, from_date=None, to_date=None) -> DataFrame:
     per_type = (
-        _with_written_day(orders, "order_creation", from_date, to_date)
+        with_written_day(orders, "order_creation", from_date, to_date)
         .groupBy("snapshot_date", "customer_id", "order_type")
         .agg(F.count(F.lit(1)).alias("count_per_order_type"))
     )
@@ -141,7 +141,7 @@ def orders_by_client_backfill(orders: DataFrame, from_date=None, to_date=None) -
 
 def customers_by_status_backfill(customers: DataFrame, from_date=None, to_date=None) -> DataFrame:
     return (
-        _with_written_day(customers, "created_at", from_date, to_date)
+        with_written_day(customers, "created_at", from_date, to_date)
         .groupBy("snapshot_date", "status")
         .agg(
             F.count(F.lit(1)).alias("count"),

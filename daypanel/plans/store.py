@@ -143,5 +143,26 @@ class SnapshotStore:
             .parquet(self.path)
         )
 
+    def dedupe(self) -> None:
+        """Keep the lowest-id row of every day holding several rows.
+
+        Only the partitions of such days are rewritten; surviving rows keep
+        every stored value.
+        """
+        stored = self.read()
+        crowded = stored.groupBy("snapshot_date").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("id").alias("id")
+        ).where(F.col("_n") > 1)
+        keep = stored.join(crowded.select("snapshot_date", "id"), ["snapshot_date", "id"], "left_semi")
+        keep = keep.select(*self.schema.names).checkpoint(eager=True)
+        if keep.isEmpty():
+            return
+        (
+            keep.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date")
+            .parquet(self.path)
+        )
+
     def rows_on(self, day: dt.date) -> DataFrame:
         return self.read().where(F.col("snapshot_date") == F.lit(tt.as_date(day)))
