@@ -23,6 +23,7 @@ from daypanel.functions import timetext as tt
 from daypanel.operators import activity as ac
 from daypanel.operators import breakdowns as bd
 from daypanel.operators import counters as ct
+from daypanel.operators import forecast as fc
 from daypanel.operators import quality as qa
 from daypanel.operators import snapshots as sn
 from daypanel.plans import dashboards as db
@@ -481,3 +482,8 @@ def orders_counters_stream(
     )
     query.awaitTermination()
     return oc.read_counters(spark, os.path.join(state, "counters"))
+
+
+def order_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Forecast the order counters for the days after the latest written day."""
+    return fc.order_volume_forecast(orders(spark, tables_dir), horizon=horizon)
