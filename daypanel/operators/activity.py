@@ -338,3 +338,165 @@ def orders_preview(orders: DataFrame, rows: int = 10) -> DataFrame:
 def orders_sample(orders: DataFrame, seed: int = 0) -> DataFrame:
     """A seeded Bernoulli half sample, each row (and each repeat) on its own."""
     return orders.sample(withReplacement=False, fraction=0.5, seed=seed)
+
+
+# Reference SQL (DuckDB) for the exact activity queries; the tests compare the
+# Spark jobs with these on the same tables.
+_W = tt.duckdb_written_day
+_I = tt.duckdb_instant
+_D = tt.duckdb_instant_day
+_TRIM = tt.DUCKDB_TRIMMED
+
+LEAD_FIRST_ORDER_SQL = f"""
+WITH acc AS (
+  SELECT customer_id, bool_or(lower({_TRIM.replace('{c}', 'status')}) = 'lead') AS lead,
+         min({_W('created_at')}) AS signup_day
+  FROM customer_accounts GROUP BY customer_id),
+ord AS (
+  SELECT customer_id, min({_I('order_creation')}) AS first_order_at, count(*) AS orders
+  FROM order_records GROUP BY customer_id)
+SELECT acc.customer_id, signup_day, first_order_at, orders
+FROM acc JOIN ord USING (customer_id) WHERE lead AND first_order_at IS NOT NULL
+"""
+
+SIGNUP_TO_FIRST_ORDER_LAG_SQL = f"""
+WITH s AS (SELECT customer_id, min({_W('created_at')}) AS d FROM customer_accounts
+           GROUP BY customer_id),
+f AS (SELECT customer_id, min({_W('order_creation')}) AS d FROM order_records
+      GROUP BY customer_id)
+SELECT CAST(f.d - s.d AS INT) AS lag_days, count(*) AS customers
+FROM s JOIN f USING (customer_id) WHERE s.d IS NOT NULL AND f.d IS NOT NULL
+GROUP BY lag_days
+"""
+
+LATE_ORDER_ARRIVALS_SQL = f"""
+WITH e AS (SELECT {_D('order_creation')} AS snapshot_date,
+                  epoch_us(received_at) - epoch_us({_I('order_creation')}) AS delay
+           FROM order_records)
+SELECT snapshot_date, count(*) AS rows,
+       count(*) FILTER (WHERE delay > 24 * 3600000000) AS late_24h,
+       count(*) FILTER (WHERE delay > 48 * 3600000000) AS late_48h,
+       CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM e WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date
+"""
+
+_DAILY = f"""
+WITH d AS (SELECT {_W('order_creation')} AS snapshot_date, customer_id, order_type_id
+           FROM order_records),
+w AS (SELECT * FROM d WHERE snapshot_date IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date),
+                                        INTERVAL 1 DAY))::DATE AS snapshot_date FROM w)
+"""
+
+DAILY_ORDER_ANOMALIES_SQL = (
+    _DAILY
+    + """,
+t AS (SELECT days.snapshot_date, count(w.snapshot_date) AS orders_totals
+      FROM days LEFT JOIN w USING (snapshot_date) GROUP BY days.snapshot_date),
+s AS (SELECT *,
+        CASE WHEN count(*) OVER p = 28 THEN avg(orders_totals) OVER p END AS trailing_mean,
+        CASE WHEN count(*) OVER p = 28 THEN stddev_samp(orders_totals) OVER p END
+            AS trailing_std
+      FROM t WINDOW p AS (ORDER BY snapshot_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT snapshot_date, orders_totals, trailing_mean, trailing_std,
+       CASE WHEN trailing_std <> 0 THEN (orders_totals - trailing_mean) / trailing_std END
+           AS z_score,
+       coalesce(abs(CASE WHEN trailing_std <> 0
+                THEN (orders_totals - trailing_mean) / trailing_std END) > 3, false) AS anomaly
+FROM s
+"""
+)
+
+ORDERS_ROLLING_7DAY_SQL = (
+    _DAILY
+    + """,
+k AS (SELECT snapshot_date, unnest([1, 2, 3, 4, 5]) AS order_type_id FROM days),
+c AS (SELECT k.snapshot_date, k.order_type_id, count(w.snapshot_date) AS day_orders
+      FROM k LEFT JOIN w ON w.snapshot_date = k.snapshot_date
+                         AND w.order_type_id = k.order_type_id
+      GROUP BY k.snapshot_date, k.order_type_id)
+SELECT snapshot_date, order_type_id, day_orders,
+       CAST(sum(day_orders) OVER (PARTITION BY order_type_id ORDER BY snapshot_date
+            ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_orders
+FROM c
+"""
+)
+
+ORDERS_MONTHLY_BY_TYPE_SQL = (
+    _DAILY
+    + """
+SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS month, order_type_id,
+       count(*) AS orders, count(DISTINCT customer_id) AS customers
+FROM w GROUP BY ALL
+"""
+)
+
+TOP_CUSTOMERS_DAILY_SQL = (
+    _DAILY
+    + """,
+c AS (SELECT snapshot_date, customer_id, count(*) AS orders FROM w GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_date
+                     ORDER BY orders DESC, customer_id) AS INT) AS rank FROM c)
+SELECT snapshot_date, rank, customer_id, orders FROM r WHERE rank <= 10
+"""
+)
+
+HOT_CUSTOMER_SHARE_SQL = (
+    _DAILY
+    + """,
+c AS (SELECT snapshot_date, customer_id, count(*) AS orders FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date
+                ORDER BY orders DESC, customer_id) AS rn,
+             sum(orders) OVER (PARTITION BY snapshot_date) AS orders_totals FROM c)
+SELECT snapshot_date, CAST(orders_totals AS BIGINT) AS orders_totals,
+       customer_id AS top_customer_id, orders AS top_customer_orders,
+       orders / orders_totals AS top_share
+FROM r WHERE rn = 1
+"""
+)
+
+CUSTOMER_ORDER_TYPE_PIVOT_SQL = """
+SELECT customer_id,
+       count(*) FILTER (WHERE order_type_id = 1) AS shipping_orders,
+       count(*) FILTER (WHERE order_type_id = 2) AS testing_orders,
+       count(*) FILTER (WHERE order_type_id = 3) AS packaging_orders,
+       count(*) FILTER (WHERE order_type_id = 4) AS delivering_orders,
+       count(*) FILTER (WHERE order_type_id = 5) AS provisioning_orders,
+       count(*) FILTER (WHERE NOT coalesce(order_type_id BETWEEN 1 AND 5, false))
+           AS other_orders,
+       count(*) AS total_orders
+FROM order_records GROUP BY customer_id
+"""
+
+INVENTORY_LOCATION_STATUS_MATRIX_SQL = """
+SELECT inventory_location_id, inventory_product_status_id, count(*) AS rows,
+       count(DISTINCT inventory_product_id) AS items
+FROM inventory_products GROUP BY ALL
+"""
+
+INVENTORY_ACTIVATION_RATE_SQL = """
+WITH i AS (SELECT inventory_location_id, product_type_id, inventory_product_id,
+                  bool_or(inventory_product_status_id = 6) AS connected
+           FROM inventory_products GROUP BY ALL)
+SELECT inventory_location_id, product_type_id, count(*) AS items,
+       count(*) FILTER (WHERE connected) AS connected,
+       count(*) FILTER (WHERE connected) / count(*) AS rate
+FROM i GROUP BY ALL
+"""
+
+INVENTORY_CUMULATIVE_BY_LOCATION_SQL = f"""
+WITH d AS (SELECT inventory_location_id, {_D('created_at')} AS snapshot_date, count(*) AS day_items
+           FROM inventory_products WHERE {_D('created_at')} IS NOT NULL GROUP BY ALL)
+SELECT inventory_location_id, snapshot_date, day_items,
+       CAST(sum(day_items) OVER (PARTITION BY inventory_location_id ORDER BY snapshot_date)
+            AS BIGINT) AS cumulative_items
+FROM d
+"""
+
+ORDERS_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY md5(CAST(order_id AS VARCHAR)), order_id, received_at,
+            order_type_id, order_type, order_creation) AS INT) AS rank,
+       order_id, customer_id, order_creation, order_type, order_type_id, received_at
+FROM order_records
+ORDER BY rank LIMIT 10
+"""

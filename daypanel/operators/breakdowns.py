@@ -188,3 +188,23 @@ NEW_CUSTOMER_IDS_SQL = f"""
 SELECT status, :as_of AS created_at, customer_id
 FROM customer_accounts WHERE {_W('created_at')} = :as_of
 """
+INVENTORY_LOCATION_BACKFILL_SQL = f"""
+SELECT {_W('created_at')} AS snapshot_date, location, type, count(*) AS count_per_location_and_type
+FROM inventory_products WHERE {_W('created_at')} IS NOT NULL GROUP BY ALL
+"""
+ORDERS_BY_CLIENT_BACKFILL_SQL = f"""
+WITH d AS (SELECT {_W('order_creation')} AS snapshot_date, customer_id, order_type
+           FROM order_records),
+p AS (SELECT snapshot_date, customer_id, order_type, count(*) AS count_per_order_type
+      FROM d WHERE snapshot_date IS NOT NULL GROUP BY ALL)
+SELECT snapshot_date, customer_id,
+       CAST(sum(count_per_order_type) OVER (PARTITION BY snapshot_date, customer_id) AS BIGINT)
+           AS total_orders,
+       order_type, count_per_order_type
+FROM p
+"""
+CUSTOMERS_BY_STATUS_BACKFILL_SQL = f"""
+SELECT {_W('created_at')} AS snapshot_date, status, count(*) AS count,
+       list(customer_id ORDER BY customer_id) AS customer_ids
+FROM customer_accounts WHERE {_W('created_at')} IS NOT NULL GROUP BY ALL
+"""

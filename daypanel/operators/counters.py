@@ -193,3 +193,29 @@ SELECT days.snapshot_date,
 FROM days LEFT JOIN d ON d.snapshot_date = days.snapshot_date
 GROUP BY days.snapshot_date
 """
+INVENTORY_DAILY_BACKFILL_SQL = f"""
+WITH d AS (SELECT {tt.duckdb_instant_day('created_at')} AS snapshot_date, * FROM inventory_products),
+w AS (SELECT * FROM d WHERE snapshot_date IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))
+             ::DATE AS snapshot_date FROM w)
+SELECT days.snapshot_date,
+       count(*) FILTER (WHERE product_type_id = 1) AS gateway_totals,
+       count(*) FILTER (WHERE product_type_id = 1 AND inventory_product_status_id = 6)
+           AS gateway_actives,
+       count(*) FILTER (WHERE product_type_id = 2) AS sims_total,
+       count(*) FILTER (WHERE product_type_id = 2 AND inventory_product_status_id = 6)
+           AS sims_actives,
+       count(*) FILTER (WHERE type = 'Bundle') AS bundles_total,
+       count(*) FILTER (WHERE type = 'Bundle' AND status = 'Connected') AS bundles_active
+FROM days LEFT JOIN w USING (snapshot_date) GROUP BY days.snapshot_date
+"""
+CUSTOMER_DAILY_BACKFILL_SQL = f"""
+WITH d AS (SELECT {_W('created_at')} AS snapshot_date, * FROM customer_accounts),
+w AS (SELECT * FROM d WHERE snapshot_date IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))
+             ::DATE AS snapshot_date FROM w)
+SELECT days.snapshot_date, count(w.snapshot_date) AS customers_totals,
+       count(*) FILTER (WHERE status = 'Active') AS active_totals,
+       count(*) FILTER (WHERE status = 'Lead') AS lead_totals
+FROM days LEFT JOIN w USING (snapshot_date) GROUP BY days.snapshot_date
+"""

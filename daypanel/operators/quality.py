@@ -229,3 +229,159 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
     )
     ordering = orders.select("customer_id").distinct()
     return per_account.join(ordering, "customer_id", "left_anti")
+
+
+# Reference SQL (DuckDB) for the quality queries; the tests compare the Spark
+# jobs with these on the same tables.
+_W = tt.duckdb_written_day
+_D = tt.duckdb_instant_day
+_T = tt.DUCKDB_TRIMMED
+
+SOURCE_SCHEMA_CHECK_SQL = """
+SELECT table_name, rows, null_rows, null_rows = 0 AS passed FROM (
+  SELECT 'inventory_products' AS table_name, count(*) AS rows,
+         count(*) FILTER (WHERE inventory_product_id IS NULL OR name IS NULL OR type IS NULL
+            OR product_type_id IS NULL OR location IS NULL OR inventory_location_id IS NULL
+            OR status IS NULL OR inventory_product_status_id IS NULL) AS null_rows
+  FROM inventory_products
+  UNION ALL
+  SELECT 'order_records', count(*),
+         count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL OR order_creation IS NULL
+            OR order_type IS NULL OR order_type_id IS NULL)
+  FROM order_records
+  UNION ALL
+  SELECT 'customer_accounts', count(*),
+         count(*) FILTER (WHERE customer_id IS NULL OR created_at IS NULL OR first_name IS NULL
+            OR last_name IS NULL OR status IS NULL)
+  FROM customer_accounts)
+"""
+
+
+def _form_sql(c: str) -> str:
+    t = _T.replace("{c}", c)
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'null'"
+        f" WHEN {tt.duckdb_instant(c)} IS NULL THEN 'malformed'"
+        f" WHEN length({t}) = 10 THEN 'date_only'"
+        f" WHEN NOT regexp_matches({t}, '{tt.OFFSET_SUFFIX_PATTERN}') THEN 'no_offset'"
+        f" WHEN regexp_matches({t}, '{tt.ZERO_OFFSET_PATTERN}') THEN 'utc_offset'"
+        " ELSE 'other_offset' END"
+    )
+
+
+def _padded_sql(c: str) -> str:
+    return f"coalesce({c} <> {_T.replace('{c}', c)}, false)"
+
+
+TIMESTAMP_FORM_AUDIT_SQL = f"""
+SELECT table_name, column_name, form, count(*) AS rows, count(*) FILTER (WHERE padded) AS padded
+FROM (
+  SELECT 'inventory_products' AS table_name, 'created_at' AS column_name,
+         {_form_sql('created_at')} AS form, {_padded_sql('created_at')} AS padded
+  FROM inventory_products
+  UNION ALL
+  SELECT 'order_records', 'order_creation', {_form_sql('order_creation')},
+         {_padded_sql('order_creation')} FROM order_records
+  UNION ALL
+  SELECT 'customer_accounts', 'created_at', {_form_sql('created_at')},
+         {_padded_sql('created_at')} FROM customer_accounts)
+GROUP BY table_name, column_name, form
+"""
+
+DAY_RULE_DISAGREEMENT_SQL = f"""
+SELECT * FROM (
+  SELECT 'inventory_products' AS table_name, inventory_product_id AS row_key,
+         created_at AS time_text, {_W('created_at')} AS written_day,
+         {_D('created_at')} AS instant_day FROM inventory_products
+  UNION ALL
+  SELECT 'order_records', order_id, order_creation, {_W('order_creation')},
+         {_D('order_creation')} FROM order_records
+  UNION ALL
+  SELECT 'customer_accounts', customer_id, created_at, {_W('created_at')},
+         {_D('created_at')} FROM customer_accounts)
+WHERE written_day <> instant_day
+"""
+
+
+def _mismatch_sql(table: str, key: str, label: str, code: str, labels: dict[int, str]) -> str:
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in labels.items())
+    listed = f"(CASE {code} {cases} END)"
+    norm = "lower(" + _T + ")"
+    return (
+        f"SELECT '{table}' AS table_name, {key} AS row_key, '{label}' AS label_column,"
+        f" {code} AS code, {label} AS label,"
+        f" CASE WHEN {listed} IS NULL THEN 'unknown_code'"
+        f" WHEN {label} IS NOT DISTINCT FROM {listed} THEN NULL"
+        f" WHEN {norm.replace('{c}', label)} = {norm.replace('{c}', listed)} THEN 'variant'"
+        f" ELSE 'mismatch' END AS issue FROM {table}"
+    )
+
+
+LABEL_CODE_MISMATCH_SQL = (
+    "SELECT * FROM ("
+    + " UNION ALL ".join(
+        _mismatch_sql(
+            t, "order_id" if t == "order_records" else "inventory_product_id", lab, code, labels
+        )
+        for t, lab, code, labels in LABEL_CODE_PAIRS
+    )
+    + ") WHERE issue IS NOT NULL"
+)
+
+UNKNOWN_ORDER_TYPES_SQL = f"""
+SELECT order_type_id, order_type, count(*) AS rows, count(DISTINCT customer_id) AS customers,
+       min({_W('order_creation')}) AS first_day, max({_W('order_creation')}) AS last_day
+FROM order_records WHERE NOT coalesce(order_type_id BETWEEN 1 AND 5, false)
+GROUP BY order_type_id, order_type
+"""
+
+LABEL_VARIANTS_SQL = (
+    "WITH labels AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS label, count(*) AS rows"
+        f" FROM {t} GROUP BY {c}"
+        for t, c in LABEL_COLUMNS
+    )
+    + "), normal AS (SELECT *, lower("
+    + _T.replace("{c}", "label")
+    + ") AS normalized FROM labels)"
+    " SELECT table_name, column_name, label, normalized, rows,"
+    " count(*) OVER (PARTITION BY table_name, column_name, normalized) AS variants FROM normal"
+)
+
+ORDER_VERSION_CONFLICTS_SQL = """
+WITH v AS (SELECT order_id, customer_id, order_creation, order_type, order_type_id,
+                  received_at, count(*) AS n
+           FROM order_records GROUP BY ALL)
+SELECT order_id, count(*) AS versions, sum(n)::BIGINT AS rows,
+       list(DISTINCT order_type_id ORDER BY order_type_id) AS type_ids,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM v GROUP BY order_id HAVING count(*) >= 2
+"""
+
+ORDER_RECORDS_DEDUPE_SQL = """
+SELECT order_id, customer_id, order_creation, order_type, order_type_id, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC,
+         order_type_id, order_type, order_creation, customer_id) AS rn
+  FROM order_records) WHERE rn = 1
+"""
+
+CUSTOMER_ACCOUNTS_DEDUPE_SQL = """
+SELECT customer_id, created_at, first_name, last_name, status, count(*) AS copies
+FROM customer_accounts GROUP BY ALL
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT customer_id, count(*) AS orders, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at
+FROM order_records
+WHERE customer_id NOT IN (SELECT customer_id FROM customer_accounts WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT customer_id, count(*) AS account_rows, list(DISTINCT status ORDER BY status) AS statuses
+FROM customer_accounts
+WHERE customer_id NOT IN (SELECT customer_id FROM order_records WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
