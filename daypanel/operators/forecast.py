@@ -1,15 +1,16 @@
 """Short-term forecast of the daily order counters.
 
-Method: same-weekday mean.  The forecast of a counter for day ``f`` is the
-mean of its values on the ``weeks`` days ``f - 7``, ``f - 14``, ... within
-the history, which follows the weekly rhythm of orders and adapts to level
-changes within a month.  The band is the mean plus or minus two sample
-standard deviations of those values (never below zero).
+Method: a least-squares line through each counter's last ``window_days``
+daily values, extended ``horizon`` days past the history.  Order volume
+grows steadily over weeks, which a trend line follows and a seasonal mean
+does not.  The band is the forecast plus or minus two residual standard
+errors of the fit (never below zero).
 
 The history is the per-day counter series recomputed from the order rows
 (one row per day after partial aggregation); stored snapshot values are not
-used because they may be stale.  Everything after the first aggregation
-works on that small series.
+used because they may be stale.  The fit itself is one grouped aggregate
+(``regr_slope``, ``regr_intercept``, ``regr_syy``, ``regr_sxy``) over that
+small series.
 """
 
 from __future__ import annotations
@@ -21,41 +22,46 @@ from daypanel.operators.counters import ORDER_COUNTERS, orders_daily_backfill
 
 
 def order_volume_forecast(
-    orders: DataFrame, horizon: int = 7, weeks: int = 4, history_end=None
+    orders: DataFrame, horizon: int = 7, window_days: int = 28, history_end=None
 ) -> DataFrame:
     """Forecast each order counter for the ``horizon`` days after the history.
 
     ``history_end`` cuts the history (for back-testing); by default it is
-    the latest written day present.  ``horizon`` is at most 7 so that every
-    reference day lies in the history.
+    the latest written day present.
     """
-    if not 1 <= horizon <= 7:
-        raise ValueError("horizon must be between 1 and 7 days")
     names = [n for n, _ in ORDER_COUNTERS]
     series = orders_daily_backfill(orders, to_date=history_end)
-    long = series.unpivot("snapshot_date", names, "counter", "value")
     last = series.agg(F.max("snapshot_date").alias("_last"))
-    future = last.select(
-        F.explode(
-            F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))
-        ).alias("forecast_date")
+    recent = (
+        series.join(last, F.col("snapshot_date") > F.date_sub("_last", window_days))
+        .withColumn("_t", F.datediff("snapshot_date", "_last").cast("double"))
+        .unpivot(["snapshot_date", "_t", "_last"], names, "counter", "value")
+        .withColumn("value", F.col("value").cast("double"))
     )
-    refs = future.select(
-        "forecast_date",
-        F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_k"),
-    ).withColumn("snapshot_date", F.date_sub("forecast_date", F.col("_k") * 7))
-    joined = refs.join(long, "snapshot_date")
-    stats = joined.groupBy("forecast_date", "counter").agg(
-        F.avg("value").alias("forecast"),
-        F.stddev_samp("value").alias("_std"),
+    fit = recent.groupBy("counter", "_last").agg(
+        F.regr_slope("value", "_t").alias("_slope"),
+        F.regr_intercept("value", "_t").alias("_intercept"),
+        F.regr_syy("value", "_t").alias("_syy"),
+        F.regr_sxy("value", "_t").alias("_sxy"),
         F.count(F.lit(1)).alias("history_days"),
     )
-    spread = F.coalesce(F.col("_std"), F.lit(0.0)) * 2
-    return stats.select(
-        F.col("forecast_date").alias("snapshot_date"),
+    sse = F.greatest(F.col("_syy") - F.coalesce(F.col("_slope"), F.lit(0.0)) * F.col("_sxy"), F.lit(0.0))
+    stderr = F.when(F.col("history_days") > 2, F.sqrt(sse / (F.col("history_days") - 2)))
+    ahead = fit.select(
+        "*",
+        stderr.alias("_stderr"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"),
+    )
+    level = F.coalesce(F.col("_intercept"), F.lit(0.0)) + F.coalesce(
+        F.col("_slope"), F.lit(0.0)
+    ) * F.col("_h")
+    forecast = F.greatest(level, F.lit(0.0))
+    spread = F.coalesce(F.col("_stderr"), F.lit(0.0)) * 2
+    return ahead.select(
+        F.date_add("_last", F.col("_h")).alias("snapshot_date"),
         "counter",
-        F.col("forecast").cast("double"),
-        F.greatest(F.col("forecast") - spread, F.lit(0.0)).alias("lower"),
-        (F.col("forecast") + spread).alias("upper"),
+        forecast.alias("forecast"),
+        F.greatest(forecast - spread, F.lit(0.0)).alias("lower"),
+        (forecast + spread).alias("upper"),
         "history_days",
     )
