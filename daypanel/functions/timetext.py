@@ -21,10 +21,14 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shape of a trimmed time text (the offset may be Z, +hh or +hh:mm).
+# Accepted shape of a trimmed time text: a date, optionally a time of day
+# (hours 00-23, minutes and seconds 00-59), a fraction and an offset (Z,
+# +hh or +hh:mm, at most 18 hours).  Whether the date exists (2024-02-30
+# does not) is checked separately by a date cast.
 ISO_TEXT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?)?$"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
+    r"(Z|[+-]((0[0-9]|1[0-7])(:[0-5][0-9])?|18(:00)?))?)?$"
 )
 # A trimmed, well-formed date-time that ends in an offset.
 OFFSET_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}(:[0-9]{2})?)$"
@@ -35,6 +39,7 @@ ZERO_OFFSET_PATTERN = r"(Z|[+-]00(:00)?)$"
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_SECOND = 1_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -60,34 +65,64 @@ def _has_offset(t: Column) -> Column:
     return _has_time(t) & t.rlike(OFFSET_SUFFIX_PATTERN)
 
 
-def _utc_text(t: Column) -> Column:
-    """The trimmed text made explicit about UTC, ready for a timestamp cast."""
-    return (
-        F.when(~_has_time(t), F.concat(t, F.lit("T00:00:00Z")))
-        .when(_has_offset(t), t)
-        .otherwise(F.concat(t, F.lit("Z")))
-    )
-
+def _date_part(t: Column) -> Column:
+    """The leading date of a text of the accepted shape, if that date exists."""
+    return F.when(t.rlike(ISO_TEXT_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
-def instant(c: Column | str) -> Column:
-    """The instant a well-formed text names, or null.
 
-    Malformed text, impossible dates (2024-02-30) and impossible times
-    (24:00:00, 23:59:60, offsets beyond 18 hours) give null.
-    """
-    t = trimmed(c)
-    return F.when(t.rlike(ISO_TEXT_PATTERN), _utc_text(t).try_cast("timestamp"))
+def written_day(c: Column | str) -> Column:
+    """Leading yyyy-MM-dd of a well-formed text, offset ignored; else null."""
+    return _date_part(trimmed(c))
 
 
 def is_well_formed(c: Column | str) -> Column:
     """True for a well-formed time text, false for malformed text and null."""
-    return F.coalesce(instant(c).isNotNull(), F.lit(False))
+    return F.coalesce(written_day(c).isNotNull(), F.lit(False))
 
 
-def written_day(c: Column | str) -> Column:
-    """Leading yyyy-MM-dd of a well-formed text, offset ignored; else null."""
+def _digits(t: Column, pos: int, length: int = 2) -> Column:
+    return F.substring(t, pos, length).try_cast("long")
+
+
+def instant(c: Column | str) -> Column:
+    """The instant a well-formed text names, or null.
+
+    Computed from the fixed positions of the accepted shape with integer
+    arithmetic (no string-to-timestamp parsing): days since the epoch of the
+    date, plus the time of day, plus the fraction truncated to microseconds,
+    minus the offset.  No offset means UTC; a bare date means its midnight.
+    """
     t = trimmed(c)
-    return F.when(instant(c).isNotNull(), F.substring(t, 1, 10).try_cast("date"))
+    day = _date_part(t)
+    timed = _has_time(t)
+    seconds = F.when(
+        timed, _digits(t, 12) * 3600 + _digits(t, 15) * 60 + _digits(t, 18)
+    ).otherwise(F.lit(0))
+    tail = F.substr(t, F.lit(20))
+    sign_at = F.greatest(F.instr(tail, "+"), F.instr(tail, "-"))
+    fraction_end = F.when(sign_at > 0, sign_at).when(
+        tail.endswith("Z"), F.length(tail)
+    ).otherwise(F.length(tail) + 1)
+    fraction = F.when(tail.startswith("."), F.substring(tail, 2, 6)).otherwise(F.lit(""))
+    fraction = F.substring(fraction, F.lit(1), F.greatest(fraction_end - 2, F.lit(0)))
+    fraction_micros = F.when(
+        F.length(fraction) > 0, F.rpad(fraction, 6, "0").try_cast("long")
+    ).otherwise(F.lit(0))
+    offset = F.substring(tail, sign_at, 6)
+    offset_seconds = F.when(
+        sign_at > 0,
+        (
+            _digits(offset, 2) * 3600
+            + F.when(F.length(offset) == 6, _digits(offset, 5)).otherwise(F.lit(0)) * 60
+        )
+        * F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1)),
+    ).otherwise(F.lit(0))
+    micros = (
+        F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY)
+        + (seconds - offset_seconds) * F.lit(MICROS_PER_SECOND)
+        + fraction_micros
+    )
+    return F.when(day.isNotNull(), F.timestamp_micros(micros))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -113,7 +148,7 @@ def text_form(c: Column | str) -> Column:
     t = trimmed(c)
     return (
         F.when(c.isNull(), F.lit("null"))
-        .when(instant(c).isNull(), F.lit("malformed"))
+        .when(_date_part(t).isNull(), F.lit("malformed"))
         .when(~_has_time(t), F.lit("date_only"))
         .when(~_has_offset(t), F.lit("no_offset"))
         .when(t.rlike(ZERO_OFFSET_PATTERN), F.lit("utc_offset"))
@@ -149,23 +184,22 @@ def today_utc() -> dt.date:
 
 
 # Reference SQL (DuckDB) for the same rules, used by the tests to check the
-# Spark expressions above.  ``{c}`` is the time column.  DuckDB accepts
-# 24:00:00 and leap seconds, so the clock fields are range-checked explicitly.
+# Spark expressions above.  ``{c}`` is the time column.  The instant comes
+# from DuckDB's own timestamp parser, independently of the arithmetic above.
 DUCKDB_TRIMMED = "trim({c}, ' \t\n\r\f\u000b')"
+DUCKDB_WELL_FORMED = (
+    "(regexp_full_match(" + DUCKDB_TRIMMED + ", '" + ISO_TEXT_PATTERN[1:-1] + "')"
+    " AND try_cast(substr(" + DUCKDB_TRIMMED + ", 1, 10) AS DATE) IS NOT NULL)"
+)
 DUCKDB_INSTANT = (
-    "(CASE WHEN regexp_full_match(" + DUCKDB_TRIMMED + ", '" + ISO_TEXT_PATTERN[1:-1] + "')"
-    " AND (length(" + DUCKDB_TRIMMED + ") = 10 OR ("
-    "TRY_CAST(substr(" + DUCKDB_TRIMMED + ", 12, 2) AS INT) < 24"
-    " AND TRY_CAST(substr(" + DUCKDB_TRIMMED + ", 15, 2) AS INT) < 60"
-    " AND TRY_CAST(substr(" + DUCKDB_TRIMMED + ", 18, 2) AS INT) < 60))"
-    " THEN try_cast(CASE WHEN length(" + DUCKDB_TRIMMED + ") = 10"
-    " THEN " + DUCKDB_TRIMMED + " || 'T00:00:00Z'"
+    "(CASE WHEN " + DUCKDB_WELL_FORMED + " THEN try_cast(CASE WHEN length(" + DUCKDB_TRIMMED
+    + ") = 10 THEN " + DUCKDB_TRIMMED + " || 'T00:00:00Z'"
     " WHEN regexp_matches(" + DUCKDB_TRIMMED + ", '" + OFFSET_SUFFIX_PATTERN + "')"
     " THEN " + DUCKDB_TRIMMED + " ELSE " + DUCKDB_TRIMMED + " || 'Z' END AS TIMESTAMPTZ) END)"
 )
 DUCKDB_WRITTEN_DAY = (
-    "(CASE WHEN " + DUCKDB_INSTANT + " IS NOT NULL"
-    " THEN try_cast(substr(" + DUCKDB_TRIMMED + ", 1, 10) AS DATE) END)"
+    "(CASE WHEN " + DUCKDB_WELL_FORMED
+    + " THEN try_cast(substr(" + DUCKDB_TRIMMED + ", 1, 10) AS DATE) END)"
 )
 DUCKDB_INSTANT_DAY = "CAST(timezone('UTC', " + DUCKDB_INSTANT + ") AS DATE)"
 

@@ -73,7 +73,6 @@ class SnapshotStore:
         self.spark = spark
         self.dash = dash
         self.path = os.path.join(root, dash.snapshot_table)
-        shared_dir(spark)
 
     @property
     def schema(self):
@@ -112,32 +111,32 @@ class SnapshotStore:
         rows go.  A day without stored rows gets a new row with an id above
         the largest stored id (ascending with the day) and ``created_at`` set
         to the time of the write.  Only the merged days' partitions are
-        rewritten.
+        rewritten, in one job: the values, the kept identities and the
+        largest id (a scalar subquery) are computed inside the write, and
+        the old files of those partitions are replaced only when it commits.
         """
         stored = self.read()
-        merged_days = values.select("snapshot_date")
         kept = (
-            stored.join(merged_days, "snapshot_date", "left_semi")
+            stored.join(values.select("snapshot_date"), "snapshot_date", "left_semi")
             .groupBy("snapshot_date")
             .agg(F.min(F.struct("id", "created_at")).alias("_kept"))
         )
-        max_id = stored.agg(F.max("id")).first()[0] or 0
-        joined = values.join(kept, "snapshot_date", "left")
+        max_id = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0))
         new_rank = F.sum(F.when(F.col("_kept").isNull(), 1).otherwise(0)).over(
             Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
         )
-        out = joined.select(
-            F.coalesce(F.col("_kept.id"), F.lit(max_id) + new_rank).cast("long").alias("id"),
+        out = values.join(kept, "snapshot_date", "left").select(
+            F.coalesce(F.col("_kept.id"), max_id + new_rank).cast("long").alias("id"),
             F.coalesce(F.col("_kept.created_at"), F.current_timestamp()).alias("created_at"),
             "snapshot_date",
             *self.dash.counters,
             *[p for p, _ in self.dash.payloads],
         )
-        # The merged rows are few (one per merged day): materialise them so
-        # the write does not re-read the partitions it replaces.
-        out = out.checkpoint(eager=True)
+        self._replace_days(out)
+
+    def _replace_days(self, rows: DataFrame) -> None:
         (
-            out.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
             .parquet(self.path)
@@ -154,15 +153,7 @@ class SnapshotStore:
             F.count(F.lit(1)).alias("_n"), F.min("id").alias("id")
         ).where(F.col("_n") > 1)
         keep = stored.join(crowded.select("snapshot_date", "id"), ["snapshot_date", "id"], "left_semi")
-        keep = keep.select(*self.schema.names).checkpoint(eager=True)
-        if keep.isEmpty():
-            return
-        (
-            keep.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(self.path)
-        )
+        self._replace_days(keep.select(*self.schema.names))
 
     def rows_on(self, day: dt.date) -> DataFrame:
         return self.read().where(F.col("snapshot_date") == F.lit(tt.as_date(day)))
