@@ -39,7 +39,6 @@ ZERO_OFFSET_PATTERN = r"(Z|[+-]00(:00)?)$"
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_SECOND = 1_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -80,49 +79,25 @@ def is_well_formed(c: Column | str) -> Column:
     return F.coalesce(written_day(c).isNotNull(), F.lit(False))
 
 
-def _digits(t: Column, pos: int, length: int = 2) -> Column:
-    return F.substring(t, pos, length).try_cast("long")
+def _utc_text(t: Column) -> Column:
+    """The trimmed text made explicit about UTC, ready for a timestamp cast."""
+    return (
+        F.when(~_has_time(t), F.concat(t, F.lit("T00:00:00Z")))
+        .when(_has_offset(t), t)
+        .otherwise(F.concat(t, F.lit("Z")))
+    )
 
 
 def instant(c: Column | str) -> Column:
     """The instant a well-formed text names, or null.
 
-    Computed from the fixed positions of the accepted shape with integer
-    arithmetic (no string-to-timestamp parsing): days since the epoch of the
-    date, plus the time of day, plus the fraction truncated to microseconds,
-    minus the offset.  No offset means UTC; a bare date means its midnight.
+    Texts of the accepted shape are made explicit about UTC (no offset means
+    UTC, a bare date its midnight) and cast; the cast rejects dates that do
+    not exist and truncates fractions to microseconds.  The written-day rule
+    needs no timestamp and uses the cheaper date check alone.
     """
     t = trimmed(c)
-    day = _date_part(t)
-    timed = _has_time(t)
-    seconds = F.when(
-        timed, _digits(t, 12) * 3600 + _digits(t, 15) * 60 + _digits(t, 18)
-    ).otherwise(F.lit(0))
-    tail = F.substr(t, F.lit(20))
-    sign_at = F.greatest(F.instr(tail, "+"), F.instr(tail, "-"))
-    fraction_end = F.when(sign_at > 0, sign_at).when(
-        tail.endswith("Z"), F.length(tail)
-    ).otherwise(F.length(tail) + 1)
-    fraction = F.when(tail.startswith("."), F.substring(tail, 2, 6)).otherwise(F.lit(""))
-    fraction = F.substring(fraction, F.lit(1), F.greatest(fraction_end - 2, F.lit(0)))
-    fraction_micros = F.when(
-        F.length(fraction) > 0, F.rpad(fraction, 6, "0").try_cast("long")
-    ).otherwise(F.lit(0))
-    offset = F.substring(tail, sign_at, 6)
-    offset_seconds = F.when(
-        sign_at > 0,
-        (
-            _digits(offset, 2) * 3600
-            + F.when(F.length(offset) == 6, _digits(offset, 5)).otherwise(F.lit(0)) * 60
-        )
-        * F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1)),
-    ).otherwise(F.lit(0))
-    micros = (
-        F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY)
-        + (seconds - offset_seconds) * F.lit(MICROS_PER_SECOND)
-        + fraction_micros
-    )
-    return F.when(day.isNotNull(), F.timestamp_micros(micros))
+    return F.when(t.rlike(ISO_TEXT_PATTERN), _utc_text(t).try_cast("timestamp"))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -184,8 +159,7 @@ def today_utc() -> dt.date:
 
 
 # Reference SQL (DuckDB) for the same rules, used by the tests to check the
-# Spark expressions above.  ``{c}`` is the time column.  The instant comes
-# from DuckDB's own timestamp parser, independently of the arithmetic above.
+# Spark expressions above.  ``{c}`` is the time column.
 DUCKDB_TRIMMED = "trim({c}, ' \t\n\r\f\u000b')"
 DUCKDB_WELL_FORMED = (
     "(regexp_full_match(" + DUCKDB_TRIMMED + ", '" + ISO_TEXT_PATTERN[1:-1] + "')"

@@ -27,7 +27,7 @@ from daypanel.operators import forecast as fc
 from daypanel.operators import quality as qa
 from daypanel.operators import snapshots as sn
 from daypanel.plans import dashboards as db
-from daypanel.plans.refresh import refresh, validate_source
+from daypanel.plans.refresh import check_source, refresh
 from daypanel.plans.store import SnapshotStore, default_store_dir
 from daypanel.session import reporting_day
 from daypanel.sources.schemas import (
@@ -285,17 +285,12 @@ def orders_snapshot_range_merge(
     """
     source = orders(spark, tables_dir)
     store = snapshot_store(spark, tables_dir, ORDERS_DASHBOARD, store_dir)
-    rows = validate_source(source, ORDERS_DASHBOARD)
-    if rows == 0:
+    day = tt.written_day("order_creation")
+    health = check_source(source, ORDERS_DASHBOARD, F.min(day).alias("lo"), F.max(day).alias("hi"))
+    if health["rows"] == 0:
         return store.read()
-    if from_date is None or to_date is None:
-        lo, hi = (
-            source.select(tt.written_day("order_creation").alias("d"))
-            .agg(F.min("d"), F.max("d"))
-            .first()
-        )
-        from_date = from_date if from_date is not None else lo
-        to_date = to_date if to_date is not None else hi
+    from_date = from_date if from_date is not None else health["lo"]
+    to_date = to_date if to_date is not None else health["hi"]
     if from_date is None or to_date is None:
         return store.read()
     values = db.orders_dashboard_rows(source, tt.as_date(from_date), tt.as_date(to_date))

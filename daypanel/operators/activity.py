@@ -15,23 +15,20 @@ from pyspark.sql import functions as F
 
 from daypanel.functions import labels as lb
 from daypanel.functions import timetext as tt
-from daypanel.operators.calendar import fill_calendar
+from daypanel.operators.calendar import dated_groups, fill_calendar
 
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _written(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("snapshot_date", tt.written_day("order_creation")).where(
-        F.col("snapshot_date").isNotNull()
-    )
+def _by_written_day(orders: DataFrame, keys: list, aggs: list, day_col: str = "snapshot_date"):
+    day = tt.written_day("order_creation")
+    if day_col == "month":
+        day = F.trunc(day, "month")
+    return dated_groups(orders, day, keys, aggs, day_col=day_col)
 
 
 def _per_day_customer(orders: DataFrame) -> DataFrame:
-    return (
-        _written(orders)
-        .groupBy("snapshot_date", "customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
+    return _by_written_day(orders, ["customer_id"], [F.count(F.lit(1)).alias("orders")])
 
 
 # --- customers and their first orders -----------------------------------------
@@ -75,18 +72,18 @@ def signup_to_first_order_lag(customers: DataFrame, orders: DataFrame) -> DataFr
 
 def late_order_arrivals(orders: DataFrame) -> DataFrame:
     """Per UTC event day: rows, rows later than 24 h and 48 h, largest delay."""
-    event = tt.instant("order_creation")
-    delay = F.unix_micros("received_at") - F.unix_micros(event)
-    return (
-        orders.select(tt.utc_day(event).alias("snapshot_date"), delay.alias("_delay"))
-        .where(F.col("snapshot_date").isNotNull())
-        .groupBy("snapshot_date")
-        .agg(
+    events = orders.select(tt.instant("order_creation").alias("_event"), "received_at")
+    delay = F.unix_micros("received_at") - F.unix_micros("_event")
+    return dated_groups(
+        events.withColumn("_delay", delay),
+        tt.utc_day("_event"),
+        [],
+        [
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("_delay") > 24 * MICROS_PER_HOUR).alias("late_24h"),
             F.count_if(F.col("_delay") > 48 * MICROS_PER_HOUR).alias("late_48h"),
             F.floor(F.max("_delay") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
-        )
+        ],
     )
 
 
@@ -95,10 +92,10 @@ def late_order_arrivals(orders: DataFrame) -> DataFrame:
 
 def approx_daily_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ordering customers per written day."""
-    return (
-        _written(orders)
-        .groupBy("snapshot_date")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    return _by_written_day(
+        orders,
+        [],
+        [F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")],
     )
 
 
@@ -168,9 +165,7 @@ def daily_order_anomalies(orders: DataFrame, window_days: int = 28, limit: float
 
     The window runs over the daily totals (one row per day), not over rows.
     """
-    per_day = _written(orders).groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("orders_totals")
-    )
+    per_day = _by_written_day(orders, [], [F.count(F.lit(1)).alias("orders_totals")])
     series = fill_calendar(per_day, "snapshot_date", ["orders_totals"])
     w = Window.orderBy("snapshot_date").rowsBetween(-window_days, -1)
     full = F.count(F.lit(1)).over(w) == window_days
@@ -193,11 +188,7 @@ def daily_order_anomalies(orders: DataFrame, window_days: int = 28, limit: float
 
 def orders_rolling_7day(orders: DataFrame) -> DataFrame:
     """Per day and known type code: the day's orders and the 7-day sum."""
-    per_day = (
-        _written(orders)
-        .groupBy("snapshot_date", "order_type_id")
-        .agg(F.count(F.lit(1)).alias("day_orders"))
-    )
+    per_day = _by_written_day(orders, ["order_type_id"], [F.count(F.lit(1)).alias("day_orders")])
     series = fill_calendar(
         per_day, "snapshot_date", ["day_orders"], key=("order_type_id", [1, 2, 3, 4, 5])
     )
@@ -211,13 +202,11 @@ def orders_rolling_7day(orders: DataFrame) -> DataFrame:
 
 
 def orders_monthly_by_type(orders: DataFrame) -> DataFrame:
-    return (
-        _written(orders)
-        .groupBy(F.trunc("snapshot_date", "month").alias("month"), "order_type_id")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
+    return _by_written_day(
+        orders,
+        ["order_type_id"],
+        [F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers")],
+        day_col="month",
     )
 
 

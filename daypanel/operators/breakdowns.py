@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions import timetext as tt
-from daypanel.operators.counters import _in_range, on_written_day
+from daypanel.operators.calendar import dated_groups, text_may_fall_in
+from daypanel.operators.counters import on_written_day
 
 
 # --- inventory -------------------------------------------------------------
@@ -113,26 +114,38 @@ def new_customer_ids(customers: DataFrame, as_of: dt.date) -> DataFrame:
 # --- ranges of days ----------------------------------------------------------
 
 
-def with_written_day(df: DataFrame, column: str, from_date, to_date) -> DataFrame:
-    day: Column = tt.written_day(column)
-    return df.withColumn("snapshot_date", day).where(
-        _in_range(F.col("snapshot_date"), from_date, to_date)
-    )
+def by_written_day(
+    df: DataFrame,
+    column: str,
+    keys: list[str],
+    aggs: list[Column],
+    from_date=None,
+    to_date=None,
+) -> DataFrame:
+    """Aggregate rows per (written day, *keys) over a range of days."""
+    rows = df.where(text_may_fall_in(column, from_date, to_date))
+    return dated_groups(rows, tt.written_day(column), keys, aggs, from_date, to_date)
 
 
 def inventory_location_backfill(inventory: DataFrame, from_date=None, to_date=None) -> DataFrame:
-    return (
-        with_written_day(inventory, "created_at", from_date, to_date)
-        .groupBy("snapshot_date", "location", "type")
-        .agg(F.count(F.lit(1)).alias("count_per_location_and_type"))
+    return by_written_day(
+        inventory,
+        "created_at",
+        ["location", "type"],
+        [F.count(F.lit(1)).alias("count_per_location_and_type")],
+        from_date,
+        to_date,
     )
 
 
 def orders_by_client_backfill(orders: DataFrame, from_date=None, to_date=None) -> DataFrame:
-    per_type = (
-        with_written_day(orders, "order_creation", from_date, to_date)
-        .groupBy("snapshot_date", "customer_id", "order_type")
-        .agg(F.count(F.lit(1)).alias("count_per_order_type"))
+    per_type = by_written_day(
+        orders,
+        "order_creation",
+        ["customer_id", "order_type"],
+        [F.count(F.lit(1)).alias("count_per_order_type")],
+        from_date,
+        to_date,
     )
     return with_customer_total(per_type, "snapshot_date").select(
         "snapshot_date", "customer_id", "total_orders", "order_type", "count_per_order_type"
@@ -140,13 +153,16 @@ def orders_by_client_backfill(orders: DataFrame, from_date=None, to_date=None) -
 
 
 def customers_by_status_backfill(customers: DataFrame, from_date=None, to_date=None) -> DataFrame:
-    return (
-        with_written_day(customers, "created_at", from_date, to_date)
-        .groupBy("snapshot_date", "status")
-        .agg(
+    return by_written_day(
+        customers,
+        "created_at",
+        ["status"],
+        [
             F.count(F.lit(1)).alias("count"),
             F.sort_array(F.collect_list("customer_id")).alias("customer_ids"),
-        )
+        ],
+        from_date,
+        to_date,
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions import timetext as tt
-from daypanel.operators.calendar import fill_calendar
+from daypanel.operators.calendar import dated_groups, fill_calendar, text_may_fall_in
 
 CounterSpec = list[tuple[str, Callable[[], Column]]]
 
@@ -99,54 +99,49 @@ def customer_counters(customers: DataFrame, as_of: dt.date) -> DataFrame:
     return on_written_day(customers, "created_at", as_of).agg(*counter_aggs(CUSTOMER_COUNTERS))
 
 
-def _in_range(day: Column, from_date, to_date) -> Column:
-    cond = day.isNotNull()
-    if from_date is not None:
-        cond = cond & (day >= F.lit(tt.as_date(from_date)))
-    if to_date is not None:
-        cond = cond & (day <= F.lit(tt.as_date(to_date)))
-    return cond
-
-
 def daily_counters(
     df: DataFrame,
+    time_column: str,
     day: Column,
     spec: CounterSpec,
     from_date: dt.date | None = None,
     to_date: dt.date | None = None,
+    slack_days: int = 0,
 ) -> DataFrame:
     """Counters for every calendar day of a range, zeros on empty days.
 
     Rows are grouped by day (partial aggregation keeps the shuffle to one row
-    per day and task); the calendar is generated from the grouped result, so
-    no source row is read twice.  A missing bound defaults to the earliest or
+    per day and task); the calendar is filled from the grouped result, so no
+    source row is read twice.  A missing bound defaults to the earliest or
     latest day present.
     """
     names = [n for n, _ in spec]
-    per_day = (
-        df.withColumn("snapshot_date", day)
-        .where(_in_range(F.col("snapshot_date"), from_date, to_date))
-        .groupBy("snapshot_date")
-        .agg(*counter_aggs(spec))
-    )
+    rows = df.where(text_may_fall_in(time_column, from_date, to_date, slack_days))
+    per_day = dated_groups(rows, day, [], counter_aggs(spec), from_date, to_date)
     return fill_calendar(per_day, "snapshot_date", names, from_date, to_date)
 
 
 def inventory_daily_backfill(inventory: DataFrame, from_date=None, to_date=None) -> DataFrame:
     return daily_counters(
-        inventory, tt.instant_day("created_at"), INVENTORY_COUNTERS, from_date, to_date
+        inventory,
+        "created_at",
+        tt.instant_day("created_at"),
+        INVENTORY_COUNTERS,
+        from_date,
+        to_date,
+        slack_days=1,
     )
 
 
 def orders_daily_backfill(orders: DataFrame, from_date=None, to_date=None) -> DataFrame:
     return daily_counters(
-        orders, tt.written_day("order_creation"), ORDER_COUNTERS, from_date, to_date
+        orders, "order_creation", tt.written_day("order_creation"), ORDER_COUNTERS, from_date, to_date
     )
 
 
 def customer_daily_backfill(customers: DataFrame, from_date=None, to_date=None) -> DataFrame:
     return daily_counters(
-        customers, tt.written_day("created_at"), CUSTOMER_COUNTERS, from_date, to_date
+        customers, "created_at", tt.written_day("created_at"), CUSTOMER_COUNTERS, from_date, to_date
     )
 
 

@@ -80,9 +80,11 @@ def null_row_flag(spec: SourceSpec) -> F.Column:
     return cond
 
 
-def source_health(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """One row: ``rows`` and ``null_rows`` (rows with a null required value)."""
+def source_health(df: DataFrame, spec: SourceSpec, *extra: F.Column) -> DataFrame:
+    """One row: ``rows`` and ``null_rows`` (rows with a null required value),
+    plus any ``extra`` aggregates computed in the same pass."""
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(null_row_flag(spec)).alias("null_rows"),
+        *extra,
     )
