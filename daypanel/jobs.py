@@ -293,8 +293,10 @@ def orders_snapshot_range_merge(
     to_date = to_date if to_date is not None else health["hi"]
     if from_date is None or to_date is None:
         return store.read()
-    values = db.orders_dashboard_rows(source, tt.as_date(from_date), tt.as_date(to_date))
-    store.merge(db.as_stored(ORDERS_DASHBOARD, values))
+    lo, hi = tt.as_date(from_date), tt.as_date(to_date)
+    values = db.orders_dashboard_rows(source, lo, hi)
+    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    store.merge(db.as_stored(ORDERS_DASHBOARD, values), days)
     return store.read()
 
 

@@ -1,14 +1,17 @@
-"""The snapshot store: one Parquet table per dashboard, partitioned by day.
+"""The snapshot store: one Parquet table per dashboard, partitioned by month.
 
 A stored row belongs to the UTC date of its ``created_at`` when it is first
-taken into the store; that date becomes its ``snapshot_date`` partition.
-A refresh replaces only the partitions of the days it merges (dynamic
-partition overwrite), so other days, duplicates included, are never touched,
-and a rerun writes the same rows again.
+taken into the store; that date is kept as ``snapshot_date``, and the month
+of that date is the Parquet partition.  A merge rewrites only the month
+partitions that hold the days it merges (dynamic partition overwrite); the
+other rows of those months are carried over unchanged, and every other month
+is not touched at all.  A rerun writes the same rows again.
 
 Parquet has no upsert; the merge is computed as a DataFrame and the changed
-day partitions are swapped in by Spark's commit protocol, which stages task
-output and moves it into place only when the whole job succeeds.
+partitions are swapped in by Spark's commit protocol, which stages task
+output and moves it into place only when the whole job succeeds.  Monthly
+partitions keep the number of directories to list small (twelve a year), so
+reading the store costs a few file opens however long its history.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daypanel.functions import timetext as tt
 from daypanel.sources.schemas import DashboardSpec
@@ -66,6 +70,13 @@ def default_store_dir(spark: SparkSession, tables_dir: str) -> str:
     return os.path.join(shared_dir(spark), "daypanel-store", tag)
 
 
+MONTH = "snapshot_month"
+
+
+def month_of(day: dt.date) -> dt.date:
+    return day.replace(day=1)
+
+
 class SnapshotStore:
     """The stored rows of one dashboard."""
 
@@ -98,62 +109,82 @@ class SnapshotStore:
             rows = stored.withColumn("snapshot_date", tt.utc_day("created_at")).select(
                 *self.schema.names
             )
-        rows.write.mode("errorifexists").partitionBy("snapshot_date").parquet(self.path)
+        rows = rows.withColumn(MONTH, F.trunc("snapshot_date", "month"))
+        rows.write.mode("errorifexists").partitionBy(MONTH).parquet(self.path)
+
+    def _read_partitioned(self) -> DataFrame:
+        schema = T.StructType(self.schema.fields + [T.StructField(MONTH, T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._read_partitioned().select(*self.schema.names)
 
-    def merge(self, values: DataFrame) -> None:
-        """Merge fresh dashboard values (one row per ``snapshot_date``).
+    def rows_on(self, day: dt.date) -> DataFrame:
+        day = tt.as_date(day)
+        return (
+            self._read_partitioned()
+            .where((F.col(MONTH) == F.lit(month_of(day))) & (F.col("snapshot_date") == F.lit(day)))
+            .select(*self.schema.names)
+        )
+
+    def merge(self, values: DataFrame, days: list[dt.date]) -> None:
+        """Merge fresh dashboard values (one row per ``snapshot_date`` in ``days``).
 
         Per merged day the stored row with the lowest id survives, keeping
         ``id`` and ``created_at`` and taking every new value; the day's other
         rows go.  A day without stored rows gets a new row with an id above
         the largest stored id (ascending with the day) and ``created_at`` set
-        to the time of the write.  Only the merged days' partitions are
-        rewritten, in one job: the values, the kept identities and the
-        largest id (a scalar subquery) are computed inside the write, and
-        the old files of those partitions are replaced only when it commits.
+        to the time of the write.  One job computes the values, the kept
+        identities and the largest id (a scalar subquery) and rewrites the
+        months of ``days``; the old files are replaced only when it commits.
         """
-        stored = self.read()
+        months = sorted({month_of(tt.as_date(d)) for d in days})
+        stored = self._read_partitioned()
+        touched = stored.where(F.col(MONTH).isin([F.lit(m) for m in months]))
+        merged_days = values.select("snapshot_date")
         kept = (
-            stored.join(values.select("snapshot_date"), "snapshot_date", "left_semi")
+            touched.join(merged_days, "snapshot_date", "left_semi")
             .groupBy("snapshot_date")
             .agg(F.min(F.struct("id", "created_at")).alias("_kept"))
         )
+        carried = touched.join(merged_days, "snapshot_date", "left_anti").select(*self.schema.names)
         max_id = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0))
         new_rank = F.sum(F.when(F.col("_kept").isNull(), 1).otherwise(0)).over(
             Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
         )
-        out = values.join(kept, "snapshot_date", "left").select(
+        fresh = values.join(kept, "snapshot_date", "left").select(
             F.coalesce(F.col("_kept.id"), max_id + new_rank).cast("long").alias("id"),
             F.coalesce(F.col("_kept.created_at"), F.current_timestamp()).alias("created_at"),
             "snapshot_date",
             *self.dash.counters,
             *[p for p, _ in self.dash.payloads],
         )
-        self._replace_days(out)
-
-    def _replace_days(self, rows: DataFrame) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(self.path)
-        )
+        self._replace_months(carried.unionByName(fresh))
 
     def dedupe(self) -> None:
         """Keep the lowest-id row of every day holding several rows.
 
-        Only the partitions of such days are rewritten; surviving rows keep
+        Only the months holding such days are rewritten; surviving rows keep
         every stored value.
         """
-        stored = self.read()
-        crowded = stored.groupBy("snapshot_date").agg(
-            F.count(F.lit(1)).alias("_n"), F.min("id").alias("id")
-        ).where(F.col("_n") > 1)
-        keep = stored.join(crowded.select("snapshot_date", "id"), ["snapshot_date", "id"], "left_semi")
-        self._replace_days(keep.select(*self.schema.names))
+        stored = self._read_partitioned()
+        per_day = stored.groupBy(MONTH, "snapshot_date").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("id").alias("_kept")
+        )
+        crowded_months = per_day.where(F.col("_n") > 1).select(MONTH).distinct()
+        keep = (
+            stored.join(crowded_months, MONTH, "left_semi")
+            .join(per_day.select("snapshot_date", "_kept"), "snapshot_date")
+            .where(F.col("id") == F.col("_kept"))
+            .select(*self.schema.names)
+        )
+        self._replace_months(keep)
 
-    def rows_on(self, day: dt.date) -> DataFrame:
-        return self.read().where(F.col("snapshot_date") == F.lit(tt.as_date(day)))
+    def _replace_months(self, rows: DataFrame) -> None:
+        (
+            rows.withColumn(MONTH, F.trunc("snapshot_date", "month"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH)
+            .parquet(self.path)
+        )
