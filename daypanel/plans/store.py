@@ -1,17 +1,17 @@
-"""The snapshot store: one Parquet table per dashboard, partitioned by month.
+"""The snapshot store: one Parquet table per dashboard, partitioned by day.
 
 A stored row belongs to the UTC date of its ``created_at`` when it is first
-taken into the store; that date is kept as ``snapshot_date``, and the month
-of that date is the Parquet partition.  A merge rewrites only the month
-partitions that hold the days it merges (dynamic partition overwrite); the
-other rows of those months are carried over unchanged, and every other month
-is not touched at all.  A rerun writes the same rows again.
+taken into the store; that date is kept as ``snapshot_date`` and is the
+Parquet partition, nested under its month (``snapshot_month=.../
+snapshot_date=...``).  A merge rewrites only the partitions of the days it
+merges (dynamic partition overwrite), so other days, duplicates included,
+are never touched, and a rerun writes the same rows again.  The month level
+keeps every folder's list of subfolders short (at most 31), so reading the
+store lists folders directly instead of starting a listing job.
 
 Parquet has no upsert; the merge is computed as a DataFrame and the changed
-partitions are swapped in by Spark's commit protocol, which stages task
-output and moves it into place only when the whole job succeeds.  Monthly
-partitions keep the number of directories to list small (twelve a year), so
-reading the store costs a few file opens however long its history.
+day partitions are swapped in by Spark's commit protocol, which stages task
+output and moves it into place only when the whole job succeeds.
 """
 
 from __future__ import annotations
@@ -109,11 +109,14 @@ class SnapshotStore:
             rows = stored.withColumn("snapshot_date", tt.utc_day("created_at")).select(
                 *self.schema.names
             )
-        rows = rows.withColumn(MONTH, F.trunc("snapshot_date", "month"))
-        rows.write.mode("errorifexists").partitionBy(MONTH).parquet(self.path)
+        self._write(rows, "errorifexists")
 
     def _read_partitioned(self) -> DataFrame:
-        schema = T.StructType(self.schema.fields + [T.StructField(MONTH, T.DateType())])
+        fields = [f for f in self.schema.fields if f.name != "snapshot_date"]
+        schema = T.StructType(
+            fields
+            + [T.StructField(MONTH, T.DateType()), T.StructField("snapshot_date", T.DateType())]
+        )
         return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -136,18 +139,19 @@ class SnapshotStore:
         the largest stored id (ascending with the day) and ``created_at`` set
         to the time of the write.  One job computes the values, the kept
         identities and the largest id (a scalar subquery) and rewrites the
-        months of ``days``; the old files are replaced only when it commits.
+        partitions of ``days``; the old files are replaced only when it
+        commits.
         """
-        months = sorted({month_of(tt.as_date(d)) for d in days})
+        wanted = sorted({tt.as_date(d) for d in days})
+        months = sorted({month_of(d) for d in wanted})
         stored = self._read_partitioned()
-        touched = stored.where(F.col(MONTH).isin([F.lit(m) for m in months]))
-        merged_days = values.select("snapshot_date")
-        kept = (
-            touched.join(merged_days, "snapshot_date", "left_semi")
-            .groupBy("snapshot_date")
-            .agg(F.min(F.struct("id", "created_at")).alias("_kept"))
+        touched = stored.where(
+            F.col(MONTH).isin([F.lit(m) for m in months])
+            & F.col("snapshot_date").isin([F.lit(d) for d in wanted])
+        )
+        kept = touched.groupBy("snapshot_date").agg(
+            F.min(F.struct("id", "created_at")).alias("_kept")
         )
-        carried = touched.join(merged_days, "snapshot_date", "left_anti").select(*self.schema.names)
         max_id = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0))
         new_rank = F.sum(F.when(F.col("_kept").isNull(), 1).otherwise(0)).over(
             Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -159,32 +163,32 @@ class SnapshotStore:
             *self.dash.counters,
             *[p for p, _ in self.dash.payloads],
         )
-        self._replace_months(carried.unionByName(fresh))
+        self._write(fresh, "overwrite")
 
     def dedupe(self) -> None:
         """Keep the lowest-id row of every day holding several rows.
 
-        Only the months holding such days are rewritten; surviving rows keep
+        Only the partitions of such days are rewritten; surviving rows keep
         every stored value.
         """
         stored = self._read_partitioned()
-        per_day = stored.groupBy(MONTH, "snapshot_date").agg(
-            F.count(F.lit(1)).alias("_n"), F.min("id").alias("_kept")
+        crowded = (
+            stored.groupBy("snapshot_date")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("id"))
+            .where(F.col("_n") > 1)
         )
-        crowded_months = per_day.where(F.col("_n") > 1).select(MONTH).distinct()
-        keep = (
-            stored.join(crowded_months, MONTH, "left_semi")
-            .join(per_day.select("snapshot_date", "_kept"), "snapshot_date")
-            .where(F.col("id") == F.col("_kept"))
-            .select(*self.schema.names)
+        keep = stored.join(
+            crowded.select("snapshot_date", "id"), ["snapshot_date", "id"], "left_semi"
         )
-        self._replace_months(keep)
+        self._write(keep.select(*self.schema.names), "overwrite")
 
-    def _replace_months(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write rows into their day partitions; with ``overwrite`` only the
+        partitions present in ``rows`` are replaced."""
         (
             rows.withColumn(MONTH, F.trunc("snapshot_date", "month"))
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
+            .partitionBy(MONTH, "snapshot_date")
             .parquet(self.path)
         )
