@@ -184,9 +184,16 @@ class SnapshotStore:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write rows into their day partitions; with ``overwrite`` only the
-        partitions present in ``rows`` are replaced."""
+        partitions present in ``rows`` are replaced.
+
+        Rows are spread by day over the cluster's task slots first, so a
+        write of many days (a seed or a range merge) creates its day files
+        in parallel rather than from one task.
+        """
+        slots = self.spark.sparkContext.defaultParallelism
         (
             rows.withColumn(MONTH, F.trunc("snapshot_date", "month"))
+            .repartition(slots, "snapshot_date")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH, "snapshot_date")
