@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,12 +194,18 @@ def customer_snapshot_upsert(spark, tables_dir, as_of: Day = None, store_dir=Non
 
 
 def refresh_all_dashboards(spark, tables_dir, as_of: Day = None, store_dir=None):
-    """Refresh the three dashboards for one reporting day; report each one."""
+    """Refresh the three dashboards for one reporting day; report each one.
+
+    The day is resolved once.  The three refreshes are independent Spark
+    jobs and are submitted together, so the cluster runs them side by side;
+    a failed validation fails the run (refreshes that passed stay written).
+    """
     day = reporting_day(spark, as_of)
-    report = []
-    for dash in (INVENTORY_DASHBOARD, ORDERS_DASHBOARD, CUSTOMERS_DASHBOARD):
-        result, _ = _refresh(spark, tables_dir, dash, day, store_dir)
-        report.append((dash.name, day, result.source_rows, result.written))
+    dashes = (INVENTORY_DASHBOARD, ORDERS_DASHBOARD, CUSTOMERS_DASHBOARD)
+    with ThreadPoolExecutor(max_workers=len(dashes)) as pool:
+        futures = [pool.submit(_refresh, spark, tables_dir, d, day, store_dir) for d in dashes]
+        results = [f.result()[0] for f in futures]
+    report = [(r.dashboard, day, r.source_rows, r.written) for r in results]
     return spark.createDataFrame(
         report, "dashboard string, snapshot_date date, source_rows bigint, written boolean"
     )
