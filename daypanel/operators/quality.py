@@ -84,27 +84,42 @@ LABEL_CODE_PAIRS = [
 
 
 def label_code_mismatch(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
-    """Rows whose label and code disagree: unknown code, variant or mismatch."""
+    """Rows whose label and code disagree: unknown code, variant or mismatch.
+
+    Each table is scanned once: its label/code pairs are checked side by side
+    and the findings exploded into rows.
+    """
     parts = []
-    for table, label_col, code_col, labels in LABEL_CODE_PAIRS:
-        df = tables[table]
-        listed = lb.code_label(code_col, labels)
-        label = F.col(label_col)
-        issue = (
-            F.when(listed.isNull(), F.lit("unknown_code"))
-            .when(label.eqNullSafe(listed), F.lit(None))
-            .when(lb.normalized(label) == lb.normalized(listed), F.lit("variant"))
-            .otherwise(F.lit("mismatch"))
-        )
+    for table in dict.fromkeys(t for t, _, _, _ in LABEL_CODE_PAIRS):
+        checks = []
+        for t, label_col, code_col, labels in LABEL_CODE_PAIRS:
+            if t != table:
+                continue
+            listed = lb.code_label(code_col, labels)
+            label = F.col(label_col)
+            issue = (
+                F.when(listed.isNull(), F.lit("unknown_code"))
+                .when(label.eqNullSafe(listed), F.lit(None))
+                .when(lb.normalized(label) == lb.normalized(listed), F.lit("variant"))
+                .otherwise(F.lit("mismatch"))
+            )
+            checks.append(
+                F.struct(
+                    F.lit(label_col).alias("label_column"),
+                    F.col(code_col).cast("int").alias("code"),
+                    label.alias("label"),
+                    issue.alias("issue"),
+                )
+            )
+        found = F.filter(F.array(*checks), lambda c: c["issue"].isNotNull())
         parts.append(
-            df.select(
+            tables[table]
+            .select(
                 F.lit(table).alias("table_name"),
                 F.col(keys[table]).cast("long").alias("row_key"),
-                F.lit(label_col).alias("label_column"),
-                F.col(code_col).cast("int").alias("code"),
-                label.alias("label"),
-                issue.alias("issue"),
-            ).where(F.col("issue").isNotNull())
+                F.explode(found).alias("_c"),
+            )
+            .select("table_name", "row_key", "_c.label_column", "_c.code", "_c.label", "_c.issue")
         )
     return _union(parts)
 
@@ -136,14 +151,22 @@ LABEL_COLUMNS = [
 
 
 def label_variants(tables: dict[str, DataFrame]) -> DataFrame:
-    """Distinct labels per column with their normalised form and variant count."""
-    parts = [
-        tables[t]
-        .groupBy(F.col(c).alias("label"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "label", "rows")
-        for t, c in LABEL_COLUMNS
-    ]
+    """Distinct labels per column with their normalised form and variant count.
+
+    Each table is scanned once: its label columns are exploded into
+    (column, label) pairs and counted together.
+    """
+    parts = []
+    for table in dict.fromkeys(t for t, _ in LABEL_COLUMNS):
+        cols = [c for t, c in LABEL_COLUMNS if t == table]
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in cols])
+        parts.append(
+            tables[table]
+            .select(F.explode(pairs).alias("_p"))
+            .groupBy(F.col("_p.column_name").alias("column_name"), F.col("_p.label").alias("label"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "label", "rows")
+        )
     w = Window.partitionBy("table_name", "column_name", "normalized")
     return (
         _union(parts)
