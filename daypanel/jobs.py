@@ -491,3 +491,14 @@ def orders_counters_stream(
 def order_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Forecast the order counters for the days after the latest written day."""
     return fc.order_volume_forecast(orders(spark, tables_dir), horizon=horizon)
+
+
+def payload_size_by_day(spark, tables_dir, from_date: Day = None, to_date: Day = None):
+    """Per written day, how many elements each dashboard payload would hold."""
+    return bd.payload_sizes(
+        inventory(spark, tables_dir),
+        orders(spark, tables_dir),
+        customers(spark, tables_dir),
+        from_date,
+        to_date,
+    )

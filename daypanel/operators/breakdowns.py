@@ -224,3 +224,68 @@ SELECT {_W('created_at')} AS snapshot_date, status, count(*) AS count,
        list(customer_id ORDER BY customer_id) AS customer_ids
 FROM customer_accounts WHERE {_W('created_at')} IS NOT NULL GROUP BY ALL
 """
+
+
+def payload_sizes(
+    inventory: DataFrame, orders: DataFrame, customers: DataFrame, from_date=None, to_date=None
+) -> DataFrame:
+    """Per day and payload: how many elements the dashboard would nest.
+
+    A payload holds a whole day in one stored value, so its size grows with
+    the day's data.  This counts, per written day, the (location, type)
+    pairs of ``bundle_location`` and its SIM and Gateway subsets, the
+    (customer, type label) pairs of ``orders_by_client``, and the statuses
+    and listed ids of ``new_customers_id``, without building any payload.
+    """
+    count = [F.count(F.lit(1)).alias("_n")]
+    locations = by_written_day(
+        inventory, "created_at", ["location", "type"], count, from_date, to_date
+    )
+    inventory_sizes = locations.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("bundle_location"),
+        F.count_if(F.col("type") == "SIM").alias("sims_location"),
+        F.count_if(F.col("type") == "Gateway").alias("gateway_location"),
+    )
+    pairs = by_written_day(
+        orders, "order_creation", ["customer_id", "order_type"], count, from_date, to_date
+    )
+    orders_sizes = pairs.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("orders_by_client"))
+    statuses = by_written_day(customers, "created_at", ["status"], count, from_date, to_date)
+    customer_sizes = statuses.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("new_customers_id"),
+        F.sum("_n").cast("long").alias("new_customers_id_ids"),
+    )
+
+    def long(df: DataFrame, dashboard: str, payloads: list[str]) -> DataFrame:
+        out = df.unpivot("snapshot_date", payloads, "payload", "elements")
+        return out.select(
+            F.lit(dashboard).alias("dashboard"),
+            "snapshot_date",
+            "payload",
+            F.col("elements").cast("long").alias("elements"),
+        )
+
+    return (
+        long(inventory_sizes, "inventory", ["bundle_location", "sims_location", "gateway_location"])
+        .unionByName(long(orders_sizes, "orders", ["orders_by_client"]))
+        .unionByName(long(customer_sizes, "customers", ["new_customers_id", "new_customers_id_ids"]))
+    )
+
+
+PAYLOAD_SIZE_BY_DAY_SQL = f"""
+WITH inv AS (SELECT {_W('created_at')} AS d, location, type FROM inventory_products),
+loc AS (SELECT d, location, type FROM inv WHERE d IS NOT NULL GROUP BY ALL),
+ord AS (SELECT {_W('order_creation')} AS d, customer_id, order_type FROM order_records),
+pairs AS (SELECT d, customer_id, order_type FROM ord WHERE d IS NOT NULL GROUP BY ALL),
+cus AS (SELECT {_W('created_at')} AS d, status FROM customer_accounts),
+st AS (SELECT d, status, count(*) AS n FROM cus WHERE d IS NOT NULL GROUP BY ALL)
+SELECT 'inventory' AS dashboard, d AS snapshot_date, 'bundle_location' AS payload,
+       count(*) AS elements FROM loc GROUP BY d
+UNION ALL SELECT 'inventory', d, 'sims_location', count(*) FILTER (WHERE type = 'SIM')
+FROM loc GROUP BY d
+UNION ALL SELECT 'inventory', d, 'gateway_location', count(*) FILTER (WHERE type = 'Gateway')
+FROM loc GROUP BY d
+UNION ALL SELECT 'orders', d, 'orders_by_client', count(*) FROM pairs GROUP BY d
+UNION ALL SELECT 'customers', d, 'new_customers_id', count(*) FROM st GROUP BY d
+UNION ALL SELECT 'customers', d, 'new_customers_id_ids', CAST(sum(n) AS BIGINT) FROM st GROUP BY d
+"""
