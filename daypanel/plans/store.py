@@ -95,21 +95,20 @@ class SnapshotStore:
     def seed(self, stored: DataFrame | None) -> None:
         """Create the store from existing stored rows, once.
 
-        Each row is filed under the UTC date of its ``created_at``.  An
-        existing store is left as it is.  A folder without a completion
-        marker is an interrupted seed and is reported, not overwritten.
+        Each row is filed under the UTC date of its ``created_at``.  A store
+        with a completion marker is left as it is.  A folder without one is
+        an interrupted seed: seeding again replaces exactly the day folders
+        it writes, so the restart ends in the same table.
         """
         if self.exists():
             return
-        if path_exists(self.spark, self.path):
-            raise RuntimeError(f"{self.path} exists but holds no complete snapshot table")
         if stored is None:
             rows = self.spark.createDataFrame([], self.schema)
         else:
             rows = stored.withColumn("snapshot_date", tt.utc_day("created_at")).select(
                 *self.schema.names
             )
-        self._write(rows, "errorifexists")
+        self._write(rows, "overwrite")
 
     def _read_partitioned(self) -> DataFrame:
         fields = [f for f in self.schema.fields if f.name != "snapshot_date"]
