@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a completion marker)."""
+    fs, p = _jvm_path(spark, path)
+    fs.create(p, True).close()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job state.
 
@@ -90,7 +96,11 @@ class SnapshotStore:
         return self.dash.snapshot_schema
 
     def exists(self) -> bool:
-        return path_exists(self.spark, os.path.join(self.path, "_SUCCESS"))
+        """True once a seed has completed (its marker, or the commit marker
+        of a store written in one plain job)."""
+        return path_exists(self.spark, self._marker) or path_exists(
+            self.spark, os.path.join(self.path, "_SUCCESS")
+        )
 
     def seed(self, stored: DataFrame | None) -> None:
         """Create the store from existing stored rows, once.
@@ -109,6 +119,11 @@ class SnapshotStore:
                 *self.schema.names
             )
         self._write(rows, "overwrite")
+        touch(self.spark, self._marker)
+
+    @property
+    def _marker(self) -> str:
+        return os.path.join(self.path, "_SEEDED")
 
     def _read_partitioned(self) -> DataFrame:
         fields = [f for f in self.schema.fields if f.name != "snapshot_date"]

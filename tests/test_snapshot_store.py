@@ -143,3 +143,18 @@ def test_range_merge_refreshes_every_day_once(spark, scratch_dir):
     ]
     twice = jobs.orders_snapshot_range_merge(spark, folder, "2024-01-14", "2024-01-16", store)
     assert sorted((r["snapshot_date"], r["id"], r["orders_totals"]) for r in twice.collect()) == first
+
+
+def test_interrupted_seed_is_redone(spark, scratch_dir):
+    """A store folder left without its completion marker (a seed stopped
+    midway; here a made-up partial write) is seeded again on the next run."""
+    folder = make_folder(spark, scratch_dir, ORDER_ROWS, [(3, at(2024, 1, 14)), (4, at(2024, 1, 10))])
+    store_dir = os.path.join(scratch_dir, "store")
+    partial = os.path.join(store_dir, "order_snapshots", "snapshot_month=2024-01-01",
+                           "snapshot_date=2024-01-10")
+    spark.createDataFrame([(99,)], "id bigint").write.parquet(os.path.join(partial, "part"))
+    assert run(spark, folder, scratch_dir) == [
+        (dt.date(2024, 1, 10), 4, 1),
+        (dt.date(2024, 1, 14), 3, 1),
+        (DAY, 5, 7),
+    ]
