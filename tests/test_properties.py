@@ -199,3 +199,20 @@ def test_preview_is_stable(spark):
     a = [tuple(r) for r in jobs.orders_preview(spark, tables).collect()]
     b = [tuple(r) for r in ac.orders_preview(jobs.orders(spark, tables).repartition(5)).collect()]
     assert a == b and [r[0] for r in a] == list(range(1, 11))
+
+
+def test_payload_sizes_match_the_nested_payloads(spark):
+    tables = scale_dir("sf0.01")
+    day = dt.date(2024, 1, 15)
+    sizes = {
+        (r.dashboard, r.payload): r.elements
+        for r in jobs.payload_size_by_day(spark, tables, day, day).collect()
+    }
+    orders_row = db.orders_dashboard_row(jobs.orders(spark, tables), day).collect()[0]
+    inventory_row = db.inventory_dashboard_row(jobs.inventory(spark, tables), day).collect()[0]
+    customer_row = db.customer_dashboard_row(jobs.customers(spark, tables), day).collect()[0]
+    assert sizes[("orders", "orders_by_client")] == len(orders_row["orders_by_client"])
+    for payload in ("bundle_location", "sims_location", "gateway_location"):
+        assert sizes[("inventory", payload)] == len(inventory_row[payload])
+    assert sizes[("customers", "new_customers_id")] == len(customer_row["new_customers_id"])
+    assert sizes[("customers", "new_customers_id_ids")] == customer_row["customers_totals"]
