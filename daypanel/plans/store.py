@@ -28,6 +28,9 @@ from daypanel.functions import timetext as tt
 from daypanel.sources.schemas import DashboardSpec
 
 STORE_DIR_CONF = "spark.daypanel.storeDir"
+# Folder layout of the default store location; a store written in another
+# layout lives under another name and is never read with this one.
+STORE_LAYOUT = "layout-month-day"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -73,7 +76,7 @@ def default_store_dir(spark: SparkSession, tables_dir: str) -> str:
     if configured:
         return configured
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "daypanel-store", tag)
+    return os.path.join(shared_dir(spark), "daypanel-store", STORE_LAYOUT, tag)
 
 
 MONTH = "snapshot_month"

@@ -61,11 +61,15 @@ def counters_by_day(orders: DataFrame, lateness_hours: int = LATENESS_HOURS) ->
 
 
 def _upsert_days(sink_dir: str):
+    """Write a micro-batch's changed days, replacing only those days' folders
+    (day folders nested under their month, so reads list few folders)."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.write.mode("overwrite")
+            batch.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
+            .partitionBy("snapshot_month", "snapshot_date")
             .parquet(sink_dir)
         )
 
@@ -102,7 +106,10 @@ def start(
 
 
 def read_counters(spark: SparkSession, sink_dir: str) -> DataFrame:
-    schema = "snapshot_date date, " + ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
+    schema = (
+        ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
+        + ", snapshot_month date, snapshot_date date"
+    )
     return spark.read.schema(schema).parquet(sink_dir).select(
         "snapshot_date", *COUNTER_COLUMNS
     )
