@@ -152,30 +152,43 @@ def snapshot_store(
     return store
 
 
-def _refresh(spark, tables_dir, dash, as_of, store_dir):
+def _refresh(spark, tables_dir, dash, as_of, store_dir, validate="source"):
     day = reporting_day(spark, as_of)
     store = snapshot_store(spark, tables_dir, dash, store_dir)
-    return refresh(_source(spark, tables_dir, dash), dash, store, day), store
+    return refresh(_source(spark, tables_dir, dash), dash, store, day, validate), store
 
 
-def inventory_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
-    """Store the day's inventory dashboard row and return it."""
-    return _refresh(spark, tables_dir, INVENTORY_DASHBOARD, as_of, store_dir)[0].row
+def inventory_dashboard_refresh(
+    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
+):
+    """Store the day's inventory dashboard row and return it.
 
+    ``validate="day"`` checks only the day's rows for missing required
+    values instead of the whole source (for very large sources)."""
+    return _refresh(spark, tables_dir, INVENTORY_DASHBOARD, as_of, store_dir, validate)[0].row
 
-def orders_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
-    """Store the day's orders dashboard row and return it."""
-    return _refresh(spark, tables_dir, ORDERS_DASHBOARD, as_of, store_dir)[0].row
 
+def orders_dashboard_refresh(
+    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
+):
+    """Store the day's orders dashboard row and return it (see ``validate``
+    above)."""
+    return _refresh(spark, tables_dir, ORDERS_DASHBOARD, as_of, store_dir, validate)[0].row
 
-def support_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
+
+def support_dashboard_refresh(
+    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
+):
     """The support route: the orders refresh, same source, same store."""
-    return orders_dashboard_refresh(spark, tables_dir, as_of, store_dir)
+    return orders_dashboard_refresh(spark, tables_dir, as_of, store_dir, validate)
 
 
-def customer_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
-    """Store the day's customer dashboard row and return it."""
-    return _refresh(spark, tables_dir, CUSTOMERS_DASHBOARD, as_of, store_dir)[0].row
+def customer_dashboard_refresh(
+    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
+):
+    """Store the day's customer dashboard row and return it (see ``validate``
+    above)."""
+    return _refresh(spark, tables_dir, CUSTOMERS_DASHBOARD, as_of, store_dir, validate)[0].row
 
 
 def inventory_snapshot_upsert(spark, tables_dir, as_of: Day = None, store_dir=None):

@@ -158,3 +158,22 @@ def test_interrupted_seed_is_redone(spark, scratch_dir):
         (dt.date(2024, 1, 14), 3, 1),
         (DAY, 5, 7),
     ]
+
+
+def test_day_validation_checks_only_the_day(spark, scratch_dir):
+    """A null far from the day fails a whole-source refresh but not a
+    day-only one; a null on the day fails both."""
+    old_null = ORDER_ROWS + [(10, None, "2023-01-01T00:00:00Z", "Shipping", 1)]
+    folder = make_folder(spark, scratch_dir, old_null, [(3, at(2024, 1, 14))])
+    store = os.path.join(scratch_dir, "store")
+    with pytest.raises(SourceValidationError):
+        jobs.orders_dashboard_refresh(spark, folder, as_of=DAY, store_dir=store)
+    row = jobs.orders_dashboard_refresh(spark, folder, as_of=DAY, store_dir=store, validate="day")
+    assert row.collect()[0]["orders_totals"] == 7
+    day_null = ORDER_ROWS + [(11, None, "2024-01-15T01:00:00Z", "Shipping", 1)]
+    other = os.path.join(scratch_dir, "other")
+    os.makedirs(other)
+    folder2 = make_folder(spark, other, day_null, [(3, at(2024, 1, 14))])
+    with pytest.raises(SourceValidationError):
+        jobs.orders_dashboard_refresh(spark, folder2, as_of=DAY,
+                                      store_dir=os.path.join(other, "store"), validate="day")
