@@ -61,7 +61,14 @@ def _has_time(t: Column) -> Column:
 
 
 def _has_offset(t: Column) -> Column:
-    return _has_time(t) & t.rlike(OFFSET_SUFFIX_PATTERN)
+    """Whether a text of the accepted shape ends in an offset.
+
+    After the seconds (position 20 on) such a text holds only a fraction and
+    an offset, so a sign or a final Z there is the offset: plain substring
+    tests, no second pattern match.
+    """
+    tail = F.substr(t, F.lit(20))
+    return _has_time(t) & (tail.contains("+") | tail.contains("-") | tail.endswith("Z"))
 
 
 def _date_part(t: Column) -> Column:
