@@ -216,3 +216,23 @@ def test_payload_sizes_match_the_nested_payloads(spark):
         assert sizes[("inventory", payload)] == len(inventory_row[payload])
     assert sizes[("customers", "new_customers_id")] == len(customer_row["new_customers_id"])
     assert sizes[("customers", "new_customers_id_ids")] == customer_row["customers_totals"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    tables = scale_dir("sf0.01")
+
+    def results():
+        return (
+            db.inventory_dashboard_row(jobs.inventory(spark, tables), "2024-01-15").collect(),
+            sorted(jobs.inventory_daily_backfill(spark, tables).collect()),
+            sorted(jobs.late_order_arrivals(spark, tables).collect()),
+            sorted((r.dashboard, r.id, r.first)
+                   for r in jobs.snapshot_day_lookup(spark, tables, "2024-01-15").collect()),
+        )
+
+    before = results()
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        assert results() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
