@@ -32,6 +32,8 @@ from daypanel.plans.refresh import check_source, refresh
 from daypanel.plans.store import SnapshotStore, default_store_dir
 from daypanel.session import reporting_day
 from daypanel.sources.schemas import (
+    API_RESPONSES,
+    API_RESPONSES_SCHEMA,
     CUSTOMERS_DASHBOARD,
     CUSTOMERS_SOURCE,
     DASHBOARDS,
@@ -44,7 +46,7 @@ from daypanel.sources.schemas import (
 )
 from daypanel.sources import rest_pages as rp
 from daypanel.streaming import order_counters as oc
-from daypanel.sources.tables import read_source, read_stored_snapshots, table_path
+from daypanel.sources.tables import conform, read_source, read_stored_snapshots, table_path
 
 Day = dt.date | str | None
 
@@ -449,7 +451,9 @@ def orders_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFr
 
 
 def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "api_responses"))
+    """The raw REST pages, checked against their fixed schema."""
+    df = spark.read.parquet(table_path(tables_dir, API_RESPONSES))
+    return conform(df, API_RESPONSES_SCHEMA, API_RESPONSES)
 
 
 def orders_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,23 @@ CUSTOMER_ACCOUNTS_SCHEMA = T.StructType(
 )
 
 
+# Raw pages of the REST sources, one row per fetched page.
+API_RESPONSES = "api_responses"
+API_RESPONSES_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("range_start", T.LongType()),
+        T.StructField("declared_total", T.LongType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class SourceSpec:
     """A source table: its name, fixed schema, columns that may be null and
