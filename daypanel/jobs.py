@@ -307,8 +307,13 @@ def orders_snapshot_range_merge(
     """
     source = orders(spark, tables_dir)
     store = snapshot_store(spark, tables_dir, ORDERS_DASHBOARD, store_dir)
-    day = tt.written_day("order_creation")
-    health = check_source(source, ORDERS_DASHBOARD, F.min(day).alias("lo"), F.max(day).alias("hi"))
+    bounds = []
+    if from_date is None or to_date is None:
+        # The default range costs the day rule on every row; it rides along
+        # with the validation pass, which reads every row anyway.
+        day = tt.written_day("order_creation")
+        bounds = [F.min(day).alias("lo"), F.max(day).alias("hi")]
+    health = check_source(source, ORDERS_DASHBOARD, *bounds)
     if health["rows"] == 0:
         return store.read()
     from_date = from_date if from_date is not None else health["lo"]
