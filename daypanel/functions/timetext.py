@@ -81,6 +81,21 @@ def written_day(c: Column | str) -> Column:
     return _date_part(trimmed(c))
 
 
+def with_written_day(df, column: str, name: str = "snapshot_date"):
+    """``df`` plus the written day of ``column`` as ``name``.
+
+    The trimmed text is projected once before the day is derived from it;
+    Spark keeps that projection apart (the trim is used twice downstream), so
+    whole-table jobs trim each text once instead of twice.
+    """
+    trimmed_col = f"_{column}_trimmed"
+    return (
+        df.withColumn(trimmed_col, trimmed(column))
+        .withColumn(name, _date_part(F.col(trimmed_col)))
+        .drop(trimmed_col)
+    )
+
+
 def is_well_formed(c: Column | str) -> Column:
     """True for a well-formed time text, false for malformed text and null."""
     return F.coalesce(written_day(c).isNotNull(), F.lit(False))

@@ -21,10 +21,11 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def _by_written_day(orders: DataFrame, keys: list, aggs: list, day_col: str = "snapshot_date"):
-    day = tt.written_day("order_creation")
+    rows = tt.with_written_day(orders, "order_creation", "_written")
+    day = F.col("_written")
     if day_col == "month":
         day = F.trunc(day, "month")
-    return dated_groups(orders, day, keys, aggs, day_col=day_col)
+    return dated_groups(rows, day, keys, aggs, day_col=day_col)
 
 
 def _per_day_customer(orders: DataFrame) -> DataFrame:

@@ -123,8 +123,8 @@ def by_written_day(
     to_date=None,
 ) -> DataFrame:
     """Aggregate rows per (written day, *keys) over a range of days."""
-    rows = df.where(text_may_fall_in(column, from_date, to_date))
-    return dated_groups(rows, tt.written_day(column), keys, aggs, from_date, to_date)
+    rows = tt.with_written_day(df.where(text_may_fall_in(column, from_date, to_date)), column)
+    return dated_groups(rows, F.col("snapshot_date"), keys, aggs, from_date, to_date)
 
 
 def inventory_location_backfill(inventory: DataFrame, from_date=None, to_date=None) -> DataFrame:

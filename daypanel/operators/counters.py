@@ -102,47 +102,42 @@ def customer_counters(customers: DataFrame, as_of: dt.date) -> DataFrame:
 def daily_counters(
     df: DataFrame,
     time_column: str,
-    day: Column,
     spec: CounterSpec,
     from_date: dt.date | None = None,
     to_date: dt.date | None = None,
-    slack_days: int = 0,
+    instant: bool = False,
 ) -> DataFrame:
     """Counters for every calendar day of a range, zeros on empty days.
 
-    Rows are grouped by day (partial aggregation keeps the shuffle to one row
-    per day and task); the calendar is filled from the grouped result, so no
-    source row is read twice.  A missing bound defaults to the earliest or
-    latest day present.
+    Days are written days, or UTC instant days with ``instant``.  Rows are
+    grouped by day (partial aggregation keeps the shuffle to one row per day
+    and task); the calendar is filled from the grouped result, so no source
+    row is read twice.  A missing bound defaults to the earliest or latest
+    day present.
     """
     names = [n for n, _ in spec]
-    rows = df.where(text_may_fall_in(time_column, from_date, to_date, slack_days))
+    rows = df.where(text_may_fall_in(time_column, from_date, to_date, 1 if instant else 0))
+    if instant:
+        day = tt.instant_day(time_column)
+    else:
+        rows = tt.with_written_day(rows, time_column)
+        day = F.col("snapshot_date")
     per_day = dated_groups(rows, day, [], counter_aggs(spec), from_date, to_date)
     return fill_calendar(per_day, "snapshot_date", names, from_date, to_date)
 
 
 def inventory_daily_backfill(inventory: DataFrame, from_date=None, to_date=None) -> DataFrame:
     return daily_counters(
-        inventory,
-        "created_at",
-        tt.instant_day("created_at"),
-        INVENTORY_COUNTERS,
-        from_date,
-        to_date,
-        slack_days=1,
+        inventory, "created_at", INVENTORY_COUNTERS, from_date, to_date, instant=True
     )
 
 
 def orders_daily_backfill(orders: DataFrame, from_date=None, to_date=None) -> DataFrame:
-    return daily_counters(
-        orders, "order_creation", tt.written_day("order_creation"), ORDER_COUNTERS, from_date, to_date
-    )
+    return daily_counters(orders, "order_creation", ORDER_COUNTERS, from_date, to_date)
 
 
 def customer_daily_backfill(customers: DataFrame, from_date=None, to_date=None) -> DataFrame:
-    return daily_counters(
-        customers, "created_at", tt.written_day("created_at"), CUSTOMER_COUNTERS, from_date, to_date
-    )
+    return daily_counters(customers, "created_at", CUSTOMER_COUNTERS, from_date, to_date)
 
 
 # Reference SQL (DuckDB) for the one-day counters; ``:as_of`` is a DATE
