@@ -52,14 +52,17 @@ Day = dt.date | str | None
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order rows, with the fixed schema enforced."""
     return read_source(spark, tables_dir, ORDERS_SOURCE)
 
 
 def inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inventory rows, with the fixed schema enforced."""
     return read_source(spark, tables_dir, INVENTORY_SOURCE)
 
 
 def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer account rows, with the fixed schema enforced."""
     return read_source(spark, tables_dir, CUSTOMERS_SOURCE)
 
 
@@ -71,26 +74,32 @@ def _source(spark: SparkSession, tables_dir: str, dash: DashboardSpec) -> DataFr
 
 
 def inventory_counters(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The six inventory counters of one UTC instant day."""
     return ct.inventory_counters(inventory(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def orders_counters(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The six order counters of one written day."""
     return ct.orders_counters(orders(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def customer_counters(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The three customer counters of one written day."""
     return ct.customer_counters(customers(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def inventory_daily_backfill(spark, tables_dir, from_date: Day = None, to_date: Day = None):
+    """Inventory counters for every day of a range, zeros on empty days."""
     return ct.inventory_daily_backfill(inventory(spark, tables_dir), from_date, to_date)
 
 
 def orders_daily_backfill(spark, tables_dir, from_date: Day = None, to_date: Day = None):
+    """Order counters for every day of a range, zeros on empty days."""
     return ct.orders_daily_backfill(orders(spark, tables_dir), from_date, to_date)
 
 
 def customer_daily_backfill(spark, tables_dir, from_date: Day = None, to_date: Day = None):
+    """Customer counters for every day of a range, zeros on empty days."""
     return ct.customer_daily_backfill(customers(spark, tables_dir), from_date, to_date)
 
 
@@ -98,46 +107,57 @@ def customer_daily_backfill(spark, tables_dir, from_date: Day = None, to_date: D
 
 
 def inventory_by_location(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The day's items per location and type label."""
     return bd.inventory_by_location(inventory(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def sims_by_location(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The day's items labelled exactly 'SIM', per location."""
     return bd.sims_by_location(inventory(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def gateways_by_location(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The day's items labelled exactly 'Gateway', per location."""
     return bd.gateways_by_location(inventory(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def orders_per_customer(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The day's orders per customer."""
     return bd.orders_per_customer(orders(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def orders_per_customer_type(spark: SparkSession, tables_dir: str, as_of: Day = None):
+    """The day's orders per customer and type label."""
     return bd.orders_per_customer_type(orders(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def orders_by_client(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The day's orders per customer and type label, beside the customer's total."""
     return bd.orders_by_client(orders(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def customers_by_status(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """The day's new accounts per status text, with their sorted ids."""
     return bd.customers_by_status(customers(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def new_customer_ids(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+    """One row per account row created on the day, with its status."""
     return bd.new_customer_ids(customers(spark, tables_dir), reporting_day(spark, as_of))
 
 
 def inventory_location_backfill(spark, tables_dir, from_date: Day = None, to_date: Day = None):
+    """Items per written day, location and type label over a range."""
     return bd.inventory_location_backfill(inventory(spark, tables_dir), from_date, to_date)
 
 
 def orders_by_client_backfill(spark, tables_dir, from_date: Day = None, to_date: Day = None):
+    """Orders per written day, customer and type label over a range."""
     return bd.orders_by_client_backfill(orders(spark, tables_dir), from_date, to_date)
 
 
 def customers_by_status_backfill(spark, tables_dir, from_date: Day = None, to_date: Day = None):
+    """New accounts per written day and status over a range, with ids."""
     return bd.customers_by_status_backfill(customers(spark, tables_dir), from_date, to_date)
 
 
@@ -246,6 +266,7 @@ def dashboard_json_export(spark, tables_dir, as_of: Day = None) -> DataFrame:
 
 
 def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The folder's three stored dashboard tables, by dashboard name."""
     return {
         name: read_stored_snapshots(spark, tables_dir, dash) for name, dash in DASHBOARDS.items()
     }
@@ -257,31 +278,38 @@ def snapshot_day_lookup(spark: SparkSession, tables_dir: str, as_of: Day = None)
 
 
 def snapshot_duplicate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days holding several stored rows: the kept id and the ids to drop."""
     return sn.duplicate_days(stored_tables(spark, tables_dir))
 
 
 def snapshot_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without a stored row between each dashboard's first and last day."""
     return sn.missing_days(stored_tables(spark, tables_dir))
 
 
 def snapshot_counter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of every stored counter, one kept row per day."""
     return sn.counter_trend(stored_tables(spark, tables_dir), DASHBOARDS)
 
 
 def orders_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored orders counters against the values recomputed from the rows."""
     stored = read_stored_snapshots(spark, tables_dir, ORDERS_DASHBOARD)
     return sn.orders_drift(stored, orders(spark, tables_dir))
 
 
 def inventory_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored inventory location payloads in long form."""
     return sn.explode_location_payloads(read_stored_snapshots(spark, tables_dir, INVENTORY_DASHBOARD))
 
 
 def orders_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored orders_by_client payloads in long form."""
     return sn.explode_orders_payload(read_stored_snapshots(spark, tables_dir, ORDERS_DASHBOARD))
 
 
 def customer_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored new-customer payloads in long form, one row per listed id."""
     return sn.explode_customers_payload(
         read_stored_snapshots(spark, tables_dir, CUSTOMERS_DASHBOARD)
     )
@@ -340,44 +368,54 @@ def source_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timestamp_form_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forms of the time texts per table (offsets, date only, malformed)."""
     return qa.time_form_audit(_sources(spark, tables_dir))
 
 
 def day_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose written day and UTC instant day differ."""
     return qa.day_rule_disagreement(_sources(spark, tables_dir))
 
 
 def label_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose label and code disagree (unknown code, variant, mismatch)."""
     tables = {spec.table: df for spec, df in _sources(spark, tables_dir)}
     keys = {spec.table: spec.key for spec in SOURCES.values()}
     return qa.label_code_mismatch(tables, keys)
 
 
 def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants of every label column, by trimmed lower-case form."""
     return qa.label_variants({spec.table: df for spec, df in _sources(spark, tables_dir)})
 
 
 def unknown_order_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with a type code outside 1-5, per code and label."""
     return qa.unknown_order_types(orders(spark, tables_dir))
 
 
 def order_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders delivered in more than one differing version."""
     return qa.order_version_conflicts(orders(spark, tables_dir))
 
 
 def order_records_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order: the latest received version."""
     return qa.order_records_dedupe(orders(spark, tables_dir))
 
 
 def customer_accounts_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customer rows with their number of copies."""
     return qa.customer_accounts_dedupe(customers(spark, tables_dir))
 
 
 def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordering customers without any account row."""
     return qa.orphan_orders(orders(spark, tables_dir), customers(spark, tables_dir))
 
 
 def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that never placed an order."""
     return qa.customers_without_orders(customers(spark, tables_dir), orders(spark, tables_dir))
 
 
@@ -385,70 +423,87 @@ def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lead_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads that ordered: sign-up day and first order time."""
     return ac.lead_first_order(customers(spark, tables_dir), orders(spark, tables_dir))
 
 
 def signup_to_first_order_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per number of days from sign-up to first order."""
     return ac.signup_to_first_order_lag(customers(spark, tables_dir), orders(spark, tables_dir))
 
 
 def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: rows, rows later than 24 h and 48 h, largest delay."""
     return ac.late_order_arrivals(orders(spark, tables_dir))
 
 
 def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct ordering customers per day."""
     return ac.approx_daily_distinct_customers(orders(spark, tables_dir))
 
 
 def approx_orders_per_customer_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 of orders per customer per day."""
     return ac.approx_orders_per_customer_quantiles(orders(spark, tables_dir))
 
 
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with at least 1% of all orders, from a one-pass sketch."""
     return ac.approx_heavy_customers(orders(spark, tables_dir))
 
 
 def daily_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose order total departs over 3 deviations from 4 weeks before."""
     return ac.daily_order_anomalies(orders(spark, tables_dir))
 
 
 def orders_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and known type code: the day's orders and the 7-day sum."""
     return ac.orders_rolling_7day(orders(spark, tables_dir))
 
 
 def orders_monthly_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and ordering customers per month and type code."""
     return ac.orders_monthly_by_type(orders(spark, tables_dir))
 
 
 def top_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with most orders on each day."""
     return ac.top_customers_daily(orders(spark, tables_dir))
 
 
 def hot_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the top customer and its share of the day's orders."""
     return ac.hot_customer_share(orders(spark, tables_dir))
 
 
 def customer_order_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's lifetime orders split by type code in one row."""
     return ac.customer_order_type_pivot(orders(spark, tables_dir))
 
 
 def inventory_location_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct items per site and status code."""
     return ac.inventory_location_status_matrix(inventory(spark, tables_dir))
 
 
 def inventory_activation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of items with a connected row, per site and type code."""
     return ac.inventory_activation_rate(inventory(spark, tables_dir))
 
 
 def inventory_cumulative_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items per site and UTC creation day, with the running total."""
     return ac.inventory_cumulative_by_location(inventory(spark, tables_dir))
 
 
 def orders_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable ten-row preview of the order rows."""
     return ac.orders_preview(orders(spark, tables_dir))
 
 
 def orders_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """A seeded half sample of the order rows."""
     return ac.orders_sample(orders(spark, tables_dir), seed)
 
 
@@ -462,26 +517,32 @@ def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed order rows of the complete, valid orders-view fetches."""
     return rp.ingest(api_responses(spark, tables_dir), ORDERS_SOURCE)
 
 
 def inventory_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed inventory rows of the complete, valid inventory-view fetches."""
     return rp.ingest(api_responses(spark, tables_dir), INVENTORY_SOURCE)
 
 
 def customer_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed account rows of the complete, valid customer fetches."""
     return rp.ingest(api_responses(spark, tables_dir), CUSTOMERS_SOURCE)
 
 
 def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fault of a REST page or record, one row per fault."""
     return rp.quarantine(api_responses(spark, tables_dir), list(SOURCES.values()))
 
 
 def response_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch: missing, failed and repeated pages, records, totals."""
     return rp.fetch_completeness(api_responses(spark, tables_dir)).drop("_declared_min")
 
 
 def response_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema faults per REST source and column."""
     return rp.contract_violations(api_responses(spark, tables_dir), list(SOURCES.values()))
 
 
