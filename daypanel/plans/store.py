@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder the session names in ``spark.checkpoint.dir`` (the
     context's checkpoint directory is set from it when missing), else the
-    checkpoint directory already set on the context.
+    checkpoint directory already set on the context.  Only a local-mode
+    session without either gets a scratch folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
@@ -66,6 +68,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its state in a folder of its own.
+        scratch = tempfile.mkdtemp(prefix="daypanel-")
+        spark.sparkContext.setCheckpointDir(scratch)
+        return scratch
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
 
 
