@@ -585,3 +585,8 @@ def payload_size_by_day(spark, tables_dir, from_date: Day = None, to_date: Day =
         from_date,
         to_date,
     )
+
+
+def customer_status_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose rows carry two or more different status texts."""
+    return qa.customer_status_conflicts(customers(spark, tables_dir))

@@ -408,3 +408,42 @@ FROM customer_accounts
 WHERE customer_id NOT IN (SELECT customer_id FROM order_records WHERE customer_id IS NOT NULL)
 GROUP BY customer_id
 """
+
+
+def customer_status_conflicts(customers: DataFrame) -> DataFrame:
+    """Accounts whose rows carry two or more different status texts.
+
+    The customer counters count every row, so such an account can be both a
+    new 'Active' and a new 'Lead' on its sign-up day.  One row per account:
+    its distinct status texts (ascending), its rows, and the earliest and
+    latest written sign-up day among them.  Statuses are first reduced per
+    (account, status) with partial aggregation, so repeated rows of a large
+    account shuffle as one row each.
+    """
+    per_status = tt.with_written_day(customers, "created_at", "_day").groupBy(
+        "customer_id", "status"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_day").alias("_first"),
+        F.max("_day").alias("_last"),
+    )
+    return (
+        per_status.groupBy("customer_id")
+        .agg(
+            F.sort_array(F.collect_list("status")).alias("statuses"),
+            F.sum("_n").cast("long").alias("rows"),
+            F.min("_first").alias("first_signup_day"),
+            F.max("_last").alias("last_signup_day"),
+        )
+        .where(F.size("statuses") >= 2)
+    )
+
+
+CUSTOMER_STATUS_CONFLICTS_SQL = f"""
+WITH s AS (SELECT customer_id, status, count(*) AS n, min({_W('created_at')}) AS f,
+                  max({_W('created_at')}) AS l
+           FROM customer_accounts GROUP BY customer_id, status)
+SELECT customer_id, list(status ORDER BY status) AS statuses, CAST(sum(n) AS BIGINT) AS rows,
+       min(f) AS first_signup_day, max(l) AS last_signup_day
+FROM s GROUP BY customer_id HAVING count(*) >= 2
+"""
