@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from daypanel.functions.timetext import trimmed
 
 # Order type codes and their labels.
-ORDER_TYPE_LABELS = {1: "Shipping", 2: "Testing", 3: "Packaging", 4: "Delivering", 5: "Provisioning"}
+ORDER_TYPE_LABELS = {
+    1: "Shipping",
+    2: "Testing",
+    3: "Packaging",
+    4: "Delivering",
+    5: "Provisioning",
+}
 
 # Product type codes and their labels.
 PRODUCT_TYPE_LABELS = {1: "Gateway", 2: "SIM", 3: "Bundle"}

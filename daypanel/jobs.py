@@ -300,7 +300,8 @@ def orders_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inventory_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored inventory location payloads in long form."""
-    return sn.explode_location_payloads(read_stored_snapshots(spark, tables_dir, INVENTORY_DASHBOARD))
+    stored = read_stored_snapshots(spark, tables_dir, INVENTORY_DASHBOARD)
+    return sn.explode_location_payloads(stored)
 
 
 def orders_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -268,7 +268,9 @@ def payload_sizes(
     return (
         long(inventory_sizes, "inventory", ["bundle_location", "sims_location", "gateway_location"])
         .unionByName(long(orders_sizes, "orders", ["orders_by_client"]))
-        .unionByName(long(customer_sizes, "customers", ["new_customers_id", "new_customers_id_ids"]))
+        .unionByName(
+            long(customer_sizes, "customers", ["new_customers_id", "new_customers_id_ids"])
+        )
     )
 
 

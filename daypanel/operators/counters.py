@@ -184,7 +184,8 @@ FROM days LEFT JOIN d ON d.snapshot_date = days.snapshot_date
 GROUP BY days.snapshot_date
 """
 INVENTORY_DAILY_BACKFILL_SQL = f"""
-WITH d AS (SELECT {tt.duckdb_instant_day('created_at')} AS snapshot_date, * FROM inventory_products),
+WITH d AS (SELECT {tt.duckdb_instant_day('created_at')} AS snapshot_date, *
+           FROM inventory_products),
 w AS (SELECT * FROM d WHERE snapshot_date IS NOT NULL),
 days AS (SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))
              ::DATE AS snapshot_date FROM w)

@@ -45,7 +45,8 @@ def order_volume_forecast(
         F.regr_sxy("value", "_t").alias("_sxy"),
         F.count(F.lit(1)).alias("history_days"),
     )
-    sse = F.greatest(F.col("_syy") - F.coalesce(F.col("_slope"), F.lit(0.0)) * F.col("_sxy"), F.lit(0.0))
+    slope = F.coalesce(F.col("_slope"), F.lit(0.0))
+    sse = F.greatest(F.col("_syy") - slope * F.col("_sxy"), F.lit(0.0))
     stderr = F.when(F.col("history_days") > 2, F.sqrt(sse / (F.col("history_days") - 2)))
     ahead = fit.select(
         "*",

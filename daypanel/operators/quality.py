@@ -159,7 +159,9 @@ def label_variants(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table in dict.fromkeys(t for t, _ in LABEL_COLUMNS):
         cols = [c for t, c in LABEL_COLUMNS if t == table]
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in cols])
+        pairs = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in cols]
+        )
         parts.append(
             tables[table]
             .select(F.explode(pairs).alias("_p"))
