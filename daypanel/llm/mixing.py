@@ -28,7 +28,8 @@ MARKS = ["th", "w", "k", "sch", "ung", "qu", "eu", "ä", "ö", "ü", "ß", "é",
 
 LEVELS = 6
 CHANCE_STEPS = 16
-GRADIENT_STEPS = 15
+GRADIENT_STEPS = 40
+CLOSE = 0.002
 
 
 class Mix(NamedTuple):
@@ -49,17 +50,20 @@ def n_tokens(text: Column) -> Column:
 def levels(text: Column) -> Column:
     """How frequent each mark is in a text, as a level from 0 to 5; all 0 for a null."""
     size = F.octet_length(text)
-
-    def level(mark: str) -> Column:
-        count = (size - F.octet_length(F.replace(text, F.lit(mark)))) / len(mark.encode())
-        return F.when(count > 0, F.least(F.lit(LEVELS - 1), 1 + F.floor(F.log(1 + 400 * count / size))))
-
-    return F.array(*(F.coalesce(level(mark), F.lit(0)).cast("int") for mark in MARKS))
+    shares = F.array(
+        *((size - F.octet_length(F.replace(text, F.lit(m)))) / (size * len(m.encode())) for m in MARKS)
+    )
+    level = lambda share: F.least(F.lit(LEVELS - 1), 1 + F.floor(F.log(1 + 400 * share)))
+    return F.transform(shares, lambda s: F.when(s > 0, level(s)).otherwise(0).cast("int"))
 
 
 def chances(mix: Mix, found: Column) -> Column:
     """Chance of each domain for a document's levels, in steps of 1/16."""
-    scores = F.array(
+    return bound(bound(found, lambda f: _scores(mix, f)), _shares)
+
+
+def _scores(mix: Mix, found: Column) -> Column:
+    return F.array(
         *(
             reduce(
                 lambda a, b: a + b,
@@ -73,27 +77,28 @@ def chances(mix: Mix, found: Column) -> Column:
         )
     )
 
-    def shares(scores: Column) -> Column:
-        powers = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-        return bound(
-            powers,
-            lambda p: F.transform(
-                p,
-                lambda x: F.round(x / F.aggregate(p, F.lit(0.0), lambda a, b: a + b) * CHANCE_STEPS)
-                / CHANCE_STEPS,
-            ),
-        )
 
-    return bound(scores, shares)
+def _shares(scores: Column) -> Column:
+    powers = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
+    return bound(
+        bound(powers, lambda p: F.struct(p.alias("p"), F.aggregate(p, F.lit(0.0), lambda a, b: a + b).alias("sum"))),
+        lambda row: F.transform(
+            row["p"], lambda x: F.round(x / row["sum"] * CHANCE_STEPS) / CHANCE_STEPS
+        ),
+    )
 
 
 def rate(mix: Mix, chance: Column) -> Column:
     """Rate of a document with these chances: the gradient steps, each kept at zero or above."""
-    out = F.lit(1.0)
-    for step in mix.steps:
-        move = sum(F.get(chance, F.lit(i)) * s for i, s in enumerate(step))
-        out = F.greatest(F.lit(0.0), out - move)
-    return out
+
+    def walked(chance: Column) -> Column:
+        out = F.lit(1.0)
+        for step in mix.steps:
+            move = sum(F.get(chance, F.lit(i)) * s for i, s in enumerate(step))
+            out = F.greatest(F.lit(0.0), out - move)
+        return out
+
+    return bound(chance, walked)
 
 
 def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
@@ -143,5 +148,7 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
     wanted = [total * targets[d] / weight for d in domains]
     for _ in range(GRADIENT_STEPS):
         now = expected()
+        if all(abs(x - w) < CLOSE * w for x, w in zip(now, wanted, strict=True)):
+            break
         mix.steps.append([(x - w) / n for x, w, n in zip(now, wanted, natural, strict=True)])
     return mix

@@ -83,13 +83,11 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
             .alias("out"),
         )
 
-    cut = F.aggregate(
-        spans,
-        start,
-        step,
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+    def cut(spans: Column) -> Column:
+        rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+        return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+    return bound(spans, cut)
 
 
 def _matches(text: Column, pattern: str, kind: int, keep=None) -> Column:

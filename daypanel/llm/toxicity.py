@@ -5,8 +5,8 @@ score into grades, so all grades share the weights: P(grade >= k) is the logisti
 function of score - threshold k.  The sum of these chances is the expected severity.
 
 Words are telling if labelled toxic texts hold them far too often for chance.  Where
-the labels only say toxic or not, toxic texts are graded by how much of them such
-words make up.
+the labels only say toxic or not, toxic texts are graded by how many such words they
+hold.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRADES = 3
-LABELLED_TEXTS = 12_000
+LABELLED_TEXTS = 10_000
 """About as many labelled texts are learned from, chosen by a hash of their id."""
 
 LEAST_EVIDENCE = 16.0
@@ -32,9 +32,13 @@ TELLING_WORDS = 300
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def words_of(text: str | None) -> list[str]:
-    """Runs of letters in lower case."""
-    return _WORD.findall((text or "").lower())
+def features_of(text: str | None) -> list[str]:
+    """Words in lower case, and their beginnings of 4 to 7 letters, marked with a hyphen.
+
+    Beginnings find the forms and compounds of a word that the labelled texts lack.
+    """
+    words = _WORD.findall((text or "").lower())
+    return words + [f"{word[:n]}-" for word in words for n in range(4, min(8, len(word)))]
 
 
 class ToxicityModel(NamedTuple):
@@ -45,7 +49,7 @@ class ToxicityModel(NamedTuple):
 
     def chances(self, text: str | None) -> np.ndarray:
         """P(grade >= k) for k from 1; a text without telling words gets the lowest."""
-        counts = Counter(word for word in words_of(text) if word in self.weights)
+        counts = Counter(word for word in features_of(text) if word in self.weights)
         score = sum(self.weights[word] * np.log1p(n) for word, n in counts.items())
         return 1 / (1 + np.exp(np.array(self.thresholds) - score))
 
@@ -65,8 +69,8 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     """
 
     @F.pandas_udf("array<string>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(words_of(text))) for text in texts], dtype=object)
+    def distinct_features(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(features_of(text))) for text in texts], dtype=object)
 
     labelled = labelled.where("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
     n, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -76,7 +80,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     share = F.col("hits") / F.col("n")
     clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     telling = (
-        labelled.select("toxic", F.explode(distinct_words("text")).alias("word"))
+        labelled.select("toxic", F.explode(distinct_features("text")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
         .where(share > rate)
@@ -85,36 +89,43 @@ def fit(labelled: DataFrame) -> ToxicityModel:
         .orderBy(F.desc("evidence"), "word")
         .limit(TELLING_WORDS)
     )
-    words = [row.word for row in telling.collect()]
+    words = _without_variants({row.word: row.hits / row.n for row in telling.collect()})
     places = {word: i for i, word in enumerate(words)}
 
-    @F.pandas_udf("n_words int, places array<int>")
-    def found(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            all_words = words_of(text)
-            rows.append((len(all_words), [places[w] for w in all_words if w in places]))
-        return pd.DataFrame(rows, columns=["n_words", "places"])
+    @F.pandas_udf("array<int>")
+    def found(texts: pd.Series) -> pd.Series:
+        rows = ([places[word] for word in features_of(text) if word in places] for text in texts)
+        return pd.Series(list(rows), dtype=object)
 
-    rows = labelled.select("toxic", found("text").alias("found")).select("toxic", "found.*").toPandas()
+    rows = labelled.select("toxic", found("text").alias("places")).toPandas()
     counts = np.zeros((len(rows), len(words)), np.float32)
     for row, seen in zip(counts, rows["places"], strict=True):
         np.add.at(row, np.asarray(seen, np.int64), 1)
-    dense = counts.sum(axis=1) / np.maximum(rows["n_words"], 1)
-    is_toxic = rows["toxic"].to_numpy() > 0
-    cuts = np.quantile(dense[is_toxic & (dense > 0)], [1 / 3, 2 / 3]) if (is_toxic & (dense > 0)).any() else [1, 1]
-    grades = np.where(is_toxic, 1 + np.searchsorted(cuts, dense), 0)
-    weights, thresholds = fit_ordinal(np.log1p(counts), grades)
+    features = np.log1p(counts)
+    amount, is_toxic = features.sum(axis=1), rows["toxic"].to_numpy() > 0
+    told = amount[is_toxic & (amount > 0)]
+    cuts = np.quantile(told, [1 / 3, 2 / 3]) if len(told) else [1, 1]
+    grades = np.where(is_toxic, 1 + np.searchsorted(cuts, amount), 0)
+    weights, thresholds = fit_ordinal(features, grades)
     return ToxicityModel(dict(zip(words, weights.tolist(), strict=True)), thresholds.tolist())
 
 
-def fit_ordinal(rows: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def _without_variants(shares: dict[str, float]) -> list[str]:
+    """The features, sorted, without those that tell no more than a beginning of theirs."""
+    kept: dict[str, float] = {}
+    for word in sorted(shares, key=lambda word: (len(word.rstrip("-")), word)):
+        beginnings = [kept[start] for n in range(4, len(word)) if (start := f"{word[:n]}-") in kept]
+        if shares[word] > max(beginnings, default=0) + 0.05:
+            kept[word] = shares[word]
+    return sorted(kept)
+
+
+def fit_ordinal(rows: np.ndarray, grades: np.ndarray, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
     """Shared weights and rising thresholds of a cumulative-link model, with a ridge."""
     weights = np.zeros(rows.shape[1])
     cuts = np.arange(GRADES) * 1.0 + 1
-    size = max(1.0, float((rows**2).sum(axis=1).max()) ** 0.5)
-    speed_w, speed_c = np.zeros_like(weights), np.zeros(GRADES)
-    for _ in range(steps):
+    mean = spread = np.zeros(len(weights) + GRADES)
+    for step in range(1, steps + 1):  # steps scaled by the gradients' recent size
         above = 1 / (1 + np.exp(cuts - (rows @ weights)[:, None]))  # P(grade >= k)
         edge = np.hstack([np.ones((len(rows), 1)), above, np.zeros((len(rows), 1))])
         at = np.arange(len(rows))
@@ -124,10 +135,13 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple
         by_cut = np.array(
             [(down * (grades == k)).sum() - (up * (grades == k + 1)).sum() for k in range(GRADES)]
         )
-        speed_w = 0.9 * speed_w + rows.T @ (up - down) / len(rows) - 1e-4 * weights
-        speed_c = 0.9 * speed_c + by_cut / len(rows)
-        weights = weights + 2.0 / size * speed_w
-        cuts = np.maximum.accumulate(cuts + 0.5 * speed_c + np.arange(GRADES) * 1e-9)
+        slope_w = rows.T @ (up - down) / len(rows) - 2e-5 * weights
+        slope = np.concatenate([slope_w, by_cut / len(rows)])
+        mean = 0.9 * mean + 0.1 * slope
+        spread = 0.99 * spread + 0.01 * slope**2
+        move = 0.05 * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
+        weights = weights + move[: len(weights)]
+        cuts = np.maximum.accumulate(cuts + move[len(weights) :] + np.arange(GRADES) * 1e-9)
     return weights, cuts
 
 
