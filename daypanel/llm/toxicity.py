@@ -42,16 +42,18 @@ def features_of(text: str | None) -> list[str]:
 
 
 class ToxicityModel(NamedTuple):
-    """Weights of the telling words, and the thresholds between grades."""
+    """Weights of the telling words, the thresholds between grades, and the least toxic score."""
 
     weights: dict[str, float]
     thresholds: list[float]
+    limit: float
 
-    def chances(self, text: str | None) -> np.ndarray:
-        """P(grade >= k) for k from 1; a text without telling words gets the lowest."""
+    def judge(self, text: str | None) -> tuple[float, bool]:
+        """Expected grade and whether the text counts as toxic."""
         counts = Counter(word for word in features_of(text) if word in self.weights)
         score = sum(self.weights[word] * np.log1p(n) for word, n in counts.items())
-        return 1 / (1 + np.exp(np.array(self.thresholds) - score))
+        chances = 1 / (1 + np.exp(np.array(self.thresholds) - score))  # of grade k or above
+        return float(chances.sum()), bool(score >= self.limit)
 
 
 def sample_labels(labels: DataFrame, texts: int = LABELLED_TEXTS) -> DataFrame:
@@ -75,7 +77,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     labelled = labelled.where("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
     n, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
-        return ToxicityModel({}, [0.0 if toxic else 10.0] * GRADES)
+        return ToxicityModel({}, [10.0] * GRADES, np.inf)
     rate = toxic / n
     share = F.col("hits") / F.col("n")
     clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
@@ -107,7 +109,20 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     cuts = np.quantile(told, [1 / 3, 2 / 3]) if len(told) else [1, 1]
     grades = np.where(is_toxic, 1 + np.searchsorted(cuts, amount), 0)
     weights, thresholds = fit_ordinal(features, grades)
-    return ToxicityModel(dict(zip(words, weights.tolist(), strict=True)), thresholds.tolist())
+    limit = best_limit(features @ weights, is_toxic)
+    return ToxicityModel(dict(zip(words, weights.tolist(), strict=True)), thresholds.tolist(), limit)
+
+
+def best_limit(scores: np.ndarray, is_toxic: np.ndarray) -> float:
+    """The positive limit with the best F1 for texts that score at least as much."""
+    values = np.unique(scores[scores > 0])[::-1]
+    if not len(values):
+        return np.inf
+    hits = np.array([(is_toxic & (scores >= v)).sum() for v in values])
+    found = np.array([(scores >= v).sum() for v in values])
+    best = int((2 * hits / (found + is_toxic.sum())).argmax())
+    below = values[best + 1] if best + 1 < len(values) else 0.0
+    return float(values[best] + below) / 2
 
 
 def _without_variants(shares: dict[str, float]) -> list[str]:
@@ -146,7 +161,7 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, steps: int = 1500) -> tupl
 
 
 def severity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    """Struct of `severity` (expected grade, from 0 to 3) and `toxic` (grade 1 is likelier than not).
+    """Struct of `severity` (expected grade, from 0 to 3) and `toxic` (the verdict).
 
     A null and an empty text have no telling words and count as clean.
     """
@@ -155,10 +170,7 @@ def severity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     @F.pandas_udf("severity double, toxic boolean")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            chances = [shared.value.chances(text) for text in texts]
-            yield pd.DataFrame(
-                [(float(c.sum()), bool(c[0] >= 0.5)) for c in chances],
-                columns=["severity", "toxic"],
-            )
+            found = [shared.value.judge(text) for text in texts]
+            yield pd.DataFrame(found, columns=["severity", "toxic"])
 
     return judge.asNondeterministic()(text)
