@@ -8,8 +8,9 @@ estimate from all registers and the set sizes drops hopeless ones, and the full
 decide.
 
 Large groups of copies need no quadratic work: texts with the same set count as one,
-and within a band each set is first compared with only one centre.  What these links
-join is settled.  Only sets that remain apart from their centre's group are then
+and within a band each set is first compared with only one centre, the set that meets
+most others in all bands, as an original does among its altered copies.  What these
+links join is settled.  Only sets that remain apart from their centre's group are then
 compared with the other sets of their band.
 """
 
@@ -135,15 +136,17 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     bands = sets.select(
         "set_id", F.explode(F.array(*(F.xxhash64(p, F.lit(i)) for i, p in enumerate(parts)))).alias("band")
     )
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = saved(bands.join(sizes, "band"))
+    known = crowded.groupBy("set_id").agg(F.sum("size").alias("company"))
     centres = (
-        bands.groupBy("band")
-        .agg(F.min("set_id").alias("centre"), F.count("*").alias("size"))
-        .where("size > 1")
-        .drop("size")
+        crowded.join(known, "set_id")
+        .groupBy("band")
+        .agg(F.max(F.struct("company", "set_id"))["set_id"].alias("centre"))
     )
-    shared = saved(bands.join(centres, "band"))
+    shared = saved(crowded.select("band", "set_id").join(centres, "band"))
     stars = shared.where("set_id != centre").select(
-        F.col("centre").alias("a"), F.col("set_id").alias("b")
+        F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")
     )
     links = saved(_confirmed(docs, sets, stars.distinct(), width, percent))
     groups = connected(links)
