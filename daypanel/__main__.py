@@ -48,9 +48,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--from", dest="from_date", help="first day of a range")
     parser.add_argument("--to", dest="to_date", help="last day of a range")
     parser.add_argument("--store", dest="store_dir", help="snapshot store folder")
-    parser.add_argument(
-        "--validate", choices=["source", "day"], help="refreshes: check the whole source or the day"
-    )
     parser.add_argument("--output", help="write the result here as Parquet")
     args = parser.parse_args(argv)
 

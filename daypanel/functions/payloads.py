@@ -46,10 +46,11 @@ def explode_text(text: Column | str) -> Column:
     """Generator: ``(pos, col)`` per element of JSON array text, as variants.
 
     Null text, text that is not JSON and JSON that is not an array give no
-    rows.
+    rows.  Each element becomes a variant by itself, because one variant holds
+    128 MiB at most and a large day's payload is longer.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.posexplode(F.try_parse_json(t).try_cast("array<variant>"))
+    return F.posexplode(F.transform(F.from_json(t, "array<string>"), F.try_parse_json))
 
 
 def field(v: Column | str, name: str, dtype: str) -> Column:

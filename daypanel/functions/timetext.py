@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 ISO_TEXT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
-    r"(Z|[+-]((0[0-9]|1[0-7])(:[0-5][0-9])?|18(:00)?))?)?$"
+    r"(Z|[+-]((0[0-9]|1[0-7])(:[0-5][0-9])?|18(:00)?))?)?\z"
 )
 # A trimmed, well-formed date-time that ends in an offset.
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}(:[0-9]{2})?)$"
+OFFSET_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}(:[0-9]{2})?)\z"
 # Offsets that denote UTC itself.
-ZERO_OFFSET_PATTERN = r"(Z|[+-]00(:00)?)$"
+ZERO_OFFSET_PATTERN = r"(Z|[+-]00(:00)?)\z"
 
 # White space removed around a value before any rule looks at it.
 _WHITE_SPACE = " \t\n\r\f\u000b"
@@ -125,7 +125,8 @@ def instant(c: Column | str) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def instant_day(c: Column | str) -> Column:
@@ -184,7 +185,7 @@ def today_utc() -> dt.date:
 # Spark expressions above.  ``{c}`` is the time column.
 DUCKDB_TRIMMED = "trim({c}, ' \t\n\r\f\u000b')"
 DUCKDB_WELL_FORMED = (
-    "(regexp_full_match(" + DUCKDB_TRIMMED + ", '" + ISO_TEXT_PATTERN[1:-1] + "')"
+    "(regexp_full_match(" + DUCKDB_TRIMMED + ", '" + ISO_TEXT_PATTERN[1:-2] + "')"
     " AND try_cast(substr(" + DUCKDB_TRIMMED + ", 1, 10) AS DATE) IS NOT NULL)"
 )
 DUCKDB_INSTANT = (

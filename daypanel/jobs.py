@@ -174,43 +174,30 @@ def snapshot_store(
     return store
 
 
-def _refresh(spark, tables_dir, dash, as_of, store_dir, validate="source"):
+def _refresh(spark, tables_dir, dash, as_of, store_dir):
     day = reporting_day(spark, as_of)
     store = snapshot_store(spark, tables_dir, dash, store_dir)
-    return refresh(_source(spark, tables_dir, dash), dash, store, day, validate), store
+    return refresh(_source(spark, tables_dir, dash), dash, store, day), store
 
 
-def inventory_dashboard_refresh(
-    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
-):
-    """Store the day's inventory dashboard row and return it.
+def inventory_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
+    """Store the day's inventory dashboard row and return it."""
+    return _refresh(spark, tables_dir, INVENTORY_DASHBOARD, as_of, store_dir)[0].row
 
-    ``validate="day"`` checks only the day's rows for missing required
-    values instead of the whole source (for very large sources)."""
-    return _refresh(spark, tables_dir, INVENTORY_DASHBOARD, as_of, store_dir, validate)[0].row
 
+def orders_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
+    """Store the day's orders dashboard row and return it."""
+    return _refresh(spark, tables_dir, ORDERS_DASHBOARD, as_of, store_dir)[0].row
 
-def orders_dashboard_refresh(
-    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
-):
-    """Store the day's orders dashboard row and return it (see ``validate``
-    above)."""
-    return _refresh(spark, tables_dir, ORDERS_DASHBOARD, as_of, store_dir, validate)[0].row
 
-
-def support_dashboard_refresh(
-    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
-):
+def support_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
     """The support route: the orders refresh, same source, same store."""
-    return orders_dashboard_refresh(spark, tables_dir, as_of, store_dir, validate)
+    return orders_dashboard_refresh(spark, tables_dir, as_of, store_dir)
 
 
-def customer_dashboard_refresh(
-    spark, tables_dir, as_of: Day = None, store_dir=None, validate: str = "source"
-):
-    """Store the day's customer dashboard row and return it (see ``validate``
-    above)."""
-    return _refresh(spark, tables_dir, CUSTOMERS_DASHBOARD, as_of, store_dir, validate)[0].row
+def customer_dashboard_refresh(spark, tables_dir, as_of: Day = None, store_dir=None):
+    """Store the day's customer dashboard row and return it."""
+    return _refresh(spark, tables_dir, CUSTOMERS_DASHBOARD, as_of, store_dir)[0].row
 
 
 def inventory_snapshot_upsert(spark, tables_dir, as_of: Day = None, store_dir=None):
@@ -265,54 +252,64 @@ def dashboard_json_export(spark, tables_dir, as_of: Day = None) -> DataFrame:
 # --- stored dashboard rows ---------------------------------------------------
 
 
-def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The folder's three stored dashboard tables, by dashboard name."""
+def _stored(spark: SparkSession, tables_dir: str, dash, store_dir=None) -> DataFrame:
+    """A dashboard's stored rows: those of the snapshot store in ``store_dir``,
+    or without one those of the table folder."""
+    if store_dir:
+        return snapshot_store(spark, tables_dir, dash, store_dir).read()
+    return read_stored_snapshots(spark, tables_dir, dash)
+
+
+def stored_tables(spark: SparkSession, tables_dir: str, store_dir=None) -> dict[str, DataFrame]:
+    """The three stored dashboard tables, by dashboard name."""
     return {
-        name: read_stored_snapshots(spark, tables_dir, dash) for name, dash in DASHBOARDS.items()
+        name: _stored(spark, tables_dir, dash, store_dir) for name, dash in DASHBOARDS.items()
     }
 
 
-def snapshot_day_lookup(spark: SparkSession, tables_dir: str, as_of: Day = None) -> DataFrame:
+def snapshot_day_lookup(
+    spark: SparkSession, tables_dir: str, as_of: Day = None, store_dir=None
+) -> DataFrame:
     """Stored rows of one day per dashboard; ``first`` marks the one kept."""
-    return sn.day_lookup(stored_tables(spark, tables_dir), reporting_day(spark, as_of))
+    return sn.day_lookup(stored_tables(spark, tables_dir, store_dir), reporting_day(spark, as_of))
 
 
-def snapshot_duplicate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_duplicate_days(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
     """Days holding several stored rows: the kept id and the ids to drop."""
-    return sn.duplicate_days(stored_tables(spark, tables_dir))
+    return sn.duplicate_days(stored_tables(spark, tables_dir, store_dir))
 
 
-def snapshot_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_missing_days(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
     """Days without a stored row between each dashboard's first and last day."""
-    return sn.missing_days(stored_tables(spark, tables_dir))
+    return sn.missing_days(stored_tables(spark, tables_dir, store_dir))
 
 
-def snapshot_counter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_counter_trend(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
     """Day-over-day change of every stored counter, one kept row per day."""
-    return sn.counter_trend(stored_tables(spark, tables_dir), DASHBOARDS)
+    return sn.counter_trend(stored_tables(spark, tables_dir, store_dir), DASHBOARDS)
 
 
-def orders_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_snapshot_drift(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
     """Stored orders counters against the values recomputed from the rows."""
-    stored = read_stored_snapshots(spark, tables_dir, ORDERS_DASHBOARD)
+    stored = _stored(spark, tables_dir, ORDERS_DASHBOARD, store_dir)
     return sn.orders_drift(stored, orders(spark, tables_dir))
 
 
-def inventory_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inventory_payload_explode(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
     """Stored inventory location payloads in long form."""
-    stored = read_stored_snapshots(spark, tables_dir, INVENTORY_DASHBOARD)
+    stored = _stored(spark, tables_dir, INVENTORY_DASHBOARD, store_dir)
     return sn.explode_location_payloads(stored)
 
 
-def orders_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_payload_explode(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
     """Stored orders_by_client payloads in long form."""
-    return sn.explode_orders_payload(read_stored_snapshots(spark, tables_dir, ORDERS_DASHBOARD))
+    return sn.explode_orders_payload(_stored(spark, tables_dir, ORDERS_DASHBOARD, store_dir))
 
 
-def customer_payload_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_payload_explode(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
     """Stored new-customer payloads in long form, one row per listed id."""
     return sn.explode_customers_payload(
-        read_stored_snapshots(spark, tables_dir, CUSTOMERS_DASHBOARD)
+        _stored(spark, tables_dir, CUSTOMERS_DASHBOARD, store_dir)
     )
 
 

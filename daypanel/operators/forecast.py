@@ -24,16 +24,22 @@ from daypanel.operators.counters import ORDER_COUNTERS, orders_daily_backfill
 def order_volume_forecast(
     orders: DataFrame, horizon: int = 7, window_days: int = 28, history_end=None
 ) -> DataFrame:
-    """Forecast each order counter for the ``horizon`` days after the history.
+    """Forecast each order counter for the ``horizon`` days after the last full day.
 
-    ``history_end`` cuts the history (for back-testing); by default it is
-    the latest written day present.
+    The newest written day is still filling up, so it is left out of the fit
+    and is the first day forecast.  ``history_end`` names an earlier last full
+    day (for back-testing).
     """
     names = [n for n, _ in ORDER_COUNTERS]
-    series = orders_daily_backfill(orders, to_date=history_end)
-    last = series.agg(F.max("snapshot_date").alias("_last"))
+    series = orders_daily_backfill(orders)
+    full = F.date_sub(F.max("snapshot_date"), 1)
+    last = series.agg(F.least(full, F.lit(history_end).cast("date")).alias("_last"))
     recent = (
-        series.join(last, F.col("snapshot_date") > F.date_sub("_last", window_days))
+        series.join(
+            last,
+            (F.col("snapshot_date") > F.date_sub("_last", window_days))
+            & (F.col("snapshot_date") <= F.col("_last")),
+        )
         .withColumn("_t", F.datediff("snapshot_date", "_last").cast("double"))
         .unpivot(["snapshot_date", "_t", "_last"], names, "counter", "value")
         .withColumn("value", F.col("value").cast("double"))

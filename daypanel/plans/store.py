@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,36 +52,29 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts and job state.
+    """The folder for stored rows and job state, the same in every session.
 
-    It is the folder the session names in ``spark.checkpoint.dir`` (the
-    context's checkpoint directory is set from it when missing), else the
-    checkpoint directory already set on the context.  Only a local-mode
-    session without either gets a scratch folder of its own.
+    It is the folder that the session names in ``spark.checkpoint.dir``, else
+    the one given to ``setCheckpointDir`` (Spark adds a folder per session
+    below it), else the warehouse folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(base)
-        return base
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session may keep its state in a folder of its own.
-        scratch = tempfile.mkdtemp(prefix="daypanel-")
-        spark.sparkContext.setCheckpointDir(scratch)
-        return scratch
-    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        return os.path.dirname(current.rstrip("/"))
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def default_store_dir(spark: SparkSession, tables_dir: str) -> str:
     """``spark.daypanel.storeDir`` if set, else a folder in the shared folder
-    named after the table folder it serves."""
+    named after the full path of the table folder it serves."""
     configured = spark.conf.get(STORE_DIR_CONF, None)
     if configured:
         return configured
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    fs, path = _jvm_path(spark, tables_dir)
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "daypanel-store", STORE_LAYOUT, tag)
 
 
@@ -164,14 +156,17 @@ class SnapshotStore:
         to the time of the write.  One job computes the values, the kept
         identities and the largest id (a scalar subquery) and rewrites the
         partitions of ``days``; the old files are replaced only when it
-        commits.
+        commits.  New days are numbered apart from the values, so no payload
+        passes through the one task that numbers them.
         """
         wanted = sorted({tt.as_date(d) for d in days})
-        months = sorted({month_of(d) for d in wanted})
+        if not wanted:
+            return
+        merged = self.spark.createDataFrame([(d,) for d in wanted], "snapshot_date date")
         stored = self._read_partitioned()
         touched = stored.where(
-            F.col(MONTH).isin([F.lit(m) for m in months])
-            & F.col("snapshot_date").isin([F.lit(d) for d in wanted])
+            F.col(MONTH).between(F.lit(month_of(wanted[0])), F.lit(month_of(wanted[-1])))
+            & F.col("snapshot_date").between(F.lit(wanted[0]), F.lit(wanted[-1]))
         )
         kept = touched.groupBy("snapshot_date").agg(
             F.min(F.struct("id", "created_at")).alias("_kept")
@@ -180,8 +175,9 @@ class SnapshotStore:
         new_rank = F.sum(F.when(F.col("_kept").isNull(), 1).otherwise(0)).over(
             Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
         )
-        fresh = values.join(kept, "snapshot_date", "left").select(
-            F.coalesce(F.col("_kept.id"), max_id + new_rank).cast("long").alias("id"),
+        numbered = merged.join(kept, "snapshot_date", "left").withColumn("_rank", new_rank)
+        fresh = values.join(numbered, "snapshot_date", "left").select(
+            F.coalesce(F.col("_kept.id"), max_id + F.col("_rank")).cast("long").alias("id"),
             F.coalesce(F.col("_kept.created_at"), F.current_timestamp()).alias("created_at"),
             "snapshot_date",
             *self.dash.counters,

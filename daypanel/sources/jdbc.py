@@ -11,13 +11,27 @@ checked against the source's fixed schema exactly like a Parquet source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daypanel.sources.schemas import SourceSpec
 from daypanel.sources.tables import conform
 
 
+# Whole numbers that a column of each type can take in without loss, by digits.
+_DIGITS = {"byte": 3, "short": 5, "integer": 10, "long": 19}
+
+
+def _widened(field: T.StructField, wanted: T.DataType) -> Column:
+    """The column in the wanted type if that loses nothing, else as it is."""
+    have = _DIGITS.get(field.dataType.typeName())
+    if isinstance(field.dataType, T.DecimalType) and field.dataType.scale == 0:
+        have = field.dataType.precision + 1
+    widens = have is not None and have <= _DIGITS.get(wanted.typeName(), 0)
+    return F.col(field.name).cast(wanted).alias(field.name) if widens else F.col(field.name)
+
+
 def read_source_jdbc(
     spark: SparkSession,
     url: str,
@@ -52,7 +66,7 @@ def read_source_jdbc(
     renamed = df.select([F.col(c).alias(c.lower()) for c in df.columns])
     typed = renamed.select(
         *[
-            F.col(f.name).cast(f.dataType).alias(f.name)
+            _widened(renamed.schema[f.name], f.dataType)
             for f in spec.schema.fields
             if f.name in renamed.columns
         ]

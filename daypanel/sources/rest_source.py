@@ -8,13 +8,17 @@ declared total and body), so ``daypanel.sources.rest_pages.ingest`` turns
 them into typed rows and rejects an incomplete or invalid fetch as a whole.
 
 Paging follows the HTTP range convention: a request carries
-``Range: <first>-<last>`` (record positions, inclusive) and the answer's
-``Content-Range: <first>-<last>/<total>`` announces the total.  The fetch
-function is a parameter, so other paging schemes (or a test double) plug in
+``Range: <first>-<last>`` (record positions, inclusive) and asks for the exact
+total, which the answer's ``Content-Range: <first>-<last>/<total>`` announces.
+A service may answer a range with status 206; the rows store it as 200.
+Reading fails if the service answers but names no total, because the end of
+the source is then unknown.  Without an order a service may repeat or skip
+records between pages, so name the key in ``order_by``.  The fetch function is a parameter, so other paging schemes (or a test double) plug in
 with ``RestPagesDataSource.using(fetch)``.
 
 Options: ``url`` (required), ``source`` (name stored in the rows), ``fetch_id``
-(default 0), ``page_size`` (default 100), ``pages_per_task`` (default 16) and
+(default 0), ``page_size`` (default 100), ``pages_per_task`` (default 16),
+``order_by`` (key column, sent as the query parameter ``order=<key>.asc``) and
 ``header.<name>`` for request headers such as an API key.
 """
 
@@ -22,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -36,12 +41,17 @@ PAGES_SCHEMA = (
 Fetch = Callable[[str, int, int, dict], tuple[int, str, "int | None"]]
 
 # Distinct response ids per fetch: fetch_id * PAGE_ID_SPAN + page number.
-PAGE_ID_SPAN = 10_000_000
+PAGE_ID_SPAN = 1 << 32
+
+
+# Statuses of an answer that holds the records asked for.
+COMPLETE = (200, 206)
 
 
 def http_fetch(url: str, first: int, last: int, headers: dict) -> tuple[int, str, int | None]:
     """GET one range of records; a failed request is returned, not raised."""
-    request = urllib.request.Request(url, headers={**headers, "Range": f"{first}-{last}"})
+    asked = {"Prefer": "count=exact", "Range-Unit": "items", "Range": f"{first}-{last}"}
+    request = urllib.request.Request(url, headers={**headers, **asked})
     try:
         with urllib.request.urlopen(request, timeout=60) as answer:
             body = answer.read().decode("utf-8")
@@ -66,6 +76,8 @@ class _Block(InputPartition):
 class RestPagesReader(DataSourceReader):
     def __init__(self, options: dict, fetch: Fetch):
         self.url = options["url"]
+        if key := options.get("order_by"):
+            self.url += ("&" if "?" in self.url else "?") + f"order={urllib.parse.quote(key)}.asc"
         self.source = options.get("source", "")
         self.fetch_id = int(options.get("fetch_id", 0))
         self.page_size = int(options.get("page_size", 100))
@@ -73,7 +85,9 @@ class RestPagesReader(DataSourceReader):
         self.headers = {k[len("header."):]: v for k, v in options.items() if k.startswith("header.")}
         self.fetch = fetch
         status, _, total = fetch(self.url, 0, self.page_size - 1, self.headers)
-        self.total = total if status == 200 else None
+        if status in COMPLETE and total is None:
+            raise ValueError(f"{self.url} names no total number of records")
+        self.total = total
 
     def partitions(self) -> list[InputPartition]:
         pages = max(1, -(-(self.total or 0) // self.page_size))
@@ -93,7 +107,7 @@ class RestPagesReader(DataSourceReader):
                 page,
                 first,
                 total if total is not None else self.total,
-                status,
+                200 if status in COMPLETE else status,
                 dt.datetime.now(dt.timezone.utc),
                 body,
             )

@@ -153,7 +153,15 @@ def test_forecast_matches_brute_force(spark):
     assert sorted(got.snapshot_date.unique()) == [cutoff + dt.timedelta(days=h) for h in range(1, 8)]
 
 
-def test_forecast_beats_last_day_on_held_out_week(spark):
+def test_forecast_leaves_out_the_unfinished_day(spark):
+    got = jobs.order_volume_forecast(spark, scale_dir("sf0.1")).toPandas()
+    totals = got[got.counter == "orders_totals"]
+    newest = jobs.orders_daily_backfill(spark, scale_dir("sf0.1")).toPandas().snapshot_date.max()
+    assert totals.snapshot_date.min() == newest
+    assert totals.forecast.between(3000, 3500).all()
+
+
+def test_forecast_stays_close_on_held_out_week(spark):
     tables = scale_dir("sf0.1")
     cutoff = dt.date(2024, 3, 10)
     fcast = fc.order_volume_forecast(jobs.orders(spark, tables), history_end=cutoff).toPandas()

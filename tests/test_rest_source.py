@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from daypanel.sources import rest_pages as rp
 from daypanel.sources.rest_source import RestPagesDataSource
 from daypanel.sources.schemas import ORDERS_SOURCE
@@ -58,3 +60,27 @@ def test_failed_page_rejects_the_fetch(spark):
     assert rp.ingest(pages, ORDERS_SOURCE).count() == 0
     reasons = [r.reason for r in rp.quarantine(pages, [ORDERS_SOURCE]).collect()]
     assert reasons == ["status"]
+
+
+def test_partial_content_gives_all_records(spark):
+    def fetch(url, first, last, headers):
+        return 206, json.dumps(RECORDS[first : last + 1]), len(RECORDS)
+
+    rows = rp.ingest(read(spark, fetch, page_size=100), ORDERS_SOURCE)
+    assert rows.count() == len(RECORDS)
+
+
+def test_missing_total_is_an_error(spark):
+    def fetch(url, first, last, headers):
+        return 200, json.dumps(RECORDS[first : last + 1]), None
+
+    with pytest.raises(Exception, match="names no total"):
+        read(spark, fetch).count()
+
+
+def test_pages_are_asked_for_in_key_order(spark):
+    def fetch(url, first, last, headers):
+        assert url.endswith("/orders_view?order=order_id.asc")
+        return 200, json.dumps(RECORDS[first : last + 1]), len(RECORDS)
+
+    assert read(spark, fetch, order_by="order_id").count() == 3

@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from daypanel import jobs
+from daypanel.plans.store import default_store_dir
 from daypanel.sources.schemas import ORDER_RECORDS_SCHEMA, ORDERS_DASHBOARD
 from daypanel.sources.tables import SourceValidationError
+from conftest import scale_dir
 from test_edge_rows import ORDER_ROWS
 
 DAY = dt.date(2024, 1, 15)
@@ -160,20 +163,37 @@ def test_interrupted_seed_is_redone(spark, scratch_dir):
     ]
 
 
-def test_day_validation_checks_only_the_day(spark, scratch_dir):
-    """A null far from the day fails a whole-source refresh but not a
-    day-only one; a null on the day fails both."""
+def test_null_on_any_day_fails_the_refresh(spark, scratch_dir):
     old_null = ORDER_ROWS + [(10, None, "2023-01-01T00:00:00Z", "Shipping", 1)]
     folder = make_folder(spark, scratch_dir, old_null, [(3, at(2024, 1, 14))])
-    store = os.path.join(scratch_dir, "store")
-    with pytest.raises(SourceValidationError):
-        jobs.orders_dashboard_refresh(spark, folder, as_of=DAY, store_dir=store)
-    row = jobs.orders_dashboard_refresh(spark, folder, as_of=DAY, store_dir=store, validate="day")
-    assert row.collect()[0]["orders_totals"] == 7
-    day_null = ORDER_ROWS + [(11, None, "2024-01-15T01:00:00Z", "Shipping", 1)]
-    other = os.path.join(scratch_dir, "other")
-    os.makedirs(other)
-    folder2 = make_folder(spark, other, day_null, [(3, at(2024, 1, 14))])
     with pytest.raises(SourceValidationError):
-        jobs.orders_dashboard_refresh(spark, folder2, as_of=DAY,
-                                      store_dir=os.path.join(other, "store"), validate="day")
+        jobs.orders_dashboard_refresh(
+            spark, folder, as_of=DAY, store_dir=os.path.join(scratch_dir, "store")
+        )
+
+
+def test_history_jobs_find_refreshed_rows(spark, scratch_dir):
+    tables, store = scale_dir("sf0.001"), os.path.join(scratch_dir, "store")
+    day = dt.date(2024, 5, 5)
+    jobs.refresh_all_dashboards(spark, tables, as_of=day, store_dir=store)
+    found = jobs.snapshot_day_lookup(spark, tables, as_of=day, store_dir=store).collect()
+    assert len(found) == 3 and all(row["first"] for row in found)
+    trend = jobs.snapshot_counter_trend(spark, tables, store_dir=store)
+    assert trend.where(trend.snapshot_date == day).count() == 15
+
+
+def test_default_store_folder_is_stable(spark):
+    first = default_store_dir(spark, "/data/tables")
+    with ThreadPoolExecutor(3) as pool:
+        again = list(pool.map(lambda _: default_store_dir(spark, "/data/tables/"), range(3)))
+    assert {first, *again, default_store_dir(spark.newSession(), "file:/data/tables")} == {first}
+
+
+def test_numbering_new_days_moves_no_payload(spark, scratch_dir):
+    """Only days and ids pass through the one task that numbers new days."""
+    folder = make_folder(spark, scratch_dir, ORDER_ROWS, [(3, at(2024, 1, 14))])
+    stored = jobs.orders_snapshot_range_merge(
+        spark, folder, "2024-01-13", "2024-01-16", store_dir=os.path.join(scratch_dir, "store")
+    )
+    rows = {r.snapshot_date.day: r.id for r in stored.collect()}
+    assert rows == {13: 4, 14: 3, 15: 5, 16: 6}
