@@ -157,7 +157,8 @@ class SnapshotStore:
         identities and the largest id (a scalar subquery) and rewrites the
         partitions of ``days``; the old files are replaced only when it
         commits.  New days are numbered apart from the values, so no payload
-        passes through the one task that numbers them.
+        passes through the one task that numbers them; that list has one row for
+        each of ``days`` and is small enough to send to every task.
         """
         wanted = sorted({tt.as_date(d) for d in days})
         if not wanted:
@@ -176,7 +177,7 @@ class SnapshotStore:
             Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
         )
         numbered = merged.join(kept, "snapshot_date", "left").withColumn("_rank", new_rank)
-        fresh = values.join(numbered, "snapshot_date", "left").select(
+        fresh = values.join(F.broadcast(numbered), "snapshot_date", "left").select(
             F.coalesce(F.col("_kept.id"), max_id + F.col("_rank")).cast("long").alias("id"),
             F.coalesce(F.col("_kept.created_at"), F.current_timestamp()).alias("created_at"),
             "snapshot_date",
