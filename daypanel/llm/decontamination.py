@@ -73,7 +73,7 @@ def _seed_column(text: Column, wanted=None, outside: int = 0) -> Column:
         for texts in batches:
             yield pd.Series([_seeds(text, bits, outside) for text in texts], dtype=object)
 
-    return seeds(text)
+    return seeds.asNondeterministic()(text)  # else explode() runs it twice
 
 
 def find_leaks(docs: DataFrame, key: list[str], benchmark: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from daypanel.llm.columns import bound
 from daypanel.llm.tables import saved
 
-MARKS = ["th", "w", "k", "sch", "ung", "qu", "eu", "ä", "ö", "ü", "ß", "é", "è", "ç", "ñ", "ó", "í", "#", "|", "!"]
+MARKS = ["th", "w", "k", "ung", "qu", "ä", "ü", "ß", "é", "ç", "ñ", "ó"]
 """Letters and groups of letters whose frequency tells languages and kinds of text apart."""
 
 LEVELS = 6

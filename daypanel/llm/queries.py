@@ -21,6 +21,7 @@ from daypanel.llm import (
 )
 from daypanel.llm.main_text import PageModel, main_text
 from daypanel.llm.page_layouts import labelled_pages
+from daypanel.llm.tables import sampled
 from daypanel.llm.url_rules import UrlRule
 
 SITE_RULES = [
@@ -135,9 +136,10 @@ LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 def with_mix_rates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """`docs` with the rate that mixes languages to their target weights, and with whole copies.
 
-    Languages are learned from the documents labelled as good.
+    Languages are learned from about 20,000 documents that are labelled as good.
     """
-    labels = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    labels = F.broadcast(sampled(good, "doc_id", 20_000))
     known = _table(spark, tables_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
     mix = mixing.fit(docs, known.join(labels, "doc_id", "left_semi"), LANGUAGE_TARGETS)
     rate = mixing.rate(mix, mixing.chances(mix, mixing.levels(F.col("text"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,3 +24,9 @@ def saved(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(frame.sparkSession)}/steps/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def sampled(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """About `rows` rows, chosen by a hash of the key; all rows if there are no more."""
+    part = min(1.0, rows / max(frame.count(), 1))
+    return frame.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < part * (1 << 20))

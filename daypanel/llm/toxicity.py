@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypanel.llm.tables import sampled
+
 GRADES = 3
 LABELLED_TEXTS = 10_000
 """About as many labelled texts are learned from, chosen by a hash of their id."""
@@ -59,9 +61,7 @@ class ToxicityModel(NamedTuple):
 def sample_labels(labels: DataFrame, texts: int = LABELLED_TEXTS) -> DataFrame:
     """One row (doc_id, toxic) for each of about `texts` labelled documents, or for all."""
     known = labels.where("doc_id is not null and toxic is not null")
-    total = known.count()
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, texts / max(total, 1))
-    return known.where(part).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return sampled(known, "doc_id", texts).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
