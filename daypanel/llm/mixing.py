@@ -49,7 +49,7 @@ def n_tokens(text: Column) -> Column:
 
 def levels(text: Column) -> Column:
     """How frequent each mark is in a text, as a level from 0 to 5; all 0 for a null."""
-    size = F.octet_length(text)
+    size = F.greatest(F.octet_length(text), F.lit(1))
     shares = F.array(
         *((size - F.octet_length(F.replace(text, F.lit(m)))) / (size * len(m.encode())) for m in MARKS)
     )
