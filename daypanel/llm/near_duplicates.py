@@ -11,7 +11,7 @@ Large groups of copies need no quadratic work: texts with the same set count as
 and within a band each set is first compared with only one centre, the set that meets
 most others in all bands, as an original does among its altered copies.  What these
 links join is settled.  Only sets that remain apart from their centre's group are then
-compared with the other sets of their band.
+compared with that group's sets, in blocks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ BANDS, ROWS = 36, 6
 """At a similarity of 0.8 a pair shares no band with a chance of 2 in 100,000."""
 
 REGISTERS = BANDS * ROWS
+BLOCK_SHINGLES = 100_000
 BASE = 1.001
 LOWEST_ESTIMATE = 0.12
 """Candidates are dropped if their estimate lies this far below the threshold (over 4 sigma)."""
@@ -162,36 +164,85 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
         .select("band", "set_id", "group", F.coalesce("main", "centre").alias("main"))
     )
     open_bands = members.where("group != main").select("band").distinct()
-    members = saved(
+    pool = saved(
         members.join(open_bands, "band")
-        .join(sets.select("set_id", _bits(F.col("registers")).alias("bits")), "set_id")
-        .select("band", "set_id", "group", "main", "bits.*")
+        .select("main", "set_id", (F.col("group") != F.col("main")).alias("apart"))
+        .distinct()
     )
-    apart = members.where("group != main").alias("x")
-    other = members.alias("y")
-    differ = sum(F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(3))
-    most = 192 * (1 - (percent / 100 - LOWEST_ESTIMATE - 0.05)) / 2
-    pairs = apart.join(
-        other,
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.group") != F.col("y.group"))
-        & ((F.col("y.group") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id")))
-        & (differ <= most),
-    ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-    more = _confirmed(docs, sets, pairs.distinct(), width, percent)
+    more = _links_to_groups(docs, sets, pool, width, percent)
     return connected(saved(links.unionByName(more)))
 
 
-def _bits(packed: Column) -> Column:
-    """The lowest bits of 192 registers as three numbers."""
+def _links_to_groups(
+    docs: DataFrame, sets: DataFrame, pool: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """Links (a, b) of the sets that stand apart from a group they share bands with.
 
-    @F.pandas_udf("b0 long, b1 long, b2 long")
-    def lowest(rows: pd.Series) -> pd.DataFrame:
-        values = np.frombuffer(b"".join(rows), "<u2").reshape(-1, REGISTERS)[:, :192] * np.uint16(40503)
-        bits = np.packbits((values >> 15).astype(np.uint8), axis=1).view(np.int64)
-        return pd.DataFrame(bits, columns=["b0", "b1", "b2"])
-
-    return lowest(packed)
+    `pool` has each group's sets (main, set_id) and those apart from it.  They are dealt
+    into blocks of bounded text, and each block of sets apart is compared with each block
+    of all, so no row is made for a pair that isn't linked.
+    """
+    blocks = 1 + F.floor(F.sum("n_shingles") / BLOCK_SHINGLES)
+    members = pool.join(sets, "set_id")
+    sizes = members.groupBy("main").agg(blocks.alias("blocks"))
+    members = _with_text(docs, members.join(sizes, "main"))
+    member = F.struct("set_id", "registers", "text")
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block")
+    one = members.where("apart").groupBy("main", block).agg(F.collect_list(member).alias("one"))
+    all_ = members.groupBy("main", block).agg(F.collect_list(member).alias("other"))
+    compared = one.drop("block").join(all_.drop("block"), "main").repartition("one.set_id", "other.set_id")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one, other = batch.slice(row, 1).to_pylist()[0].values()
+                found = _similar_sets(one, other, width, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"]
+                )
+
+    return compared.select("one", "other").mapInArrow(links, "a long, b long").distinct()
+
+
+def _similar_sets(one: list[dict], other: list[dict], width: int, percent: int) -> list[tuple]:
+    """Pairs of ids, one from each list, whose full sets are similar enough."""
+    sketches = np.frombuffer(b"".join(s["registers"] for s in other), "<u2").reshape(-1, REGISTERS)
+    least = (percent / 100 - LOWEST_ESTIMATE) * REGISTERS
+    full: dict[int, np.ndarray] = {}
+    found = []
+    for x in one:
+        same = (sketches == np.frombuffer(x["registers"], "<u2")).sum(axis=1)
+        near = [other[i] for i in np.flatnonzero(same >= least) if other[i]["set_id"] != x["set_id"]]
+        for y in near:
+            for member in (x, y):
+                if member["set_id"] not in full:
+                    full[member["set_id"]] = shingle_set(member["text"], width)
+            if _similar(full[x["set_id"]], full[y["set_id"]], percent):
+                found.append((x["set_id"], y["set_id"]))
+    return found
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets that aren't empty share enough of their union."""
+    places = np.minimum(b.searchsorted(a), len(b) - 1)
+    common = int((b[places] == a).sum())
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def _with_text(docs: DataFrame, examples: DataFrame) -> DataFrame:
+    """Rows with the text of their `example`, once each even if its row is repeated."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    wanted = examples.select("example").distinct()
+    found = (
+        texts.join(
+            wanted,
+            F.col("example.doc_id").eqNullSafe(F.col("doc_id"))
+            & (F.col("example.text_key") == F.col("text_key")),
+        )
+        .groupBy("example.text_key")
+        .agg(F.first("text").alias("text"))
+    )
+    return examples.withColumn("text_key", F.col("example.text_key")).join(found, "text_key")
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -211,9 +262,7 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, p
     def similar(texts: pd.Series) -> pd.Series:
         found = []
         for both in texts:
-            first, second = (shingle_set(text, width) for text in both)
-            common = len(np.intersect1d(first, second, assume_unique=True))
-            found.append(100 * common >= percent * (len(first) + len(second) - common))
+            found.append(_similar(*(shingle_set(text, width) for text in both), percent))
         return pd.Series(found, dtype=bool)
 
     side = lambda name: sets.select(
