@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.llm.columns import bound
-from daypanel.llm.words import lower_words, spaced_hashes, word_hashes
+from daypanel.llm.words import bitmap, in_bitmap, lower_words, spaced_hashes, word_hashes
 
 MASKS = [(0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2, 4, 5)]
 """Places of the words that count, in windows of up to seven words."""
@@ -36,11 +36,6 @@ SALTS = 32
 SEEDS = "array<struct<seed:bigint,place:int,near:array<bigint>>>"
 
 
-def _has(bitmap: np.ndarray, traces: np.ndarray) -> np.ndarray:
-    """The bits of the traces in a bitmap made by np.packbits with little bit order."""
-    return (bitmap[traces >> np.uint64(3)] >> (traces & np.uint64(7)).astype(np.uint8)) & 1
-
-
 def _seeds(text: str | None, wanted: np.ndarray | None, outside: int) -> list[tuple]:
     """Seeds of a text with the words around each; all seeds without a bitmap.
 
@@ -54,7 +49,7 @@ def _seeds(text: str | None, wanted: np.ndarray | None, outside: int) -> list[tu
         places = (
             np.arange(len(seeds))
             if wanted is None
-            else np.flatnonzero(_has(wanted, seeds >> np.uint64(64 - BITMAP_BITS)))
+            else np.flatnonzero(in_bitmap(wanted, seeds >> np.uint64(64 - BITMAP_BITS)))
         )
         if len(places) and padded is None:
             edge = np.full(SPAN, outside, np.int64)
@@ -96,9 +91,8 @@ def find_leaks(docs: DataFrame, key: list[str], benchmark: DataFrame) -> DataFra
         .where("n_words >= 7")
     )
     traces = items.select(F.shiftrightunsigned("item.seed", 64 - BITMAP_BITS).alias("trace")).distinct()
-    bits = np.zeros(1 << BITMAP_BITS, bool)
-    bits[[row.trace for row in traces.toLocalIterator()]] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    found = np.fromiter((row.trace for row in traces.toLocalIterator()), np.int64)
+    wanted = spark.sparkContext.broadcast(bitmap(found, BITMAP_BITS))
 
     hits = docs.select(
         *key, F.explode(_seed_column(F.col("text"), wanted, outside=-2)).alias("hit")

@@ -26,13 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.llm.tables import saved
-from daypanel.llm.words import shingle_set
+from daypanel.llm.words import bitmap, in_bitmap, shingle_set
 
 BANDS, ROWS = 36, 6
 """At a similarity of 0.8 a pair shares no band with a chance of 2 in 100,000."""
 
 REGISTERS = BANDS * ROWS
 BLOCK_SHINGLES = 100_000
+TRACE_BITS = 22
 BASE = 1.001
 LOWEST_ESTIMATE = 0.12
 """Candidates are dropped if their estimate lies this far below the threshold (over 4 sigma)."""
@@ -229,10 +230,28 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def _texts_like(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, text_key and text of the rows whose text may be an `example` in `wanted`.
+
+    A bitmap of fixed size tells most others apart before their texts are shuffled.
+    """
+    spark, shift = docs.sparkSession, 64 - TRACE_BITS
+    traces = wanted.select(F.shiftrightunsigned("example.text_key", shift).alias("trace")).distinct()
+    found = traces.toArrow()["trace"].to_numpy()
+    shared = spark.sparkContext.broadcast(bitmap(found, TRACE_BITS))
+
+    @F.pandas_udf("boolean")
+    def likely(keys: pd.Series) -> pd.Series:
+        traces = keys.to_numpy().view(np.uint64) >> np.uint64(shift)
+        return pd.Series(in_bitmap(shared.value, traces))
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(likely("text_key"))
+
+
 def _with_text(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """Rows with the text of their `example`, once each even if its row is repeated."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    wanted = examples.select("example").distinct()
+    wanted = saved(examples.select("example").distinct())
+    texts = _texts_like(docs, wanted)
     found = (
         texts.join(
             wanted,
@@ -277,7 +296,7 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, p
         .where(hopeful("registers_a", "registers_b", "n_a", "n_b"))
         .select("a", "b", F.explode(F.array("example_a", "example_b")).alias("example"))
     )
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = _texts_like(docs, likely)
     return (
         likely.join(
             texts,

@@ -45,3 +45,15 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     if not len(hashes):
         return hashes
     return np.unique(spaced_hashes(hashes, range(min(width, len(hashes)))))
+
+
+def bitmap(traces: np.ndarray, bits: int) -> np.ndarray:
+    """A set of numbers below 2**bits in a memory of fixed size."""
+    found = np.zeros(1 << bits, bool)
+    found[traces] = True
+    return np.packbits(found, bitorder="little")
+
+
+def in_bitmap(packed: np.ndarray, traces: np.ndarray) -> np.ndarray:
+    """Which of the numbers (unsigned) are in the bitmap."""
+    return ((packed[traces >> np.uint64(3)] >> (traces & np.uint64(7)).astype(np.uint8)) & 1) == 1
