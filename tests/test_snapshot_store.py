@@ -189,8 +189,7 @@ def test_default_store_folder_is_stable(spark):
     assert {first, *again, default_store_dir(spark.newSession(), "file:/data/tables")} == {first}
 
 
-def test_numbering_new_days_moves_no_payload(spark, scratch_dir):
-    """Only days and ids pass through the one task that numbers new days."""
+def test_new_days_of_a_range_get_rising_ids(spark, scratch_dir):
     folder = make_folder(spark, scratch_dir, ORDER_ROWS, [(3, at(2024, 1, 14))])
     stored = jobs.orders_snapshot_range_merge(
         spark, folder, "2024-01-13", "2024-01-16", store_dir=os.path.join(scratch_dir, "store")
