@@ -536,7 +536,7 @@ def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch: missing, failed and repeated pages, records, totals."""
-    return rp.fetch_completeness(api_responses(spark, tables_dir)).drop("_declared_min")
+    return rp.fetch_completeness(api_responses(spark, tables_dir))
 
 
 def response_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

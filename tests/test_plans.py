@@ -55,3 +55,27 @@ def test_daily_ranking_limits_groups_before_the_shuffle(spark):
 def test_stored_day_lookup_pushes_the_time_range(spark):
     plan = plan_of(jobs.snapshot_day_lookup(spark, scale_dir("sf0.01"), "2024-01-15"))
     assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["orders_response_ingest", "response_page_completeness", "response_contract_violations"]
+)
+def test_page_bodies_are_not_shuffled_by_fetch(spark, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = getattr(jobs, name)(spark, scale_dir("sf0.01"))
+        plan = frame._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [node for node in plan.split("\n\n") if ") Exchange\n" in node and "fetch_id" in node]
+    by_fetch = [node for node in exchanges if "hashpartitioning(fetch_id" in node]
+    assert by_fetch
+    assert not any("body" in node or "_arr" in node for node in by_fetch), by_fetch
+
+
+def test_quarantine_reads_and_parses_pages_once(spark):
+    plan = plan_of(jobs.response_quarantine(spark, scale_dir("sf0.01")))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("parseJson") == 1
