@@ -6,7 +6,7 @@ with the columns of `documents`; the last one adds `rate` and `copies`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.llm import decontamination, near_duplicates, secret_scan, toxicity
@@ -14,6 +14,10 @@ from daypanel.llm.queries import fit_toxicity, with_mix_rates
 from daypanel.llm.tables import saved
 
 
+def _same_text(docs: DataFrame, doc_id: Column, text_key: Column) -> Column:
+    return docs["doc_id"].eqNullSafe(doc_id) & (F.xxhash64(docs["text"]) == text_key)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that aren't toxic."""
     found = toxicity.severity(spark, fit_toxicity(spark, tables_dir), F.col("text"))
@@ -24,8 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """One document of each group of near duplicates, the one with the smallest id."""
     groups = near_duplicates.find_groups(docs.select("doc_id", "text"))
     kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"), "text_key").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, _same_text(docs, kept["kept_id"], kept["text_key"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     leaks = decontamination.find_leaks(keyed, ["doc_id", "text_key"], benchmark)
     leaks = leaks.select(F.col("doc_id").alias("leak_id"), "text_key").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(leaks, same, "left_anti")
+    return docs.join(leaks, _same_text(docs, leaks["leak_id"], leaks["text_key"]), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
