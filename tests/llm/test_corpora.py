@@ -89,3 +89,24 @@ def test_pipeline_stages(spark):
     ids = [row.doc_id for row in result.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and 0.6 * docs.count() < len(ids) <= docs.count()
     assert result.where("copies < 1").count() == 0
+
+
+def test_stages_take_columns_with_clashing_names(spark):
+    tables = scale_dir("sf0.001")
+    draw = random.Random(9)
+    passage = next(
+        row.text for row in spark.read.parquet(f"{tables}/benchmark.parquet").collect() if len(row.text.split()) > 12
+    )
+    original = " ".join(words(draw, 80))
+    texts = [original, f"{original} more", None, "", f"{' '.join(words(draw, 60))} {passage}"]
+    docs = spark.createDataFrame(
+        [(i, text, "x", i, i) for i, text in enumerate(texts)],
+        f"{DOCS}, text_key string, kept_id long, leak_id long",
+    )
+    for stage, left in (
+        (corpus_pipeline.drop_near_duplicates, [0, 2, 3, 4]),
+        (corpus_pipeline.drop_benchmark_leaks, [0, 1, 2, 3]),
+    ):
+        found = stage(spark, docs, tables)
+        assert found.columns == docs.columns
+        assert sorted(row.doc_id for row in found.collect()) == left
