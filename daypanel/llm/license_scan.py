@@ -1,21 +1,23 @@
 """Licences of texts, recognised by their sentences.
 
 Each known licence sentence has an identifier.  A text's sentences are normalised and
-looked up, and the sequence of identifiers is matched against ordered rules: the
-longest rule that fits at a place wins, so a whole licence beats a mention of it.
+searched for the known ones, wherever punctuation cuts them, and the sequence of
+identifiers is matched against ordered rules: the longest rule that fits at a place
+wins, so a whole licence beats a mention of it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TITLES = {
-    "MIT": ["mit license", "mit licence", "mit"],
+    "MIT": ["mit license", "mit"],
     "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"],
     "GPL-3.0": [
         "gnu general public license version 3",
@@ -51,12 +53,11 @@ TITLES = {
 }
 """Normalised names under which texts mention a licence, by its SPDX identifier."""
 
-SUBJECTS = ["", "this is ", "code is "] + [
-    f"{which} {thing} is "
-    for which in ("this", "the")
-    for thing in ("work", "software", "project", "program", "code", "file", "document", "text", "page", "dataset")
-]
-VERBS = ["licensed under", "released under", "distributed under", "available under", "published under"]
+LEAD = (
+    r"(?:spdx license identifier"
+    r"|(?:licensed|released|distributed|available|published|provided) under(?: the terms of)?)(?: the| an?)?"
+)
+"""Words after which every title names a licence, even one as short as MIT."""
 
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -78,13 +79,11 @@ SENTENCES = {
     "the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used "
     "to endorse or promote products derived from this software without specific prior written permission.",
-    "apache-use": "You may not use this file except in compliance with the License.",
-    "gpl-redistribute-3": "This program is free software: you can redistribute it and/or modify it under "
-    "the terms of the GNU General Public License as published by the Free Software Foundation, either "
-    "version 3 of the License, or (at your option) any later version.",
-    "gpl-redistribute-2": "This program is free software; you can redistribute it and/or modify it under "
-    "the terms of the GNU General Public License as published by the Free Software Foundation; either "
-    "version 2 of the License, or (at your option) any later version.",
+    "apache-use": "you may not use this file except in compliance with the License.",
+    "gpl-redistribute-3": "under the terms of the GNU General Public License as published by the Free "
+    "Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-redistribute-2": "under the terms of the GNU General Public License as published by the Free "
+    "Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-domain": "This is free and unencumbered software released into the public domain.",
 }
@@ -108,46 +107,43 @@ MOST_BETWEEN = 3
 
 _BREAK = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
 _OTHER = re.compile(r"[^a-z0-9]+")
-_NUMBER = re.compile(r"^(?:[0-9]{1,2}|[a-z]) ")
 
 
 def normalised(sentence: str) -> str:
     """Lower-case letters and digits with single spaces between the words."""
-    return _OTHER.sub(" ", sentence.lower()).strip()
+    return _OTHER.sub(" ", sentence.lower()).strip().replace("licence", "license")
 
 
-def _known_sentences() -> dict[str, str]:
-    known = {part: name for name, text in SENTENCES.items() for part in [normalised(text)]}
-    for licence, titles in TITLES.items():
-        for title in titles:
-            known |= {
-                f"{subject}{verb} {article}{title}": f"name:{licence}"
-                for subject in SUBJECTS
-                for verb in VERBS
-                for article in ("", "the ")
-            }
-            known |= {f"spdx license identifier {normalised(licence)}": f"name:{licence}"}
-    return known
+def _any_of(phrases: Iterable[str]) -> str:
+    """Pattern of the longest phrase that fits, sorted by first word to fail early."""
+    rests = defaultdict(list)
+    for phrase in sorted(phrases, key=len, reverse=True):
+        first, _, rest = phrase.partition(" ")
+        rests[first].append(rest and f" {rest}")
+    return "|".join(rf"{first}(?:{'|'.join(rest)})\b" for first, rest in rests.items())
 
 
-KNOWN = _known_sentences()
+NAMES = {normalised(title): f"name:{licence}" for licence, titles in TITLES.items() for title in [licence, *titles]}
+KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
 
+_TITLE = rf"(?:{_any_of(NAMES)})(?! (?:press|opencourseware)\b)"
+_LISTED = rf"{LEAD} (?:{_TITLE})(?: (?:and|or|and or)(?: the)? (?:{_TITLE}))*"
+_FIND_TITLE = re.compile(rf"\b(?:{_TITLE})".replace(" ", "[ \n]"))
+_FIND = re.compile(rf"\b(?:(?P<names>{_LISTED})|{_any_of(KNOWN)})".replace(" ", "[ \n]"))
 
-def sentence_ids(text: str) -> list[tuple[int, str]]:
-    """Number and identifier of the known sentences, in the order of the text.
 
-    Line breaks within a sentence count as blanks; if a stretch of several lines isn't
-    known, each line is looked up by itself.
+def sentence_ids(text: str) -> list[tuple[int, int, str]]:
+    """Numbers of the first and last sentence that each known one touches, and its
+    identifier, in the order of the text.  Line breaks within a sentence count as blanks.
     """
-    found, number = [], 0
-    for part in _BREAK.split(text):
-        whole = normalised(part)
-        pieces = [whole] if whole in KNOWN or "\n" not in part else map(normalised, part.split("\n"))
-        for piece in pieces:
-            number += 1
-            name = KNOWN.get(piece) or KNOWN.get(_NUMBER.sub("", piece))
-            if name:
-                found.append((number, name))
+    plain = "\n".join(map(normalised, _BREAK.split(text)))
+    found, number, at = [], 0, 0
+    for match in _FIND.finditer(plain):
+        first = number + plain.count("\n", at, match.start())
+        number, at = first + match[0].count("\n"), match.end()
+        words = match[0].replace("\n", " ")
+        names = [NAMES[title] for title in _FIND_TITLE.findall(words)] if match["names"] else [KNOWN[words]]
+        found += [(first, number, name) for name in names]
     return found
 
 
@@ -159,8 +155,8 @@ def licences(text: str | None) -> list[str]:
     while at < len(ids):
         for licence, sentences in RULES:
             part = ids[at : at + len(sentences)]
-            close = all(b[0] - a[0] <= MOST_BETWEEN + 1 for a, b in zip(part, part[1:], strict=False))
-            if [name for _, name in part] == sentences and close:
+            close = all(b[0] - a[1] <= MOST_BETWEEN + 1 for a, b in zip(part, part[1:], strict=False))
+            if [name for *_, name in part] == sentences and close:
                 found[licence] = None
                 at += len(sentences) - 1
                 break

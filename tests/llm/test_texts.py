@@ -133,6 +133,30 @@ def test_licences():
     assert license_scan.licences(None) == license_scan.licences("no licence here") == []
 
 
+GNU_NOTICE = """
+# This program is free software{0} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{1} either version {2} of the License, or
+# (at your option) any later version.
+"""
+
+
+def test_licence_notices_in_usual_wording():
+    notices = {
+        GNU_NOTICE.format(";", ";", 2): "GPL-2.0-or-later",
+        GNU_NOTICE.format(":", ",", 3): "GPL-3.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "// SPDX-License-Identifier: MIT\nint main": "MIT",
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in '
+        "compliance with the License.\nYou may obtain a copy of the License at": "Apache-2.0",
+    }
+    for notice, licence in notices.items():
+        assert license_scan.licences(notice) == [licence]
+    assert license_scan.licences("SPDX-License-Identifier: Apache-2.0 OR MIT") == ["Apache-2.0", "MIT"]
+    for name, sentence in license_scan.SENTENCES.items():
+        assert [found for *_, found in license_scan.sentence_ids(f"A. {sentence} B")] == [name]
+
+
 def test_repeated_words_equal_plain_count():
     draw = random.Random(5)
     for _ in range(200):
