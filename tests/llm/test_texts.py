@@ -157,6 +157,41 @@ def test_licence_notices_in_usual_wording():
         assert [found for *_, found in license_scan.sentence_ids(f"A. {sentence} B")] == [name]
 
 
+def test_licences_from_their_own_terms():
+    example = f"and a pointer to where the full notice is found.\n\n<the program's name>\n\n{GNU_NOTICE}"
+    shared = "in whole or in part; and\n\n b. produce, reproduce, and Share Adapted Material"
+    sharing = "if You Share Adapted\nMaterial You produce, the following conditions also apply."
+    terms = {
+        "The act of\nrunning the Program is not restricted, and the output from the Program\nis covered only if its "
+        "contents constitute a work based on the\nProgram." + example.format(";", ";", 2): "GPL-2.0",
+        "link or combine any covered work with a work licensed\nunder version 3 of the GNU Affero General Public "
+        "License into a single\ncombined work, " + example.format(":", ",", 3): "GPL-3.0",
+        "your modified version must prominently offer all users\ninteracting with it remotely through a computer "
+        "network. The work will remain governed by version\n3 of the GNU General Public License.": "AGPL-3.0",
+        "incorporates\nthe terms and conditions of version 3 of the GNU General Public\nLicense, supplemented by the "
+        "additional permissions listed below. This is under the GNU GPL.\n\n  2. Conveying": "LGPL-3.0",
+        "each Contributor hereby grants to You a perpetual,\nworldwide, non-exclusive, no-charge, royalty-free, "
+        "irrevocable\ncopyright license to reproduce, prepare Derivative Works of,": "Apache-2.0",
+        "Each Contributor hereby grants You a world-wide, royalty-free,\nnon-exclusive license:\n\n(a) under": "MPL-2.0",
+        f"{shared}.": "CC-BY-4.0",
+        f"{shared} for NonCommercial purposes only.{' Other terms.' * 30} {sharing}": "CC-BY-NC-SA-4.0",
+    }
+    for text, licence in terms.items():
+        assert license_scan.licences(text) == [licence]
+
+
+def test_licences_named_inside_sentences():
+    mentions = {
+        "The parser is released under the MIT License and needs Python 3": ["MIT"],
+        "It is dual-licensed under MIT and Apache 2.0, as you like": ["MIT", "Apache-2.0"],
+        "Parts are GPLv3+, others GPLv2": ["GPL-3.0-or-later", "GPL-2.0"],
+        "see https://creativecommons.org/licenses/by-sa/4.0/ for terms": ["CC-BY-SA-4.0"],
+        "The book was published under MIT Press": [],
+    }
+    for text, found in mentions.items():
+        assert license_scan.licences(text) == found
+
+
 def test_repeated_words_equal_plain_count():
     draw = random.Random(5)
     for _ in range(200):
