@@ -7,8 +7,10 @@ The patterns find assignments to names such as `password`, access keys and long
 hexadecimal numbers.  Beside them, every long run of letters and digits is tested:
 ordinary words and names use their alphabet unevenly, generated keys evenly.  A
 run's alphabet is inferred, and chi-squared uniformity gives the probability of so
-even a spread in ordinary text.  Runs and serial-correlation tests must agree that
-the order is random.  Within a text, a false-discovery rate over all tested runs,
+even a spread in ordinary text.  Words in a single case spread too evenly for that
+over the small alphabet of base 32; there, the probability is that of so few
+common letters, and base 64 takes the mean of both.  Runs and serial-correlation
+tests must agree that the order is random.  Within a text, a false-discovery rate over all tested runs,
 weighted by their length, decides which are reported.
 """
 
@@ -28,6 +30,7 @@ KINDS = ["assign", "access", "hex", "random"]
 LEAST_RUN = 20
 FALSE_DISCOVERY_RATE = 0.01
 RANDOM_ORDER_Z = 3.0
+UNIFORM_Z = 3.0
 
 ALPHABETS = {
     "[0-9A-Fa-f]+": "0123456789ABCDEF",
@@ -39,6 +42,15 @@ ALPHABETS = {
 TEXT_COINCIDENCE = 0.065
 """Chance that two letters of ordinary text are the same."""
 
+HEX_TEXT_COINCIDENCE = 0.26
+"""The same for text of the letters A to F only."""
+
+COMMON = "ETAOINSRHLDCU+/"
+"""Letters that ordinary words mostly consist of, and the signs that join words."""
+
+COMMON_SHARE = 0.80
+"""Share of them in ordinary long words and names."""
+
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -120,12 +132,7 @@ def _matches(text: Column, pattern: str, kind: int, keep=None) -> Column:
 
 def _random_runs(text: Column, base: Column) -> Column:
     """Spans of long runs that pass as random and overlap no span in `base`."""
-    runs = _matches(
-        text,
-        f"[A-Za-z0-9+/_-]{{{LEAST_RUN},}}",
-        3,
-        lambda m: m.rlike("[0-9]") & m.rlike("[A-Z]"),
-    )
+    runs = _matches(text, f"[A-Za-z0-9+/_-]{{{LEAST_RUN},}}", 3, lambda m: m.rlike("[0-9]") & m.rlike("[A-Z]"))
     free = F.filter(
         runs,
         lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),
@@ -178,10 +185,15 @@ def _chance_in_text(run: Column) -> Column:
         )
 
     def measured(alphabet: Column) -> Column:
-        known = F.when(F.length(alphabet) == 16, F.upper(plain)).otherwise(plain)
+        known = F.when(F.length(alphabet) < 64, F.upper(plain)).otherwise(plain)
         places = F.transform(F.split(known, ""), lambda c: F.instr(alphabet, c).cast("double"))
         return bound(
-            F.struct(places.alias("at"), F.length(alphabet).cast("double").alias("size")), _tests
+            F.struct(
+                places.alias("at"),
+                F.length(alphabet).cast("double").alias("size"),
+                F.length(F.translate(F.upper(plain), COMMON, "")).alias("seldom"),
+            ),
+            _tests,
         )
 
     return bound(choice, measured)
@@ -195,8 +207,13 @@ def _tests(run: Column) -> Column:
         F.array_distinct(at), lambda v: F.pow(F.size(F.filter(at, lambda w: w == v)), F.lit(2))
     )
     chi = size / n * total(counts) - n
-    excess = (n - 1) * (size * F.greatest(F.lit(TEXT_COINCIDENCE), 2 / size) - 1)
-    z_text = (chi - (size - 1 + excess)) / F.sqrt(2 * (size - 1) + 4 * excess)
+    coincidence = F.when(size == 16, HEX_TEXT_COINCIDENCE).otherwise(TEXT_COINCIDENCE)
+    excess = (n - 1) * (size * coincidence - 1)
+    z_even = (chi - (size - 1 + excess)) / F.sqrt(2 * (size - 1) + 4 * excess)
+    z_common = (n * (1 - COMMON_SHARE) - run["seldom"]) / F.sqrt(n * COMMON_SHARE * (1 - COMMON_SHARE))
+    one_case = size.isin(32.0, 36.0)
+    z_text = F.when(size == 16, z_even).when(one_case, z_common).otherwise((z_even + z_common) / 2)
+    uneven = one_case & (chi > size - 1 + UNIFORM_Z * F.sqrt(2 * (size - 1)))
     after = F.slice(at, F.lit(2), F.size(at) - 1)
     before = F.slice(at, F.lit(1), F.size(at) - 1)
     half = lambda x: x > size / 2
@@ -209,4 +226,4 @@ def _tests(run: Column) -> Column:
     products = total(F.zip_with(before, after, lambda a, b: (a - mean) * (b - mean)))
     z_serial = products / (variance * F.sqrt(n - 1))
     ordered = (F.abs(z_runs) > RANDOM_ORDER_Z) | (F.abs(z_serial) > RANDOM_ORDER_Z)
-    return F.when(ordered, 1.0).otherwise(1 / (1 + F.exp(-1.702 * z_text)))
+    return F.when(ordered | uneven, 1.0).otherwise(1 / (1 + F.exp(-1.702 * z_text)))

@@ -6,8 +6,10 @@ import base64
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from daypanel.llm import language_id, license_scan, secret_scan, toxicity, url_rules
@@ -98,6 +100,29 @@ def test_random_runs_are_told_from_names_and_redacted(spark):
     assert cut == ["see [secret] there" if hit else t for hit, t in zip(found, texts, strict=True)]
 
 
+def share_found(spark, runs):
+    spans = secret_scan.find_spans(F.col("text"))
+    found = results(frame(spark, [f"see {run} there" for run in runs]), F.exists(spans, lambda s: s["kind"] == 3))
+    return sum(found) / len(found)
+
+
+UPPER, DIGITS = string.ascii_uppercase, string.digits
+
+
+def random_keys(alphabet, length):
+    """Keys made up for the tests."""
+    draw = random.Random(length)
+    return ["".join(draw.choices(alphabet, k=length)) for _ in range(150)]
+
+
+@pytest.mark.parametrize("length", [20, 32, 40])
+def test_share_of_random_keys_found(spark, length):
+    for alphabet in (DIGITS + "ABCDEF", UPPER + "234567"):
+        assert share_found(spark, random_keys(alphabet, length)) >= 0.85
+    base_64 = UPPER + UPPER.lower() + DIGITS + "+/"
+    assert share_found(spark, random_keys(base_64, length)) >= (0.75 if length == 20 else 0.95)
+
+
 RULES = [
     UrlRule("allow", "com", "/"),
     UrlRule("block", "example.com", "/en/"),
