@@ -8,7 +8,7 @@ hexadecimal numbers.  Beside them, every long run of letters and digits is teste
 ordinary words and names use their alphabet unevenly, generated keys evenly.  A
 run's alphabet is inferred, and chi-squared uniformity gives the probability of so
 even a spread in ordinary text.  Words in a single case spread too evenly for that
-over the small alphabet of base 32; there, the probability is that of so few
+over the small alphabets of base 32 and 36; there, the probability is that of so few
 common letters, and base 64 takes the mean of both.  Runs and serial-correlation
 tests must agree that the order is random.  Within a text, a false-discovery rate over all tested runs,
 weighted by their length, decides which are reported.
@@ -34,10 +34,11 @@ UNIFORM_Z = 3.0
 
 ALPHABETS = {
     "[0-9A-Fa-f]+": "0123456789ABCDEF",
-    "[A-Z2-7]+": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "([A-Z2-7]+|[a-z2-7]+)": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "([A-Z0-9]+|[a-z0-9]+)": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     ".+": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-"""Alphabet of each encoding by the pattern that a run of it matches: base 16, 32, 64."""
+"""Alphabet of each encoding by the pattern that a run of it matches: base 16, 32, 36, 64."""
 
 TEXT_COINCIDENCE = 0.065
 """Chance that two letters of ordinary text are the same."""
@@ -132,7 +133,7 @@ def _matches(text: Column, pattern: str, kind: int, keep=None) -> Column:
 
 def _random_runs(text: Column, base: Column) -> Column:
     """Spans of long runs that pass as random and overlap no span in `base`."""
-    runs = _matches(text, f"[A-Za-z0-9+/_-]{{{LEAST_RUN},}}", 3, lambda m: m.rlike("[0-9]") & m.rlike("[A-Z]"))
+    runs = _matches(text, f"[A-Za-z0-9+/_-]{{{LEAST_RUN},}}", 3)
     free = F.filter(
         runs,
         lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),

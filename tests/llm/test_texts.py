@@ -9,7 +9,6 @@ import re
 import string
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from daypanel.llm import language_id, license_scan, secret_scan, toxicity, url_rules
@@ -100,27 +99,35 @@ def test_random_runs_are_told_from_names_and_redacted(spark):
     assert cut == ["see [secret] there" if hit else t for hit, t in zip(found, texts, strict=True)]
 
 
-def share_found(spark, runs):
-    spans = secret_scan.find_spans(F.col("text"))
-    found = results(frame(spark, [f"see {run} there" for run in runs]), F.exists(spans, lambda s: s["kind"] == 3))
-    return sum(found) / len(found)
-
-
-UPPER, DIGITS = string.ascii_uppercase, string.digits
-
-
-def random_keys(alphabet, length):
-    """Keys made up for the tests."""
-    draw = random.Random(length)
-    return ["".join(draw.choices(alphabet, k=length)) for _ in range(150)]
-
-
-@pytest.mark.parametrize("length", [20, 32, 40])
-def test_share_of_random_keys_found(spark, length):
-    for alphabet in (DIGITS + "ABCDEF", UPPER + "234567"):
-        assert share_found(spark, random_keys(alphabet, length)) >= 0.85
-    base_64 = UPPER + UPPER.lower() + DIGITS + "+/"
-    assert share_found(spark, random_keys(base_64, length)) >= (0.75 if length == 20 else 0.95)
+def test_share_of_random_keys_found(spark):
+    """The keys are made up for the test."""
+    upper, digits = string.ascii_uppercase, string.digits
+    lower = upper.lower()
+    least = {
+        digits + "ABCDEF": (0.85, 0.95, 0.95),
+        upper + "234567": (0.85, 0.9, 0.9),
+        lower + "234567": (0.85, 0.9, 0.9),
+        lower + digits: (0.85, 0.9, 0.9),
+        lower: (0.55, 0.75, 0.8),
+        upper + lower + digits + "+/": (0.75, 0.95, 0.95),
+    }
+    draw = random.Random(4)
+    kinds = [(letters, n, share) for letters, shares in least.items() for n, share in zip((20, 32, 40), shares, strict=True)]
+    keys = ["".join(draw.choices(letters, k=n)) for letters, n, _ in kinds for _ in range(150)]
+    rows, spans = frame(spark, [f"see {key} there" for key in keys]), secret_scan.find_spans(F.col("text"))
+    found = results(rows, F.exists(spans, lambda s: s["kind"] == 3))
+    for i, (letters, n, share) in enumerate(kinds):
+        assert sum(found[150 * i : 150 * (i + 1)]) >= share * 150, (letters, n)
+
+
+def test_long_words_are_no_secrets(spark):
+    words = """counterrevolutionaries internationalization electroencephalographically otorhinolaryngological
+        Donaudampfschifffahrtsgesellschaft rechtsschutzversicherungsgesellschaften anticonstitutionnellement
+        kraftfahrzeughaftpflichtversicherung electroencefalografista state-of-the-art-solutions
+        AbstractSingletonProxyFactoryBean articles/archive/some-topic MAXIMUM_CONNECTION_ATTEMPTS
+        INTERNATIONALIZATION backup20240115123000"""
+    found = results(frame(spark, words.split()), secret_scan.span_text(secret_scan.find_spans(F.col("text"))))
+    assert found == [""] * len(words.split())
 
 
 RULES = [
