@@ -2,14 +2,16 @@
 
 Related languages share most of their letter sequences, so what tells English from
 French hardly helps to tell English from German.  One set of linear support vector
-machines finds the family, and each family has its own set for its languages; every
-machine separates one class from the others.
+machines finds the family, each machine separating one family from the others.  Within
+a family there is a machine for each pair of languages, and these vote.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -73,14 +75,16 @@ class LanguageModel:
         self._within = {}
         for name in self._families[0]:
             own = [i for i, other in enumerate(families) if other == name]
-            self._within[name] = fit_machines(rows[own], [languages[i] for i in own])
+            members = sorted({languages[i] for i in own})
+            pairs = [[i for i in own if languages[i] in pair] for pair in combinations(members, 2)]
+            self._within[name] = members, [fit_machines(rows[p], [languages[i] for i in p]) for p in pairs]
 
     def predict(self, features: np.ndarray | None) -> tuple[str, float]:
         """The language and a score from 0 to 1."""
         if features is None:
             return UNKNOWN, 0.0
         family, sure = _best(self._families, features)
-        language, sure_within = _best(self._within[family], features)
+        language, sure_within = _vote(*self._within[family], features)
         return language, sure * sure_within
 
 
@@ -93,6 +97,20 @@ def _best(machines: tuple[list[str], np.ndarray], features: np.ndarray) -> tuple
     return names[best], float(1 / (1 + np.exp(-3 * margins[best])))
 
 
+def _vote(languages: list[str], machines: list[tuple[list[str], np.ndarray]], features: np.ndarray) -> tuple[str, float]:
+    """The language that wins most pairs, and its mean score in its pairs; of equals, the surest."""
+    if len(languages) == 1:
+        return languages[0], 1.0
+    wins, scores = Counter(), Counter()
+    for machine in machines:
+        winner, sure = _best(machine, features)
+        wins[winner] += 1
+        for language in machine[0]:
+            scores[language] += sure if language == winner else 1 - sure
+    best = max(languages, key=lambda language: (wins[language], scores[language]))
+    return best, scores[best] / (len(languages) - 1)
+
+
 def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the columns text and lang.
 

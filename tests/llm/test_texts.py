@@ -254,6 +254,17 @@ def test_language_on_held_out_texts(spark):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def test_each_pair_of_a_family_has_a_machine():
+    places = {"de": -1.0, "nl": 0.0, "en": 1.0}
+    languages = list(places) * 20
+    model = language_id.LanguageModel(np.array([[places[lang]] for lang in languages], np.float32), languages)
+    _, machines = model._within["germanic"]
+    assert [names for names, _ in machines] == [["de", "en"], ["de", "nl"], ["en", "nl"]]
+    for lang, at in places.items():
+        found, score = model.predict(np.array([at], np.float32))
+        assert found == lang and 0.5 < score <= 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(2)
     common = [f"{a}{b}" for a in ("lor", "mip", "sud", "tam") for b in ("a", "em", "on", "ix", "ul")]
