@@ -5,6 +5,8 @@ Each takes (spark, tables_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from daypanel.llm import (
     mixing,
     near_duplicates,
     secret_scan,
+    sentence_pieces,
     tokenizer_quality,
     toxicity,
     url_rules,
@@ -155,3 +158,21 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_mix_rates(spark, docs, tables_dir).select(
         "doc_id", mixing.n_tokens(F.col("text")).alias("n_tokens"), "rate", "copies"
     )
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return (
+        _table(spark, tables_dir, "documents")
+        .select("doc_id", sentence_pieces.encode(spark, model, F.col("text")).alias("found"))
+        .select("doc_id", "found.*", sentence_pieces.decode(spark, model, F.col("found.ids")).alias("decoded"))
+        .select(
+            "doc_id",
+            F.size("ids").cast("long").alias("n_tokens"),
+            F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+            "agrees",
+        )
+    )
