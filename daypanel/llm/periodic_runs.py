@@ -279,4 +279,4 @@ def repeats(text: Column) -> Column:
             out += _search(held)
             yield pd.DataFrame(out, columns=["runs", "collapsed"])
 
-    return found(text)
+    return found.asNondeterministic()(text)  # so that later steps do not repeat it
