@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 """The sign that stands for a space inside pieces."""
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 """Words whose ids a Python worker remembers; beyond that it starts anew."""
 
 KEPT_LENGTH = 40
@@ -33,8 +34,8 @@ KEPT_LENGTH = 40
 NO_PIECE = float("-inf")
 """Score of a pair that is no piece."""
 
-BATCH_CHARS = 4_000_000
-"""Characters encoded by the library at a time, to bound the memory of a batch."""
+BATCH_CHARS = 500_000
+"""Characters whose ids are held as Python objects at a time."""
 
 ENCODED = "struct<ids:array<int>,agrees:boolean>"
 
@@ -148,13 +149,15 @@ def encode(spark: SparkSession, model: bytes, text: Column) -> Column:
         encoder = MergeEncoder(sent.value)
         for batch in batches:
             texts = batch.to_pylist()
-            ids = [encoder.encode(text) for text in texts]
-            agrees = [
-                own == theirs
-                for part in _parts(texts)
-                for own, theirs in zip(ids[part], encoder.library.encode(texts[part], add_eos=True, num_threads=1))
-            ]
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(agrees, pa.bool_())], ["ids", "agrees"])
+            ids, agrees = [np.zeros(0, np.int32)], []
+            for part in _parts(texts):
+                for text, theirs in zip(texts[part], encoder.library.encode(texts[part], add_eos=True, num_threads=1)):
+                    own = encoder.encode(text)
+                    ids.append(np.array(own, np.int32))
+                    agrees.append(own == theirs)
+            ends = np.cumsum([len(own) for own in ids], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+            yield pa.StructArray.from_arrays([lists, pa.array(agrees, pa.bool_())], ["ids", "agrees"])
 
     return encoded(F.coalesce(text, F.lit("")))
 
@@ -171,13 +174,13 @@ def _parts(texts: list[str]) -> Iterator[slice]:
 
 
 def decode(spark: SparkSession, model: bytes, ids: Column) -> Column:
-    """The text of an array of ids; none for a null array."""
+    """The text of an array of ids; null for a null array."""
     sent = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=sent.value)
         for batch in batches:
-            yield pa.array([ids and library.decode(ids) or "" for ids in batch.to_pylist()], pa.string())
+            yield pa.array((library.decode(row.as_py()) if row.is_valid else None for row in batch), pa.string())
 
     return decoded(ids)
