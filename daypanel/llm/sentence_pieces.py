@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,14 @@ BLANK = "▁"
 KEPT_WORDS = 200_000
 """Words whose ids a Python worker remembers; beyond that it starts anew."""
 
-KEPT_LENGTH = 40
-"""Longer words are rarely seen again and aren't remembered."""
+SHORT = 40
+"""Words of up to so many characters are merged many at once, and remembered."""
 
 NO_PIECE = float("-inf")
 """Score of a pair that is no piece."""
 
+NO_PAIR = np.iinfo(np.int64).max
+
 BATCH_CHARS = 500_000
 """Characters whose ids are held as Python objects at a time."""
 
@@ -54,50 +57,93 @@ class MergeEncoder:
         across = any(BLANK in piece.lstrip(BLANK) for piece in self.ids)
         self.words = re.compile("(?s:.+)" if across else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
         self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text, with the end id."""
-        out: list[int] = []
-        for word in self.words.findall(self.library.normalize(text)):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = tuple(self._ids_of(word))
-                if len(word) <= KEPT_LENGTH:
-                    if len(self.known) >= KEPT_WORDS:
-                        self.known.clear()
-                    self.known[word] = ids
-            out += ids
-        out.append(self.library.eos_id())
-        return out
-
-    def _ids_of(self, word: str) -> list[int]:
-        """Ids of a word after all merges."""
-        parts: dict[str, tuple[str, str]] = {}
-        merge = self._merged_short if len(word) <= KEPT_LENGTH else self._merged_long
-        return [i for symbol in merge(list(word), parts) for i in self._ids(symbol, parts)]
-
-    def _merged_short(self, symbols: list[str], parts: dict) -> list[str]:
-        """Symbols left after all merges; the agenda lists the score of each pair by place.
-
-        For few symbols, searching such a list is faster than keeping a heap.
-        """
-        score = self.scores.get
-        agenda = [score(left + right, NO_PIECE) for left, right in zip(symbols, symbols[1:])]
-        while agenda and (best := max(agenda)) > NO_PIECE:
-            at = agenda.index(best)
-            pair = symbols[at] + symbols[at + 1]
-            if pair in self.unused:
-                parts[pair] = symbols[at], symbols[at + 1]
-            symbols[at : at + 2] = [pair]
-            del agenda[at]
-            if at:
-                agenda[at - 1] = score(symbols[at - 1] + pair, NO_PIECE)
-            if at < len(agenda):
-                agenda[at] = score(pair + symbols[at + 1], NO_PIECE)
-        return symbols
-
-    def _merged_long(self, symbols: list[str], parts: dict) -> list[str]:
-        """The same with a heap, for any number of symbols."""
+        # Every way to join two symbols into a piece, sorted by the two symbols' numbers.
+        self.symbols = {symbol: i for i, symbol in enumerate(self.ids.keys() | set("".join(self.ids)))}
+        joins = sorted(
+            (self.symbols[piece[:cut]] * len(self.symbols) + self.symbols[piece[cut:]], self.symbols[piece], self.scores[piece])
+            for piece in self.ids
+            for cut in range(1, len(piece))
+            if piece[:cut] in self.symbols and piece[cut:] in self.symbols
+        )
+        self.pairs, self.joined = (np.array([join[i] for join in joins] + [-1], np.int64) for i in (0, 1))
+        self.pair_scores = np.array([join[2] for join in joins] + [NO_PIECE])
+        self.pairs[-1] = NO_PAIR
+        known = [self._ids(symbol, {}) for symbol in self.symbols]
+        self.id_counts = np.array(list(map(len, known)), np.int64)
+        self.symbol_ids = np.array(list(chain(*known)), np.int64)
+
+    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+        """Ids of each text, with the end id."""
+        split = [self.words.findall(self.library.normalize(text)) for text in texts]
+        new = {word for words in split for word in words if word not in self.known}
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known.clear()
+            new = {word for words in split for word in words}
+        long = {word for word in new if len(word) > SHORT or self.unused}
+        self.known |= self._merged_words(list(new - long))
+        for word in long:
+            parts: dict[str, tuple[str, str]] = {}
+            merged = self._merged(list(word), parts)
+            self.known[word] = tuple(i for symbol in merged for i in self._ids(symbol, parts))
+        for words in split:
+            yield [*chain.from_iterable(map(self.known.__getitem__, words)), self.library.eos_id()]
+        for word in long:
+            del self.known[word]
+
+    def _merged_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        """Ids of short words, all merged at once: in each round, the best pair of every word."""
+        if not words:
+            return {}
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        kinds, place = np.unique(chars, return_inverse=True)
+        # Characters outside the vocabulary get numbers after those of all symbols.
+        others = [chr(kind) for kind in kinds if chr(kind) not in self.symbols]
+        numbers = self.symbols | {char: len(self.symbols) + i for i, char in enumerate(others)}
+        symbols = np.array([numbers[chr(kind)] for kind in kinds])[place]
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        merged = []
+
+        def offers(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Place in the list of pairs and score of each symbol with the next one."""
+            right = np.minimum(left + 1, len(symbols) - 1)
+            near = (word[left] == word[right]) & (right > left)
+            near &= (symbols[left] < len(self.symbols)) & (symbols[right] < len(self.symbols))
+            pair = np.where(near, symbols[left] * len(self.symbols) + symbols[right], NO_PAIR)
+            at = np.searchsorted(self.pairs, pair)
+            at[self.pairs[at] != pair] = len(self.pairs) - 1
+            return at, self.pair_scores[at]
+
+        at, score = offers(np.arange(len(symbols)))
+        while len(symbols):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            size = np.diff(first, append=len(word))
+            best = np.maximum.reduceat(score, first)
+            done = best == NO_PIECE
+            ended = np.repeat(done, size)
+            merged.append((word[ended], symbols[ended]))
+            left = np.flatnonzero((score == np.repeat(best, size)) & ~ended)
+            left = left[np.diff(word[left], prepend=-1) != 0]  # the leftmost of equals
+            symbols[left] = self.joined[at[left]]
+            kept = ~ended
+            kept[left + 1] = False
+            left = (np.cumsum(kept) - 1)[left]
+            symbols, word, at, score = symbols[kept], word[kept], at[kept], score[kept]
+            changed = np.concatenate([left, np.maximum(left - 1, 0)])
+            at[changed], score[changed] = offers(changed)
+        word, symbols = map(np.concatenate, zip(*merged))
+        symbols = symbols[np.argsort(word, kind="stable")]
+        known = [self._ids(char, {}) for char in others]
+        size = np.concatenate([self.id_counts, np.array(list(map(len, known)), np.int64)])
+        ids = np.concatenate([self.symbol_ids, np.array(list(chain(*known)), np.int64)])
+        first = np.cumsum(size) - size
+        count = size[symbols]
+        ends = np.cumsum(count)
+        flat = ids[np.repeat(first[symbols] - ends + count, count) + np.arange(ends[-1])].tolist()
+        ends = ends[np.cumsum(np.bincount(word)) - 1].tolist()
+        return {text: tuple(flat[start:end]) for text, start, end in zip(words, [0, *ends], ends)}
+
+    def _merged(self, symbols: list[str], parts: dict) -> list[str]:
+        """Symbols left after all merges of a word of any length, with a heap as agenda."""
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         agenda: list[tuple[float, int, str]] = []
@@ -151,10 +197,10 @@ def encode(spark: SparkSession, model: bytes, text: Column) -> Column:
             texts = batch.to_pylist()
             ids, agrees = [np.zeros(0, np.int32)], []
             for part in _parts(texts):
-                for text, theirs in zip(texts[part], encoder.library.encode(texts[part], add_eos=True, num_threads=1)):
-                    own = encoder.encode(text)
+                theirs = encoder.library.encode(texts[part], add_eos=True, num_threads=1)
+                for own, other in zip(encoder.encode(texts[part]), theirs):
                     ids.append(np.array(own, np.int32))
-                    agrees.append(own == theirs)
+                    agrees.append(own == other)
             ends = np.cumsum([len(own) for own in ids], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
             yield pa.StructArray.from_arrays([lists, pa.array(agrees, pa.bool_())], ["ids", "agrees"])

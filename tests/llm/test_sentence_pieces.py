@@ -37,9 +37,11 @@ def test_ids_and_texts_equal_the_library(spark):
 def test_short_and_long_words_merge_alike():
     encoder = sentence_pieces.MergeEncoder(model_file())
     draw = random.Random(5)
-    for _ in range(2000):
-        word = draw.choices("▁abcdefghinorst", k=draw.randint(1, 30))
-        assert encoder._merged_short(word[:], {}) == encoder._merged_long(word[:], {})
+    words = {"".join(draw.choices("▁abcdefghinorstж漢", k=draw.randint(1, 30))) for _ in range(4000)}
+    for word, ids in encoder._merged_words(list(words)).items():
+        assert list(ids) == [i for symbol in encoder._merged(list(word), {}) for i in encoder._ids(symbol, {})]
+        words.remove(word)
+    assert not words
 
 
 def test_digests_of_documents(spark, scratch_dir):
