@@ -1,24 +1,26 @@
-"""The snapshot store: one Parquet table per dashboard, partitioned by day.
-
-A stored row belongs to the UTC date of its ``created_at`` when it is first
-taken into the store; that date is kept as ``snapshot_date`` and is the
-Parquet partition, nested under its month (``snapshot_month=.../
-snapshot_date=...``).  A merge rewrites only the partitions of the days it
-merges (dynamic partition overwrite), so other days, duplicates included,
-are never touched, and a rerun writes the same rows again.  The month level
-keeps every folder's list of subfolders short (at most 31), so reading the
-store lists folders directly instead of starting a listing job.
-
-Parquet has no upsert; the merge is computed as a DataFrame and the changed
-day partitions are swapped in by Spark's commit protocol, which stages task
-output and moves it into place only when the whole job succeeds.
+"""The snapshot store: one table per dashboard, with a day's rows replaced as a whole.
+
+A stored row belongs to the UTC date of its ``created_at`` when it is first taken into
+the store; that date is kept as ``snapshot_date``.
+
+Parquet has no upsert.  Each write puts its days into a new version folder beside the
+old ones, and a commit, one small file, then names the version that counts for each
+day.  Until that file is in place, readers find the old rows; afterwards the new ones.
+So a stop at any moment leaves the state before or after a write, and what must move in
+step with the rows (the marks of incremental jobs) is part of the same file.
+
+Old versions stay, and every refreshed row carries the counters that it replaced, so
+the history of replaced values is written by the refresh itself.  A store has one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from daypanel.sources.schemas import DashboardSpec
 STORE_DIR_CONF = "spark.daypanel.storeDir"
 # Folder layout of the default store location; a store written in another
 # layout lives under another name and is never read with this one.
-STORE_LAYOUT = "layout-month-day"
+STORE_LAYOUT = "layout-versions"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -40,17 +42,6 @@ def _jvm_path(spark: SparkSession, path: str):
     return fs, p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _jvm_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (a completion marker)."""
-    fs, p = _jvm_path(spark, path)
-    fs.create(p, True).close()
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The folder for stored rows and job state, the same in every session.
 
@@ -78,11 +69,39 @@ def default_store_dir(spark: SparkSession, tables_dir: str) -> str:
     return os.path.join(shared_dir(spark), "daypanel-store", STORE_LAYOUT, tag)
 
 
-MONTH = "snapshot_month"
-
+class Commits:
+    """The commits of a store folder: numbered files, of which the last one counts."""
 
-def month_of(day: dt.date) -> dt.date:
-    return day.replace(day=1)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = os.path.join(path, "_commits")
+
+    def last(self) -> dict | None:
+        """What the last commit says, or None before the first one."""
+        fs, folder = _jvm_path(self.spark, self.path)
+        if not fs.exists(folder):
+            return None
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        done = [name for name in names if name.endswith(".json")]
+        if not done:
+            return None
+        stream = _jvm_path(self.spark, os.path.join(self.path, max(done)))
+        opened = stream[0].open(stream[1])
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8"))
+        finally:
+            opened.close()
+
+    def add(self, state: dict) -> None:
+        """Make ``state`` the last commit; it is complete before it gets its name."""
+        name = os.path.join(self.path, f"{state['number']:010d}.json")
+        fs, done = _jvm_path(self.spark, name)
+        _, draft = _jvm_path(self.spark, f"{name}.{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(json.dumps(state).encode())
+        out.close()
+        if fs.exists(done) or not fs.rename(draft, done):
+            raise RuntimeError(f"{name} exists: the store has another writer")
 
 
 class SnapshotStore:
@@ -92,131 +111,201 @@ class SnapshotStore:
         self.spark = spark
         self.dash = dash
         self.path = os.path.join(root, dash.snapshot_table)
+        self.commits = Commits(spark, self.path)
 
     @property
     def schema(self):
         return self.dash.snapshot_schema
 
     def exists(self) -> bool:
-        """True once a seed has completed (its marker, or the commit marker
-        of a store written in one plain job)."""
-        return path_exists(self.spark, self._marker) or path_exists(
-            self.spark, os.path.join(self.path, "_SUCCESS")
-        )
+        """True once a seed has completed."""
+        return self.commits.last() is not None
 
     def seed(self, stored: DataFrame | None) -> None:
         """Create the store from existing stored rows, once.
 
-        Each row is filed under the UTC date of its ``created_at``.  A store
-        with a completion marker is left as it is.  A folder without one is
-        an interrupted seed: seeding again replaces exactly the day folders
-        it writes, so the restart ends in the same table.
+        Each row is filed under the UTC date of its ``created_at``.  An interrupted
+        seed left no commit and is done again.
         """
         if self.exists():
             return
         if stored is None:
             rows = self.spark.createDataFrame([], self.schema)
         else:
-            rows = stored.withColumn("snapshot_date", tt.utc_day("created_at")).select(
-                *self.schema.names
-            )
-        self._write(rows, "overwrite")
-        touch(self.spark, self._marker)
-
-    @property
-    def _marker(self) -> str:
-        return os.path.join(self.path, "_SEEDED")
-
-    def _read_partitioned(self) -> DataFrame:
-        fields = [f for f in self.schema.fields if f.name != "snapshot_date"]
-        schema = T.StructType(
-            fields
-            + [T.StructField(MONTH, T.DateType()), T.StructField("snapshot_date", T.DateType())]
-        )
-        return self.spark.read.schema(schema).parquet(self.path)
+            rows = stored.withColumn("snapshot_date", tt.utc_day("created_at")).select(*self.schema.names)
+        self._commit({"number": 0, "days": {}, "versions": [], "marks": {}, "max_id": 0}, rows, 0)
 
     def read(self) -> DataFrame:
-        return self._read_partitioned().select(*self.schema.names)
+        """All rows that count."""
+        state = self.commits.last()
+        days = [(day and dt.date.fromisoformat(day) or None, version) for day, version in state["days"].items()]
+        if not days:
+            return self.spark.createDataFrame([], self.schema)
+        current = F.broadcast(self.spark.createDataFrame(days, "day date, version string"))
+        rows = self._versions(set(state["days"].values()))
+        same_day = rows["snapshot_date"].eqNullSafe(current["day"])
+        return rows.join(current, same_day & (rows["_version"] == current["version"]), "left_semi").select(
+            *self.schema.names
+        )
 
     def rows_on(self, day: dt.date) -> DataFrame:
+        """The rows of one day, read from its version alone."""
         day = tt.as_date(day)
-        return (
-            self._read_partitioned()
-            .where((F.col(MONTH) == F.lit(month_of(day))) & (F.col("snapshot_date") == F.lit(day)))
-            .select(*self.schema.names)
-        )
+        version = self.commits.last()["days"].get(day.isoformat())
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self._versions([version]).where(F.col("snapshot_date") == F.lit(day)).select(*self.schema.names)
 
-    def merge(self, values: DataFrame, days: list[dt.date]) -> None:
+    def mark(self, name: str) -> str | None:
+        """A mark that a job has left with its last merge."""
+        return self.commits.last()["marks"].get(name)
+
+    def merge(self, values: DataFrame, days: list[dt.date], marks: dict[str, str] | None = None) -> None:
         """Merge fresh dashboard values (one row per ``snapshot_date`` in ``days``).
 
-        Per merged day the stored row with the lowest id survives, keeping
-        ``id`` and ``created_at`` and taking every new value; the day's other
-        rows go.  A day without stored rows gets a new row with an id above
-        the largest stored id (ascending with the day) and ``created_at`` set
-        to the time of the write.  One job computes the values, the kept
-        identities and the largest id (a scalar subquery) and rewrites the
-        partitions of ``days``; the old files are replaced only when it
-        commits.  New days are numbered apart from the values, so no payload
-        passes through the one task that numbers them; that list has one row for
-        each of ``days`` and is small enough to send to every task.
+        Per merged day the stored row with the lowest id survives, keeping ``id`` and
+        ``created_at`` and taking every new value; the day's other rows go.  A day
+        without stored rows gets a new row with an id above the largest one so far
+        (ascending with the day) and ``created_at`` set to the time of the write.
+        ``marks`` are set by the same commit.  No values leave the rows as they are.
+
+        The list of days, at most the calendar's length, is sent to every task; the
+        values, with their large payloads, are only passed through.
         """
+        state = self.commits.last()
         wanted = sorted({tt.as_date(d) for d in days})
+        new = [d for d in wanted if d.isoformat() not in state["days"]]
         if not wanted:
+            if marks:
+                self.commits.add(state | {"number": state["number"] + 1, "marks": state["marks"] | marks})
             return
-        merged = self.spark.createDataFrame([(d,) for d in wanted], "snapshot_date date")
-        stored = self._read_partitioned()
-        touched = stored.where(
-            F.col(MONTH).between(F.lit(month_of(wanted[0])), F.lit(month_of(wanted[-1])))
-            & F.col("snapshot_date").between(F.lit(wanted[0]), F.lit(wanted[-1]))
-        )
-        kept = touched.groupBy("snapshot_date").agg(
-            F.min(F.struct("id", "created_at")).alias("_kept")
-        )
-        max_id = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0))
-        new_rank = F.sum(F.when(F.col("_kept").isNull(), 1).otherwise(0)).over(
-            Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-        )
-        numbered = merged.join(kept, "snapshot_date", "left").withColumn("_rank", new_rank)
-        fresh = values.join(F.broadcast(numbered), "snapshot_date", "left").select(
-            F.coalesce(F.col("_kept.id"), max_id + F.col("_rank")).cast("long").alias("id"),
+        ids = {day: state["max_id"] + rank for rank, day in enumerate(new, 1)}
+        numbered = self.spark.createDataFrame([(d, ids.get(d)) for d in wanted], "snapshot_date date, _id long")
+        known = [state["days"][d.isoformat()] for d in wanted if d not in ids]
+        if known:
+            old = F.struct("id", "created_at", F.struct(*self.dash.counters).alias("counters"))
+            kept = (
+                self._versions(set(known))
+                .join(
+                    F.broadcast(self.spark.createDataFrame(
+                        [(d, state["days"][d.isoformat()]) for d in wanted if d not in ids],
+                        "snapshot_date date, _version string",
+                    )),
+                    ["snapshot_date", "_version"],
+                )
+                .groupBy("snapshot_date")
+                .agg(F.min_by(old, "id").alias("_kept"))
+            )
+            numbered = numbered.join(kept, "snapshot_date", "left")
+        else:
+            numbered = numbered.withColumn("_kept", F.lit(None).cast(self._kept_type))
+        fresh = values.join(F.broadcast(numbered), "snapshot_date").select(
+            F.coalesce("_kept.id", "_id").alias("id"),
             F.coalesce(F.col("_kept.created_at"), F.current_timestamp()).alias("created_at"),
             "snapshot_date",
             *self.dash.counters,
             *[p for p, _ in self.dash.payloads],
+            F.col("_kept.counters").alias("_replaced"),
         )
-        self._write(fresh, "overwrite")
+        self._commit(state, fresh, len(wanted), marks)
 
     def dedupe(self) -> None:
         """Keep the lowest-id row of every day holding several rows.
 
-        Only the partitions of such days are rewritten; surviving rows keep
-        every stored value.
+        Only such days are written; surviving rows keep every stored value.
         """
-        stored = self._read_partitioned()
+        stored = self.read()
         crowded = (
             stored.groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("id"))
             .where(F.col("_n") > 1)
         )
-        keep = stored.join(
-            crowded.select("snapshot_date", "id"), ["snapshot_date", "id"], "left_semi"
+        keep = stored.join(crowded.select("snapshot_date", "id"), ["snapshot_date", "id"], "left_semi")
+        self._commit(self.commits.last(), keep.select(*self.schema.names), 0)
+
+    def history(self) -> DataFrame:
+        """Every change of a counter by a refresh: the old and the new value, numbered from 1.
+
+        Columns snapshot_date, counter, replacement, old_value, new_value, replaced_at.
+        A refresh that finds the same value changes nothing.
+        """
+        changes = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("counter"),
+                        F.col("_replaced")[c].alias("old_value"),
+                        F.col(c).alias("new_value"),
+                    )
+                    for c in self.dash.counters
+                ]
+            )
+        )
+        in_order = Window.partitionBy("snapshot_date", "counter").orderBy("_version")
+        return (
+            self._versions(self.commits.last()["versions"])
+            .where(F.col("_replaced").isNotNull())
+            .select("snapshot_date", "_version", "_written_at", changes.alias("change"))
+            .select("snapshot_date", "_version", "_written_at", "change.*")
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select(
+                "snapshot_date",
+                "counter",
+                F.row_number().over(in_order).cast("long").alias("replacement"),
+                "old_value",
+                "new_value",
+                F.col("_written_at").alias("replaced_at"),
+            )
+        )
+
+    @property
+    def _counters_type(self) -> T.StructType:
+        return T.StructType([T.StructField(c, T.LongType()) for c in self.dash.counters])
+
+    @property
+    def _kept_type(self) -> T.StructType:
+        return T.StructType(
+            [
+                T.StructField("id", T.LongType()),
+                T.StructField("created_at", T.TimestampType()),
+                T.StructField("counters", self._counters_type),
+            ]
         )
-        self._write(keep.select(*self.schema.names), "overwrite")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write rows into their day partitions; with ``overwrite`` only the
-        partitions present in ``rows`` are replaced.
+    def _versions(self, versions) -> DataFrame:
+        """All rows of some versions, also those that no longer count."""
+        schema = T.StructType(
+            self.schema.fields
+            + [
+                T.StructField("_replaced", self._counters_type),
+                T.StructField("_written_at", T.TimestampType()),
+                T.StructField("_version", T.StringType()),
+            ]
+        )
+        return self.spark.read.schema(schema).parquet(*[os.path.join(self.path, v) for v in sorted(versions)])
 
-        Rows are spread by day over the cluster's task slots first, so a
-        write of many days (a seed or a range merge) creates its day files
-        in parallel rather than from one task.
+    def _commit(self, state: dict, rows: DataFrame, days: int, marks: dict[str, str] | None = None) -> None:
+        """Write rows as a new version, then let it count for the days that it holds.
+
+        Rows are spread by day over the cluster's task slots, so a write of many days
+        creates its files in parallel rather than from one task.
         """
+        number = state["number"] + 1
+        version = f"version-{number:010d}-{uuid.uuid4().hex[:8]}"
         slots = self.spark.sparkContext.defaultParallelism
-        (
-            rows.withColumn(MONTH, F.trunc("snapshot_date", "month"))
-            .repartition(slots, "snapshot_date")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH, "snapshot_date")
-            .parquet(self.path)
+        if "_replaced" not in rows.columns:
+            rows = rows.withColumn("_replaced", F.lit(None).cast(self._counters_type))
+        rows = rows.withColumn("_written_at", F.current_timestamp()).withColumn("_version", F.lit(version))
+        rows.repartition(min(days or slots, slots), "snapshot_date").write.parquet(os.path.join(self.path, version))
+        written = self._versions([version]).groupBy("snapshot_date").agg(F.max("id")).collect()
+        if not written and number > 1:
+            return
+        self.commits.add(
+            {
+                "number": number,
+                "days": state["days"] | {day.isoformat() if day else "": version for day, _ in written},
+                "versions": state["versions"] + [version],
+                "marks": state["marks"] | (marks or {}),
+                "max_id": max([state["max_id"], *(most for _, most in written if most is not None)]),
+            }
         )

@@ -37,6 +37,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("daypanel-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
