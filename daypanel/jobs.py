@@ -28,8 +28,10 @@ from daypanel.operators import forecast as fc
 from daypanel.operators import quality as qa
 from daypanel.operators import snapshots as sn
 from daypanel.plans import dashboards as db
-from daypanel.plans.refresh import check_source, refresh
-from daypanel.plans.store import SnapshotStore, default_store_dir
+from daypanel.plans.arrivals import refresh_arrivals
+from daypanel.plans.refresh import check_source, decoded_rows, refresh, refresh_loaded, stored_row
+from daypanel.plans.rest_refresh import refresh_from_pages
+from daypanel.plans.store import SnapshotStore, TableSet, default_store_dir
 from daypanel.session import reporting_day
 from daypanel.sources.schemas import (
     API_RESPONSES,
@@ -44,6 +46,7 @@ from daypanel.sources.schemas import (
     SOURCES,
     DashboardSpec,
 )
+from daypanel.sources import day_load as dl
 from daypanel.sources import rest_pages as rp
 from daypanel.streaming import order_counters as oc
 from daypanel.sources.tables import conform, read_source, read_stored_snapshots, table_path
@@ -353,6 +356,76 @@ def orders_snapshot_range_merge(
     return store.read()
 
 
+def orders_incremental_refresh(
+    spark: SparkSession, tables_dir: str, since=None, until=None, store_dir=None
+) -> DataFrame:
+    """Bring the stored orders dashboards up to date with the rows that arrived since the last run.
+
+    Returns the stored row of each day that has new rows, with their number.  Times are
+    UTC; by default a run goes on from where the last one ended, up to the latest arrival.
+    """
+    store = snapshot_store(spark, tables_dir, ORDERS_DASHBOARD, store_dir)
+    days = refresh_arrivals(orders(spark, tables_dir), store, since, until)
+    new = F.broadcast(spark.createDataFrame(list(days.items()), "snapshot_date date, new_rows long"))
+    stored = decoded_rows(store.read().join(new, "snapshot_date", "left_semi"), ORDERS_DASHBOARD)
+    return new.join(stored, "snapshot_date")
+
+
+def snapshot_store_history(
+    spark: SparkSession, tables_dir: str, from_date: Day = None, to_date: Day = None, store_dir=None
+) -> DataFrame:
+    """Refresh all dashboards over a range of days; return every value that a refresh ever replaced.
+
+    The range defaults to the earliest and latest stored day of the three dashboards.
+    """
+    stores = {d: snapshot_store(spark, tables_dir, d, store_dir) for d in DASHBOARDS.values()}
+    stored = [day for store in stores.values() for day in store.days()]
+    bounds = [from_date or min(stored, default=None), to_date or max(stored, default=None)]
+
+    def refreshed(dash: DashboardSpec) -> DataFrame:
+        if None not in bounds:
+            lo, hi = map(tt.as_date, bounds)
+            source = _source(spark, tables_dir, dash)
+            days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+            if check_source(source, dash)["rows"]:
+                rows = db.dashboard_rows(dash, db.dated_rows(dash, source, lo, hi))
+                stores[dash].merge(db.as_stored(dash, db.with_empty_days(dash, rows, days)), days)
+        return stores[dash].history().select(F.lit(dash.name).alias("dashboard"), "*")
+
+    with ThreadPoolExecutor(len(stores)) as pool:
+        first, *others = pool.map(refreshed, stores)
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
+# --- source tables by day ------------------------------------------------------
+
+
+def loaded_tables(spark: SparkSession, tables_dir: str, load_dir: str | None = None) -> TableSet:
+    """The folder of the source tables stored by day."""
+    return TableSet(spark, load_dir or os.path.join(default_store_dir(spark, tables_dir), "days"))
+
+
+def source_day_load(spark: SparkSession, tables_dir: str, load_dir: str | None = None) -> DataFrame:
+    """Store the three sources split by written day; report the rows of each day."""
+    tables = loaded_tables(spark, tables_dir, load_dir)
+    dl.load({spec: read_source(spark, tables_dir, spec) for spec in SOURCES.values()}, tables)
+    return dl.days_loaded(tables, list(SOURCES.values()))
+
+
+def refresh_from_load(
+    spark: SparkSession, tables_dir: str, dashboard: str, as_of: Day = None, load_dir=None, store_dir=None
+) -> DataFrame:
+    """Store one dashboard's row of a day, reading that day's part of the last load only."""
+    dash, day = DASHBOARDS[dashboard], reporting_day(spark, as_of)
+    tables = loaded_tables(spark, tables_dir, load_dir)
+    store = snapshot_store(spark, tables_dir, dash, store_dir)
+    if tables.read(dash.source.table).isEmpty():
+        return stored_row(store, dash, day).limit(0)
+    return refresh_loaded(dl.rows_of_day(tables, dash.source, day), dash, store, day)
+
+
 # --- source quality ----------------------------------------------------------
 
 
@@ -544,6 +617,21 @@ def response_contract_violations(spark: SparkSession, tables_dir: str) -> DataFr
     return rp.contract_violations(api_responses(spark, tables_dir), list(SOURCES.values()))
 
 
+def rest_dashboards_refresh(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
+    """Store the dashboard row of every complete, valid fetch, under the day it was fetched.
+
+    Faults of all other pages and records go to the table ``quarantine`` of the store.
+    """
+    pages = api_responses(spark, tables_dir)
+    root = os.path.join(store_dir or default_store_dir(spark, tables_dir), "rest")
+    TableSet(spark, root).replace({"quarantine": rp.quarantine(pages, list(SOURCES.values()))})
+    documents = None
+    for dash in DASHBOARDS.values():
+        found = refresh_from_pages(pages, dash, snapshot_store(spark, tables_dir, dash, store_dir))
+        documents = found if documents is None else documents.unionByName(found)
+    return documents
+
+
 # --- streaming -------------------------------------------------------------------
 
 

@@ -104,6 +104,40 @@ class Commits:
             raise RuntimeError(f"{name} exists: the store has another writer")
 
 
+class TableSet:
+    """Tables in one folder that are replaced together, by a single commit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.commits = Commits(spark, path)
+
+    def replace(self, tables: dict[str, DataFrame], partition_by: str | None = None) -> None:
+        """Write all tables, then let them count; other tables of the folder stay.
+
+        With ``partition_by``, each value of that column has a folder of its own, and
+        the rows of a value are in few files, or in several if they are many.
+        """
+        state = self.commits.last() or {"number": 0, "tables": {}}
+        number = state["number"] + 1
+        version = f"version-{number:010d}-{uuid.uuid4().hex[:8]}"
+        for name, rows in tables.items():
+            if partition_by:
+                writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            else:
+                writer = rows.write
+            writer.parquet(os.path.join(self.path, name, version))
+        written = {name: [version, rows.schema.json()] for name, rows in tables.items()}
+        self.commits.add({"number": number, "tables": state["tables"] | written})
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table as of the last commit."""
+        version, schema = self.commits.last()["tables"][name]
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(
+            os.path.join(self.path, name, version)
+        )
+
+
 class SnapshotStore:
     """The stored rows of one dashboard."""
 
@@ -156,6 +190,10 @@ class SnapshotStore:
             return self.spark.createDataFrame([], self.schema)
         return self._versions([version]).where(F.col("snapshot_date") == F.lit(day)).select(*self.schema.names)
 
+    def days(self) -> list[dt.date]:
+        """The days that have a stored row, in order."""
+        return sorted(dt.date.fromisoformat(day) for day in self.commits.last()["days"] if day)
+
     def mark(self, name: str) -> str | None:
         """A mark that a job has left with its last merge."""
         return self.commits.last()["marks"].get(name)
