@@ -57,14 +57,33 @@ def _surrounding(draw: random.Random) -> str:
     return f"<{tag}{named}>{_filling(draw, kind)}</{tag}>"
 
 
+def _linked(draw: random.Random, text: str) -> str:
+    """The text with links on some of its words, or on all of them."""
+    if draw.random() < 0.2:
+        return f'<a href="/x">{text}</a>'
+    return " ".join(f"<a href='/x'>{w}</a>" if draw.random() < 0.3 else w for w in text.split())
+
+
+def _sources(draw: random.Random) -> tuple[str, list[str]]:
+    """A list of links that belongs to the main text."""
+    items = [_words(draw, 1, 12) for _ in range(draw.randint(1, 9))]
+    tag = draw.choice(["ul", "ol"])
+    return f"<{tag}>{''.join(f'<li><a href=/x>{item}</a></li>' for item in items)}</{tag}>", items
+
+
 def _main_part(draw: random.Random) -> tuple[str, list[str]]:
     blocks, html = [], []
     for number in range(draw.randint(1, 14)):
         text = _words(draw, 1, draw.choice([4, 30, 150]))
         tag = "h1" if number == 0 and draw.random() < 0.8 else draw.choice(["p"] * 12 + ["h2", "blockquote", "pre", "li", "td"])
         wrap = {"li": "<ul>{}</ul>", "td": "<table><tr>{}</tr></table>", "h1": draw.choice(["{}", "{}", "<header>{}</header>"])}
-        html.append(wrap.get(tag, "{}").format(f"<{tag}>{text}</{tag}>"))
+        shown = _linked(draw, text) if draw.random() < 0.15 else text
+        html.append(wrap.get(tag, "{}").format(f"<{tag}>{shown}</{tag}>"))
         blocks.append(text)
+        if draw.random() < 0.06:
+            listed, items = _sources(draw)
+            html.append(listed)
+            blocks += items
         if draw.random() < 0.08:
             html.append(_surrounding(draw))
     return "".join(html), blocks

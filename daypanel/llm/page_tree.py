@@ -47,7 +47,8 @@ NAME_GROUP = {word: group for group, words in NAMES.items() for word in words.sp
 
 _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(>|\Z)"
+    # A quote opens a value only straight after the equals sign, as in browsers.
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+)(>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.S,
 )

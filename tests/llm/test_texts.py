@@ -46,6 +46,21 @@ def test_main_text_of_odd_pages(spark):
     assert found == [text, "", "", text]
 
 
+def test_main_text_keeps_links_and_text_after_stray_quotes():
+    model = PageModel().fit(labelled_pages())
+    menu = "<nav><ul>" + "<li><a href=/x>Menu entry</a></li>" * 6 + "</ul></nav>"
+    prose = "Some words about the matter at hand, and then some more of them. " * 4
+    items = [f"Source number {i} of the article" for i in range(8)]
+    links = "".join(f'<li><a href="/s?a=1&b=\'{i}\'">{item}</a></li>' for i, item in enumerate(items))
+    article = (
+        f"""<h1 title="it"s">Heading</h1><p class=it's>{prose}</p><p data-x="a>b" y='"'>See <a href=x>this page</a>.</p>"""
+        f"<h2>Sources</h2><ul>{links}</ul><p><a href='/y'>{prose}</a></p>"
+    )
+    page = f"<body>{menu}<article>{article}</article><footer>Imprint</footer></body>"
+    wanted = ["Heading", prose.strip(), "See this page.", "Sources", *items, prose.strip()]
+    assert model.texts([page]) == ["\n".join(wanted)]
+
+
 def test_main_text_marginals_equal_enumeration():
     """Sum-product on a tree is exact: compare with all assignments of a small page."""
     from itertools import product
