@@ -8,15 +8,19 @@ are compared.
 A bitmap of fixed size, sent to every executor, holds a trace of each benchmark
 seed, so only seeds that can match leave a text.  It needs the same memory for any
 benchmark; a larger one only lets more false candidates through to the join.
+
+Both joins are on keys that a passage found in many texts makes frequent.  Their small
+side is a row for each seed or item, which Spark sends to all tasks if it fits; else its
+adaptive joins split the frequent keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.llm.columns import bound
@@ -29,30 +33,43 @@ SPAN = 12
 """Words that a passage must share, or all words of a shorter item."""
 
 LEAST_EQUAL = 0.8
+SHORT = 7
+"""Items of fewer words must stand in a text whole."""
+
 BITMAP_BITS = 25
-SALTS = 32
-"""Parts into which the texts' hits on one seed are dealt."""
 
-SEEDS = "array<struct<seed:bigint,place:int,near:array<bigint>>>"
+HITS = "array<struct<seed:bigint,place:int,near:array<bigint>>>"
+ITEM = "struct<words:array<bigint>,seeds:array<struct<seed:bigint,place:int>>>"
+BEFORE, AFTER = -1, -2
+"""Stand for missing words around an item and around a text, which never are equal."""
 
 
-def _seeds(text: str | None, wanted: np.ndarray | None, outside: int) -> list[tuple]:
-    """Seeds of a text with the words around each; all seeds without a bitmap.
+def _seeds(hashes: np.ndarray, short: Iterable[int]) -> Iterator[np.ndarray]:
+    """Seeds by place, for each mask and for whole items of some short lengths."""
+    for number, mask in enumerate(MASKS):
+        yield spaced_hashes(hashes, mask) + np.uint64(number)
+    for length in short:
+        yield spaced_hashes(hashes, range(length)) + np.uint64(len(MASKS) + length)
 
-    Beyond either end of the text, `outside` stands for the missing words.
-    """
+
+def _item(text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Word hashes of a benchmark item and all of its seeds."""
+    hashes = word_hashes(lower_words(text))
+    found = list(_seeds(hashes, [len(hashes)] if 0 < len(hashes) < SHORT else []))
+    if len(hashes) < SHORT:
+        found = found[len(MASKS) :]
+    return hashes.view(np.int64), [(seed, at) for seeds in found for at, seed in enumerate(seeds.view(np.int64).tolist())]
+
+
+def _text_hits(text: str | None, wanted: np.ndarray, short: list[int]) -> list[tuple]:
+    """Seeds of a text that the benchmark may have, with the words around each."""
     hashes = word_hashes(lower_words(text or ""))
     found = []
     padded = None
-    for number, mask in enumerate(MASKS):
-        seeds = spaced_hashes(hashes, mask) + np.uint64(number)
-        places = (
-            np.arange(len(seeds))
-            if wanted is None
-            else np.flatnonzero(in_bitmap(wanted, seeds >> np.uint64(64 - BITMAP_BITS)))
-        )
+    for seeds in _seeds(hashes, short):
+        places = np.flatnonzero(in_bitmap(wanted, seeds >> np.uint64(64 - BITMAP_BITS)))
         if len(places) and padded is None:
-            edge = np.full(SPAN, outside, np.int64)
+            edge = np.full(SPAN, AFTER, np.int64)
             padded = np.concatenate([edge, hashes.view(np.int64), edge])
         found += [
             (int(seeds[at].astype(np.int64)), int(at), padded[at : at + 2 * SPAN].tolist())
@@ -61,45 +78,44 @@ def _seeds(text: str | None, wanted: np.ndarray | None, outside: int) -> list[tu
     return found
 
 
-def _seed_column(text: Column, wanted=None, outside: int = 0) -> Column:
-    @F.pandas_udf(SEEDS)
-    def seeds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bits = wanted and wanted.value
-        for texts in batches:
-            yield pd.Series([_seeds(text, bits, outside) for text in texts], dtype=object)
-
-    return seeds.asNondeterministic()(text)  # else explode() runs it twice
-
-
 def find_leaks(docs: DataFrame, key: list[str], benchmark: DataFrame) -> DataFrame:
     """Rows of `docs` that hold a passage of the benchmark (columns item_id, text).
 
     Returns the key columns, item_id and n_equal, the most words shared within one
     span: once per distinct key and item.  A passage is shared if, aligned word by
-    word, at least 80 % of a span's words are equal.  Items of under seven words
-    are too common to tell and never match, nor do null and empty texts.
+    word, at least 80 % of a span's words are equal.  An item of under seven words is
+    found only where all of them stand in a row.  Null texts and texts without words
+    never match.
     """
     spark = docs.sparkSession
+
+    @F.pandas_udf(ITEM)
+    def item(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(_item, texts)), columns=["words", "seeds"])
+
     items = (
         benchmark.where(F.col("text").isNotNull())
-        .select(
-            "item_id",
-            F.size(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " "))
-            .alias("n_words"),
-            F.explode(_seed_column(F.col("text"), outside=-1)).alias("item"),
-        )
-        .where("n_words >= 7")
+        .select("item_id", item.asNondeterministic()("text").alias("item"))
+        .select("item_id", "item.seeds", "item.words", F.xxhash64("item.words").alias("words_key"))
+        .where(F.size("words") > 0)
     )
-    traces = items.select(F.shiftrightunsigned("item.seed", 64 - BITMAP_BITS).alias("trace")).distinct()
-    found = np.fromiter((row.trace for row in traces.toLocalIterator()), np.int64)
-    wanted = spark.sparkContext.broadcast(bitmap(found, BITMAP_BITS))
-
-    hits = docs.select(
-        *key, F.explode(_seed_column(F.col("text"), wanted, outside=-2)).alias("hit")
-    ).withColumn("salt", F.pmod(F.xxhash64(*key, "hit.place"), F.lit(SALTS)))
-    salted = items.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<bigint>")))
-    need = F.least("n_words", F.lit(SPAN))
-    equal = F.zip_with("hit.near", "item.near", lambda a, b: (a == b).cast("int"))
+    seeds = items.select("item_id", "words_key", F.explode("seeds").alias("own")).select("item_id", "words_key", "own.*")
+    words = items.dropDuplicates(["words_key"]).select("words_key", "words")
+    short = [row[0] for row in items.where(F.size("words") < SHORT).select(F.size("words")).distinct().collect()]
+    traces = seeds.select(F.shiftrightunsigned("seed", 64 - BITMAP_BITS).alias("trace")).distinct()
+    wanted = spark.sparkContext.broadcast(bitmap(traces.toArrow()["trace"].to_numpy(), BITMAP_BITS))
+
+    @F.pandas_udf(HITS)
+    def hits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([_text_hits(text, wanted.value, short) for text in texts], dtype=object)
+
+    # Nondeterministic, else explode() runs it twice.
+    found = docs.select(*key, F.explode(hits.asNondeterministic()("text")).alias("hit"))
+    need = F.least(F.size("words"), F.lit(SPAN))
+    edge = F.array_repeat(F.lit(BEFORE).cast("bigint"), SPAN)
+    near = F.slice(F.concat(edge, "words", edge), F.col("place") + 1, F.lit(2 * SPAN))
+    equal = F.zip_with("hit.near", near, lambda a, b: (a == b).cast("int"))
     most = bound(
         F.struct(equal.alias("equal"), need.alias("need")),
         lambda row: F.array_max(
@@ -112,7 +128,8 @@ def find_leaks(docs: DataFrame, key: list[str], benchmark: DataFrame) -> DataFra
         ),
     )
     return (
-        hits.join(salted, (F.col("hit.seed") == F.col("item.seed")) & (hits.salt == salted.salt))
+        found.join(seeds, F.col("hit.seed") == seeds["seed"])
+        .join(words, "words_key")
         .groupBy(*key, "item_id", need.alias("need"))
         .agg(F.max(most).alias("n_equal"))
         .where(F.col("n_equal") >= LEAST_EQUAL * F.col("need"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daypanel.llm.columns import bound
+from daypanel.llm.columns import blocks, bound, running
 
 ASSIGN = (
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -55,6 +55,10 @@ COMMON_SHARE = 0.80
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
+def _later(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
 def find_spans(text: Column) -> Column:
     """Array of structs (start, kind, end), ordered by start, then kind.
 
@@ -84,84 +88,119 @@ def span_text(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every stretch of overlapping spans replaced by the mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] < done["at"], done["out"])
-            .otherwise(F.concat(done["out"], kept, F.lit(mark)))
-            .alias("out"),
+    """The text with every stretch of overlapping spans replaced by the mark.
+
+    `spans` is a column of an earlier step: both expressions in one are too deep for
+    Spark's analysis.
+    """
+
+    def kept(spans: Column) -> Column:
+        """The stretches between the marks, without the last one."""
+        reached = running(F.transform(spans, lambda s: s["end"]), _later)
+        gaps = F.zip_with(spans, reached, lambda s, at: F.struct(at.alias("start"), s["start"].alias("end")))
+        # Finding a place in a text takes time with its distance from the start.  So
+        # neighbouring stretches are first cut out together, and then one by one.
+        return F.flatten(
+            F.transform(blocks(F.filter(gaps, lambda gap: gap["start"] <= gap["end"])), lambda part: _cut(text, part))
         )
 
     def cut(spans: Column) -> Column:
-        rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-        return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+        last = F.aggregate(spans, F.lit(0), lambda end, s: F.greatest(end, s["end"]))
+        rest = F.substring(text, last + 1, F.length(text))
+        return F.when(F.size(spans) > 0, F.concat(F.array_join(kept(spans), mark), F.lit(mark), rest)).otherwise(text)
 
     return bound(spans, cut)
 
 
-def _matches(text: Column, pattern: str, kind: int, keep=None) -> Column:
-    """Spans of a pattern's matches from left to right, without those that fail `keep`."""
-    empty = F.array().cast(f"array<{SPAN}>")
-
-    def located(found: Column) -> Column:
-        pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-
-        def step(done: Column, piece: Column) -> Column:
-            begin = done["at"] + F.length(piece["gap"])
-            end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
-            span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-            good = piece["match"].isNotNull()
-            good = good & keep(piece["match"]) if keep else good
-            return F.struct(
-                end.alias("at"),
-                F.when(good, F.array_append(done["spans"], span))
-                .otherwise(done["spans"])
-                .alias("spans"),
+def _cut(text: Column, stretches: Column) -> Column:
+    """The texts of stretches (start, end) that follow each other."""
+    first = F.get(stretches, F.lit(0))["start"]
+    whole = F.substring(text, first + 1, F.element_at(stretches, -1)["end"] - first)
+    return bound(
+        F.struct(whole.alias("text"), first.alias("start")),
+        lambda part: F.transform(
+            stretches, lambda s: F.substring(part["text"], s["start"] - part["start"] + 1, s["end"] - s["start"])
+        ),
+    )
+
+
+def _located(text: Column, pattern: str) -> Column:
+    """Start, end and text of a pattern's matches from left to right."""
+
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        pieces = F.zip_with(gaps, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
+
+        def moved(pieces: Column) -> Column:
+            before = running(F.transform(pieces, lambda p: p["gap"] + F.length(p["match"])), lambda a, b: a + b)
+            return F.zip_with(
+                pieces,
+                before,
+                lambda p, at: F.struct(
+                    (at + p["gap"]).alias("start"),
+                    (at + p["gap"] + F.length(p["match"])).alias("end"),
+                    p["match"].alias("match"),
+                ),
             )
 
-        return F.when(
-            F.size(found) > 0, F.aggregate(pieces, start, step, lambda done: done["spans"])
-        ).otherwise(empty)
+        return F.when(F.size(found) > 0, bound(pieces, moved)).otherwise(
+            F.array().cast("array<struct<start:int,end:int,match:string>>")
+        )
 
-    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+
+
+def _span(found: Column, kind: int) -> Column:
+    return F.struct(found["start"].alias("start"), F.lit(kind).alias("kind"), found["end"].alias("end"))
+
+
+def _matches(text: Column, pattern: str, kind: int, keep=None) -> Column:
+    """Spans of a pattern's matches from left to right, without those that fail `keep`."""
+    found = _located(text, pattern)
+    found = F.filter(found, lambda m: keep(m["match"])) if keep else found
+    return F.transform(found, lambda m: _span(m, kind))
 
 
 def _random_runs(text: Column, base: Column) -> Column:
     """Spans of long runs that pass as random and overlap no span in `base`."""
-    runs = _matches(text, f"[A-Za-z0-9+/_-]{{{LEAST_RUN},}}", 3)
-    free = F.filter(
-        runs,
-        lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),
-    )
-    judged = F.transform(
-        free,
-        lambda r: F.struct(
-            _chance_in_text(F.substring(text, r["start"] + 1, r["end"] - r["start"])).alias("p"),
-            r.alias("span"),
-        ),
-    )
-    return F.when(F.size(runs) > 0, bound(judged, _discoveries)).otherwise(runs)
+
+    def free(runs: Column) -> Column:
+        """Runs that begin after the farthest end of all base spans that start before their end."""
+        event = lambda at, order, end, run: F.struct(
+            at.alias("at"), F.lit(order).alias("order"), end.alias("end"), run.alias("run")
+        )
+        ends = F.transform(runs, lambda r, i: event(r["end"], 0, F.lit(0), i))
+        starts = F.transform(base, lambda b: event(b["start"], 1, b["end"], F.lit(-1)))
+
+        def apart(events: Column) -> Column:
+            reached = running(F.transform(events, lambda e: e["end"]), _later)
+            judged = F.zip_with(events, reached, lambda e, end: F.struct(F.get(runs, e["run"]).alias("run"), end.alias("end")))
+            alone = F.filter(judged, lambda j: j["run"].isNotNull() & (j["end"] <= j["run"]["start"]))
+            return F.transform(alone, lambda j: j["run"])
+
+        return F.when(F.size(base) > 0, bound(F.array_sort(F.concat(ends, starts)), apart)).otherwise(runs)
+
+    def tested(runs: Column) -> Column:
+        judged = F.transform(
+            free(runs), lambda r: F.struct(_chance_in_text(r["match"]).alias("p"), _span(r, 3).alias("span"))
+        )
+        return F.when(F.size(runs) > 0, bound(judged, _discoveries)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    return bound(_located(text, f"[A-Za-z0-9+/_-]{{{LEAST_RUN},}}"), tested)
 
 
 def _discoveries(judged: Column) -> Column:
     """Spans accepted by the step-up rule, where long runs get a larger share of the errors."""
     count = F.size(judged)
-    total = F.aggregate(
-        judged, F.lit(0), lambda n, j: n + j["span"]["end"] - j["span"]["start"]
-    )
-    weighted = F.array_sort(
-        F.transform(
-            judged,
-            lambda j: F.struct(
-                (j["p"] * total / (count * (j["span"]["end"] - j["span"]["start"]))).alias("p"),
-                j["span"].alias("span"),
-            ),
-        )
+    length = lambda j: j["span"]["end"] - j["span"]["start"]
+    weighted = bound(
+        F.aggregate(judged, F.lit(0), lambda n, j: n + length(j)),
+        lambda total: F.array_sort(
+            F.transform(
+                judged,
+                lambda j: F.struct((j["p"] * total / (count * length(j))).alias("p"), j["span"].alias("span")),
+            )
+        ),
     )
 
     def accepted(ranked: Column) -> Column:

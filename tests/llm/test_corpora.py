@@ -48,16 +48,16 @@ def test_groups_equal_all_pairs(spark):
 
 def test_leaks_despite_changed_words(spark):
     draw = random.Random(6)
-    items = [(i, " ".join(words(draw, 30))) for i in range(20)] + [(98, None), (99, "too short")]
+    items = [(i, " ".join(words(draw, 30))) for i in range(20)] + [(97, ""), (98, None), (99, "Just four words here")]
     rows = []
     for i, text in items[:20]:
         passage = text.upper().split()
         passage[3 + i % 5] = passage[17] = "changed"
         rows.append((i, " ".join(words(draw, 50) + passage + words(draw, 50))))
-    rows += [(100 + i, " ".join(words(draw, 200))) for i in range(20)] + [(200, None), (201, "too short")]
+    rows += [(100 + i, " ".join(words(draw, 200))) for i in range(20)] + [(200, None), (201, "just four words"), (202, "x just FOUR words\there y"), (203, "just four other words here")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_leaks(spark.createDataFrame(rows, DOCS), ["doc_id"], benchmark)
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)] + [(202, 99)]
     none = decontamination.find_leaks(spark.createDataFrame([], DOCS), ["doc_id"], benchmark.limit(0))
     assert none.count() == 0
 

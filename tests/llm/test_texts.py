@@ -107,7 +107,7 @@ def test_random_runs_are_told_from_names_and_redacted(spark):
     keys = [base64.b64encode(hashlib.sha512(bytes([i])).digest()[:45]).decode() for i in range(40)]
     names = ["GetUserAccountSettings2HandlerFactory", "AbstractSingletonProxy3FactoryBeanImplementation"] * 5
     texts = [f"see {word} there" for word in keys + names] + [None]
-    rows, spans = frame(spark, texts), secret_scan.find_spans(F.col("text"))
+    rows, spans = frame(spark, texts).withColumn("spans", secret_scan.find_spans(F.col("text"))), F.col("spans")
     found = results(rows, F.exists(spans, lambda s: s["kind"] == 3))
     assert sum(found[:40]) >= 30 and not any(found[40:])
     cut = results(rows, secret_scan.redact(F.col("text"), spans))
@@ -295,3 +295,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert model.judge(text(2))[0] < model.judge(text(12))[0]
     empty = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
     assert empty.judge("vermin")[1] is False
+
+
+def test_time_of_secrets_grows_with_their_number(spark):
+    """Ten times the made-up hashes in a text take about ten times as long to find and mask."""
+    import time
+
+    draw = random.Random(4)
+    taken = []
+    for count in (2_000, 20_000):
+        hashes = ["".join(draw.choices("0123456789ABCDEF", k=40)) for _ in range(count)]
+        names = [draw.choice(["ä ", "token=", ""]) for _ in hashes]
+        text = " ".join(map("".join, zip(names, hashes)))
+        rows = frame(spark, [text]).select(secret_scan.find_spans(F.col("text")).alias("spans"), "text").cache()
+        start = time.monotonic()
+        assert rows.select(F.size("spans")).first()[0] >= 0.9 * count
+        masked = rows.select(secret_scan.redact(F.col("text"), F.col("spans"))).first()[0]
+        taken.append(time.monotonic() - start)
+        assert masked.count("[secret]") >= 0.9 * count
+        rows.unpersist()
+    assert taken[1] < 25 * taken[0] + 5
