@@ -6,6 +6,8 @@ with the columns of `documents`; the last one adds `rate` and `copies`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    text = secret_scan.redact(F.col("text"), secret_scan.find_spans(F.col("text")))
-    return docs.withColumn("text", text)
+    spans = f"spans_{uuid.uuid4().hex}"  # no name that the documents have
+    found = docs.withColumn(spans, secret_scan.find_spans(F.col("text")))
+    return found.withColumn("text", secret_scan.redact(F.col("text"), F.col(spans))).drop(spans)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
