@@ -111,16 +111,17 @@ def _vote(languages: list[str], machines: list[tuple[list[str], np.ndarray]], fe
     return best, scores[best] / (len(languages) - 1)
 
 
-def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from the columns text and lang.
 
     Uses about `per_language` texts of each language, chosen by a hash of the text,
-    or all that there are; rows without a language or any letter teach nothing.
+    or all that there are; rows without a language or any letter teach nothing.  If
+    there are no others, there is no model, and every text is `und`.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
     counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no text with a language to learn from")
+        return None
     share = F.create_map(
         *(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n)))
     )
@@ -137,12 +138,16 @@ def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Language
         .where("row is not null")
         .toPandas()
     )
+    if sample.empty:
+        return None
     rows = np.vstack([np.frombuffer(row, np.float32) for row in sample["row"]])
     return LanguageModel(rows, list(sample["lang"]))
 
 
-def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """Struct of `lang_pred` and `score`; `und` with score 0 without any letter."""
+def language(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
+    """Struct of `lang_pred` and `score`; `und` with score 0 without any letter or model."""
+    if model is None:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     model = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -75,6 +75,9 @@ CLEAR_TITLES = {
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license"],
     "ISC": ["isc license"],
     "Unlicense": ["the unlicense"],
+    "EPL-1.0": ["eclipse public license 1 0", "eclipse public license v 1 0", "eclipse public license version 1 0"],
+    "EPL-2.0": ["eclipse public license 2 0", "eclipse public license v 2 0", "eclipse public license version 2 0"],
+    "OFL-1.1": ["sil open font license", "open font license 1 1", "open font license version 1 1"],
     "CC0-1.0": ["cc0 1 0", "creative commons zero v1 0", "creativecommons org publicdomain zero 1 0"],
 } | _gnu_titles() | _creative_commons_titles()
 """Normalised names that mean the licence wherever they stand, by its SPDX identifier."""
@@ -242,7 +245,8 @@ def _across_breaks(pattern: str) -> re.Pattern:
 _TITLE = rf"(?:{_any_of(NAMES)})(?! (?:press|opencourseware)\b)"
 _LISTED = rf"{LEAD} (?:{_TITLE})(?: (?:and|or|and or)(?: the)? (?:{_TITLE}))*"
 _FIND_TITLE = re.compile(rf"\b(?:{_TITLE})")
-_FIND = _across_breaks(rf"\b(?:(?P<names>{_LISTED})|{_any_of(KNOWN)})")
+_FIND = _across_breaks(rf"\b(?:(?P<denied>not (?:{_LISTED}))|(?P<names>{_LISTED})|{_any_of(KNOWN)})")
+_TAGGED = re.compile(r"SPDX-License-Identifier:[ \t(]*+((?:[A-Za-z0-9.+-]+[ \t()]*+)+)")
 
 
 def sentence_ids(text: str) -> list[tuple[int, int, str]]:
@@ -255,6 +259,8 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
     for match in _FIND.finditer(plain):
         first = number + plain.count("\n", at, match.start())
         number, at = first + match[0].count("\n"), match.end()
+        if match["denied"]:
+            continue
         words = match[0].replace("\n", " ")
         names = [NAMES[title] for title in _FIND_TITLE.findall(words)] if match["names"] else [KNOWN[words]]
         found += [(first, number, name) for name in names]
@@ -262,7 +268,10 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
 
 
 def licences(text: str | None) -> list[str]:
-    """Licences in the order in which they appear, each once; none for a null."""
+    """Licences in the order in which they appear, each once; none for a null.
+
+    After an SPDX tag every identifier counts; those without a name here come last.
+    """
     ids = sentence_ids(text or "")
     found: dict[str, None] = {}
     at = 0
@@ -276,6 +285,11 @@ def licences(text: str | None) -> list[str]:
                 at += len(sentences) - 1
                 break
         at += 1
+    for tagged in _TAGGED.findall(text or ""):
+        for licence in re.split(r"[ \t()]+(?:AND|OR)[ \t()]+", tagged):
+            licence = (licence.strip("( )\t").split() or [""])[0].rstrip(")")
+            if re.search(r"[0-9]|-", licence) and not _FIND_TITLE.match(normalised(licence)):
+                found[licence] = None
     return list(found)
 
 

@@ -42,9 +42,8 @@ class Mix(NamedTuple):
 
 
 def n_tokens(text: Column) -> Column:
-    """Tokens of a text, taken as its blanks and line breaks plus one; 0 if null or empty."""
-    blanks = F.octet_length(text) * 2 - sum(F.octet_length(F.replace(text, F.lit(b))) for b in " \n")
-    return F.when(F.octet_length(text) > 0, blanks + 1).otherwise(0).cast("long")
+    """Tokens of a text, taken as its runs of characters other than white space; 0 if null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def levels(text: Column) -> Column:
@@ -106,7 +105,8 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
 
     `labelled` has the columns text and domain; rows of other domains and nulls teach
     nothing.  The mix is as small as it can be with every domain keeping its tokens, so
-    that no text is lost.  Without documents or labels all rates are 1.
+    that no text is lost.  A domain of which the documents have nothing is left out, and
+    the others keep their proportions.  Without documents or labels all rates are 1.
     """
     domains = sorted(targets)
     rows = (
@@ -141,14 +141,14 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Mix:
         return [x or 0.0 for x in cells.agg(*sums).first()]
 
     natural = expected()
-    if not rows or not all(natural):
+    present = [i for i, n in enumerate(natural) if n > 0]
+    if not rows or not present:
         return mix
-    weight = sum(targets.values())
-    total = max(n / (targets[d] / weight) for d, n in zip(domains, natural, strict=True))
-    wanted = [total * targets[d] / weight for d in domains]
+    total = max(natural[i] / targets[domains[i]] for i in present)
+    wanted = {i: total * targets[domains[i]] for i in present}
     for _ in range(GRADIENT_STEPS):
         now = expected()
-        if all(abs(x - w) < CLOSE * w for x, w in zip(now, wanted, strict=True)):
+        if all(abs(now[i] - w) < CLOSE * w for i, w in wanted.items()):
             break
-        mix.steps.append([(x - w) / n for x, w, n in zip(now, wanted, natural, strict=True)])
+        mix.steps.append([(x - wanted[i]) / natural[i] if i in wanted else 0.0 for i, x in enumerate(now)])
     return mix

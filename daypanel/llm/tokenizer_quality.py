@@ -40,11 +40,29 @@ BANDS = {
     "greek": Band(0.8, 6.0, 0.60, 0.55),
     "cyrillic": Band(0.8, 6.0, 0.60, 0.55),
     "arabic": Band(0.6, 6.0, 0.80, 0.50),
-    "other": Band(0.2, 6.0, 1.00, 0.45),
+    "hebrew": Band(0.8, 6.0, 0.40, 0.55),
+    "devanagari": Band(0.45, 6.0, 0.55, 0.45),
+    "thai": Band(0.5, 6.0, 0.45, 0.50),
+    "kana": Band(0.55, 6.0, 0.45, 0.55),
+    "han": Band(0.45, 4.0, 0.60, 0.55),
+    "hangul": Band(0.7, 6.0, 0.40, 0.55),
+    "other": Band(0.4, 6.0, 0.80, 0.45),
 }
 """Characters per token, share of byte tokens, and evenness of the tokens, by script."""
 
-SCRIPT_RANGES = [("latin", 0x41, 0x24F), ("greek", 0x370, 0x3FF), ("cyrillic", 0x400, 0x52F), ("arabic", 0x600, 0x6FF)]
+SCRIPT_RANGES = [
+    ("latin", 0x41, 0x24F),
+    ("greek", 0x370, 0x3FF),
+    ("cyrillic", 0x400, 0x52F),
+    ("hebrew", 0x590, 0x5FF),
+    ("arabic", 0x600, 0x6FF),
+    ("devanagari", 0x900, 0x97F),
+    ("thai", 0xE00, 0xE7F),
+    ("kana", 0x3040, 0x30FF),
+    ("han", 0x3400, 0x9FFF),
+    ("hangul", 0xAC00, 0xD7AF),
+]
+"""First and last character of each script."""
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -86,8 +104,11 @@ def base_counts(text: str) -> tuple[int, int, int, int, int]:
 def main_script(text: str) -> str:
     """The script that holds most of the letters."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    if codes.max(initial=0) <= SCRIPT_RANGES[0][2]:
+        return "latin"
     counts = {name: int(((codes >= low) & (codes <= high)).sum()) for name, low, high in SCRIPT_RANGES}
-    counts["other"] = int((codes > SCRIPT_RANGES[-1][2]).sum())
+    later = [name for name, low, _ in SCRIPT_RANGES if low > 0x6FF]
+    counts["other"] = int((codes > 0x6FF).sum()) - sum(counts[name] for name in later)
     return max(counts, key=counts.get)
 
 

@@ -79,6 +79,11 @@ def test_mix_meets_targets(spark):
         assert sums[domain] / sum(sums.values()) == pytest.approx(share, abs=0.01)
     assert rows.where(rate < 0.99).count() == 0
     assert mixing.fit(rows.limit(0), rows.limit(0), targets).steps == []
+    rows = rows.where("domain <> 'c'")  # the others keep their proportions
+    mix = mixing.fit(rows, rows, targets)
+    rate = mixing.rate(mix, mixing.chances(mix, mixing.levels(F.col("text"))))
+    sums = {r.domain: r.n for r in rows.groupBy("domain").agg(F.sum(rate * mixing.n_tokens(F.col("text"))).alias("n")).collect()}
+    assert sums["a"] / sums["b"] == pytest.approx(4 / 3, abs=0.02)
 
 
 def test_pipeline_stages(spark):

@@ -297,6 +297,36 @@ def test_toxicity_on_held_out_texts(spark):
     assert empty.judge("vermin")[1] is False
 
 
+def test_licence_tags_and_denials():
+    tag = "SPDX-License-Identifier: "
+    texts = {
+        "EPL-2.0": ["EPL-2.0"], "0BSD": ["0BSD"], "LGPL-2.0-or-later": ["LGPL-2.0-or-later"],
+        "(MIT OR BSL-1.0)": ["MIT", "BSL-1.0"], "Zlib-x WITH Some-exception": ["Zlib-x"],
+    }
+    for text, wanted in texts.items():
+        assert license_scan.licences(f"# {tag}{text}\ncode = 1") == wanted, text
+    assert license_scan.licences("It is not released under the MIT License.") == []
+    assert license_scan.licences("It is released under the MIT License.") == ["MIT"]
+    assert license_scan.licences("Fonts: SIL Open Font License. Code: Eclipse Public License 2.0") == ["OFL-1.1", "EPL-2.0"]
+
+
+def test_languages_without_texts_to_learn_from(spark):
+    none = language_id.fit(frame(spark, ["abc", None, "12"]).select("text", F.lit(None).cast("string").alias("lang")))
+    no_letters = language_id.fit(frame(spark, ["12", ""]).select("text", F.lit("en").alias("lang")))
+    assert none is no_letters is None
+    found = results(frame(spark, ["abc", None]), language_id.language(spark, none, F.col("text")))
+    assert [tuple(row) for row in found] == [("und", 0.0)] * 2
+
+
+def test_bands_of_other_scripts(spark):
+    """Ordinary sentences pass; rare characters at random don't."""
+    draw = random.Random(1)
+    good = ["오늘은 날씨가 좋아서 친구와 함께 공원에 산책하러 갔습니다", "आज मौसम बहुत अच्छा है इसलिए हम बाहर घूमने गए और खाना खाया", "היום מזג האוויר נעים מאוד ולכן הלכנו לטייל בפארק"]
+    good = [" ".join(draw.sample(text.split() * 3, len(text.split()) * 3)) for text in good]
+    bad = [" ".join("".join(chr(draw.randint(low, low + 2000)) for _ in range(6)) for _ in range(40)) for low in (0x13000, 0xE000)]
+    assert [row["kept"] for row in results(frame(spark, good + bad), quality(F.col("text")))] == [True] * 3 + [False] * 2
+
+
 def test_time_of_secrets_grows_with_their_number(spark):
     """Ten times the made-up hashes in a text take about ten times as long to find and mask."""
     import time
