@@ -26,7 +26,7 @@ from daypanel.session import configure
 
 
 # Helpers of ``daypanel.jobs`` that return something other than a result frame.
-_NOT_JOBS = {"snapshot_store", "stored_tables"}
+_NOT_JOBS = {"loaded_tables", "snapshot_store", "stored_tables"}
 
 
 def job_names() -> list[str]:
@@ -48,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--from", dest="from_date", help="first day of a range")
     parser.add_argument("--to", dest="to_date", help="last day of a range")
     parser.add_argument("--store", dest="store_dir", help="snapshot store folder")
+    parser.add_argument("--since", help="take orders that arrived after this UTC time")
+    parser.add_argument("--until", help="take orders that arrived up to this UTC time")
+    parser.add_argument("--load", dest="load_dir", help="folder of the source tables stored by day")
+    parser.add_argument("--dashboard", help="inventory, orders or customers, for refresh_from_load")
     parser.add_argument("--output", help="write the result here as Parquet")
     args = parser.parse_args(argv)
 

@@ -12,7 +12,10 @@ from daypanel import jobs
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                     "PythonUDF", "MapInArrow")
-SIDE_EFFECTS = {"snapshot_store", "stored_tables", "orders_counters_stream", "snapshot_dedupe"}
+SIDE_EFFECTS = {
+    "snapshot_store", "snapshot_store_history", "stored_tables", "orders_counters_stream", "snapshot_dedupe",
+    "loaded_tables", "source_day_load",
+}
 
 
 def plan_of(df) -> str:
