@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -132,7 +133,7 @@ class Tree:
         self.least = np.full(count, NOBODY)
         np.minimum.at(self.least, self.node, paths.least)
         self.ends = np.full(count, None, object)
-        ended = np.flatnonzero(paths.ends != None)  # noqa: E711
+        ended = np.flatnonzero(pd.notna(paths.ends))
         self.ends[self.node[ended]] = paths.ends[ended]
         self.own_members, self.own_leaves, self.own_saved = own(paths.members), own(paths.leaves), own(paths.saved)
         self.own_children, self.own_least = own(paths.children), self.least.copy()
