@@ -177,6 +177,18 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def utc_micros(at: dt.datetime | str) -> int:
+    """Microseconds since 1970; a time without an offset is UTC."""
+    at = dt.datetime.fromisoformat(at) if isinstance(at, str) else at
+    at = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+    return (at - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def at_micros(micros: int) -> Column:
+    """The timestamp so many microseconds after 1970."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 

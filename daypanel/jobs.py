@@ -26,9 +26,12 @@ from daypanel.operators import breakdowns as bd
 from daypanel.operators import counters as ct
 from daypanel.operators import forecast as fc
 from daypanel.operators import quality as qa
+from daypanel.operators import rolling_customers as rc
 from daypanel.operators import snapshots as sn
+from daypanel.operators import timelines as tl
 from daypanel.plans import dashboards as db
 from daypanel.plans.arrivals import refresh_arrivals
+from daypanel.plans.growing import GrowingTables
 from daypanel.plans.refresh import check_source, decoded_rows, refresh, refresh_loaded, stored_row
 from daypanel.plans.rest_refresh import refresh_from_pages
 from daypanel.plans.store import SnapshotStore, TableSet, default_store_dir
@@ -578,6 +581,49 @@ def orders_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFr
     return ac.orders_sample(orders(spark, tables_dir), seed)
 
 
+# --- orders along time -------------------------------------------------------------
+
+
+def orders_snapshot_in_force(spark: SparkSession, tables_dir: str, store_dir=None) -> DataFrame:
+    """Each order row with the stored orders dashboard that was the latest when it arrived."""
+    return tl.snapshots_in_force(
+        orders(spark, tables_dir), _stored(spark, tables_dir, ORDERS_DASHBOARD, store_dir)
+    )
+
+
+def customer_order_bursts(
+    spark: SparkSession, tables_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)
+) -> DataFrame:
+    """Each customer's bursts of orders that follow each other within ``gap``."""
+    return tl.order_bursts(orders(spark, tables_dir), gap)
+
+
+def signup_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sign-up month, the share of accounts that order in each later month."""
+    return tl.signup_cohort_activity(customers(spark, tables_dir), orders(spark, tables_dir))
+
+
+def order_type_history(spark: SparkSession, tables_dir: str, until=None, store_dir=None) -> DataFrame:
+    """Add the orders received since the last run to the stored history; return every version."""
+    history = GrowingTables(spark, os.path.join(store_dir or default_store_dir(spark, tables_dir), "order_history"))
+    history.add_received("changes", orders(spark, tables_dir), tl.order_changes, tl.merged_changes, until)
+    return tl.order_versions(history.read("changes"))
+
+
+def customer_summaries(spark: SparkSession, tables_dir: str, until=None, store_dir=None) -> DataFrame:
+    """Add the orders received since the last run to the stored summaries of ordering customers; return these."""
+    stored = GrowingTables(spark, os.path.join(store_dir or default_store_dir(spark, tables_dir), "day_customers"))
+    stored.add_received("summaries", orders(spark, tables_dir), rc.summaries, rc.merged, until)
+    return rc.merged(stored.read("summaries"))
+
+
+def ordering_customers_rolling(
+    spark: SparkSession, tables_dir: str, days: int = 30, until=None, store_dir=None
+) -> DataFrame:
+    """Approximate distinct ordering customers of the ``days`` days up to each day, per type and in all."""
+    return rc.rolling_customers(customer_summaries(spark, tables_dir, until, store_dir), days)
+
+
 # --- REST pages ------------------------------------------------------------------
 
 

@@ -22,17 +22,6 @@ from daypanel.sources.tables import SourceValidationError, null_row_flag
 MARK = "orders_arrived_until"
 
 
-def _instant(micros: int):
-    return F.timestamp_micros(F.lit(micros))
-
-
-def _micros(at: dt.datetime | str) -> int:
-    """Microseconds since 1970; a time without an offset is UTC."""
-    at = dt.datetime.fromisoformat(at) if isinstance(at, str) else at
-    at = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
-    return (at - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
-
-
 def refresh_arrivals(orders: DataFrame, store: SnapshotStore, since=None, until=None) -> dict[dt.date, int]:
     """Store the dashboard of every day that has rows with since < received_at <= until.
 
@@ -41,13 +30,13 @@ def refresh_arrivals(orders: DataFrame, store: SnapshotStore, since=None, until=
     required column of any row raises, and nothing is written.
     """
     last = store.mark(MARK)
-    start = _micros(since) if since is not None else int(last) if last is not None else None
+    start = tt.utc_micros(since) if since is not None else int(last) if last is not None else None
     arrived = F.unix_micros("received_at")
     new = arrived.isNotNull()
     if start is not None:
         new &= arrived > start
     if until is not None:
-        new &= arrived <= _micros(until)
+        new &= arrived <= tt.utc_micros(until)
     # One scan checks all rows and counts the new ones: a row for each day that has any.
     found = (
         tt.with_written_day(orders, "order_creation", "_day")
@@ -63,12 +52,12 @@ def refresh_arrivals(orders: DataFrame, store: SnapshotStore, since=None, until=
         raise SourceValidationError(f"{ORDERS_SOURCE.table}: source holds nulls in required columns")
     days = {row["day"]: row["rows"] for row in found if row["day"]}
     latest = max((row["latest"] for row in found if row["latest"] is not None), default=start)
-    end = _micros(until) if until is not None else latest
+    end = tt.utc_micros(until) if until is not None else latest
     if end is None:
         return {}
     values = []
     if days:
-        known = orders.where(F.col("received_at") <= _instant(end))
+        known = orders.where(F.col("received_at") <= tt.at_micros(end))
         rows = dated_rows(ORDERS_DASHBOARD, known, min(days), max(days))
         values = dashboard_rows(ORDERS_DASHBOARD, rows.where(F.col("snapshot_date").isin(list(days))))
         values = as_stored(ORDERS_DASHBOARD, values)
