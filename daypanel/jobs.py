@@ -30,6 +30,7 @@ from daypanel.operators import rolling_customers as rc
 from daypanel.operators import snapshots as sn
 from daypanel.operators import timelines as tl
 from daypanel.plans import dashboards as db
+from daypanel.plans import publish as pb
 from daypanel.plans.arrivals import refresh_arrivals
 from daypanel.plans.growing import GrowingTables
 from daypanel.plans.refresh import check_source, decoded_rows, refresh, refresh_loaded, stored_row
@@ -52,6 +53,7 @@ from daypanel.sources.schemas import (
 from daypanel.sources import day_load as dl
 from daypanel.sources import rest_pages as rp
 from daypanel.streaming import order_counters as oc
+from daypanel.streaming import order_pages as op
 from daypanel.sources.tables import conform, read_source, read_stored_snapshots, table_path
 
 Day = dt.date | str | None
@@ -402,6 +404,38 @@ def snapshot_store_history(
     return first
 
 
+def hosted_dashboards_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    from_date: Day = None,
+    to_date: Day = None,
+    send: pb.Send | None = None,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Bring the hosted dashboard tables up to date for a range of days; return every request.
+
+    The folder's stored dashboards are what the hosted tables hold; the range defaults to
+    their earliest and latest day.  ``send`` sends one request and runs in Spark's tasks;
+    without it, the requests are only listed.  Nothing is sent if a source holds a null in
+    a required column.
+    """
+    hosted = {dash: read_stored_snapshots(spark, tables_dir, dash) for dash in DASHBOARDS.values()}
+    day = tt.utc_day("created_at")
+    bounds = [table.agg(F.min(day), F.max(day)).first() for table in hosted.values()]
+    lo = from_date or min((low for low, _ in bounds if low), default=None)
+    hi = to_date or max((high for _, high in bounds if high), default=None)
+    requests = spark.createDataFrame([], pb.REQUEST)
+    for dash, table in hosted.items():
+        source = _source(spark, tables_dir, dash)
+        if check_source(source, dash)["rows"] and lo and hi:
+            requests = requests.unionByName(pb.requests(dash, source, table, tt.as_date(lo), tt.as_date(hi)))
+    if send is None:
+        return requests
+    report = TableSet(spark, report_dir or os.path.join(default_store_dir(spark, tables_dir), "published"))
+    report.replace({"requests": pb.sent(requests, send)})
+    return report.read("requests")
+
+
 # --- source tables by day ------------------------------------------------------
 
 
@@ -703,6 +737,20 @@ def orders_counters_stream(
     return oc.read_counters(spark, os.path.join(state, "counters"))
 
 
+def orders_page_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the stream over the folder's REST pages; return one current row per order.
+
+    The stream reads every file matching ``<folder>/api_responses*.parquet``.  Faults go
+    to the table ``quarantine`` beside the orders in ``state_dir``.  A second run goes on
+    where the first one stopped.
+    """
+    state = state_dir or os.path.join(default_store_dir(spark, tables_dir), "orders_page_stream")
+    tables = GrowingTables(spark, os.path.join(state, "tables"))
+    pages = os.path.join(tables_dir, f"{API_RESPONSES}*.parquet")
+    op.start(spark, pages, tables, os.path.join(state, "checkpoint")).awaitTermination()
+    return op.current_orders(tables)
+
+
 def order_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Forecast the order counters for the days after the latest written day."""
     return fc.order_volume_forecast(orders(spark, tables_dir), horizon=horizon)
