@@ -5,15 +5,15 @@ that is a piece of the vocabulary; the pair with the best score is merged first,
 leftmost of equals, and its new neighbours join the agenda.  Characters that are no
 piece become their UTF-8 bytes.  Normalisation and decoding are the library's own.
 
-No usual piece continues past the start of a word, so words are merged apart from
-each other, and the ids of frequent words are remembered.  Each Arrow batch is also
+Usual pieces hold no blank after their start and don't mix letters with other signs, so
+words are merged apart from each other, and the ids of frequent words are remembered.  Each Arrow batch is also
 encoded by the sentencepiece library, and the result says whether both agree.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -43,6 +43,24 @@ BATCH_CHARS = 500_000
 ENCODED = "struct<ids:array<int>,agrees:boolean>"
 
 
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """A pattern that splits a text where no piece can continue.
+
+    Characters that are neighbours in some piece belong to one group, and so do their
+    other neighbours; a word is a run of one group, with the blanks before it.
+    """
+    neighbours = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
+    if any(right == BLANK != left for left, right in neighbours):
+        return "(?s:.+)"
+    group: dict[str, set[str]] = {}
+    for left, right in neighbours:
+        if left != BLANK:
+            joined = group.get(left, {left}) | group.get(right, {right})
+            group |= dict.fromkeys(joined, joined)
+    runs = sorted({"".join(sorted(chars)) for chars in group.values()}, key=len, reverse=True)
+    return f"{BLANK}*(?:{''.join(f'[{re.escape(run)}]+|' for run in runs)}[^{BLANK}])|{BLANK}+"
+
+
 class MergeEncoder:
     """Ids of texts by a merge-type model, given as the bytes of its file."""
 
@@ -54,8 +72,7 @@ class MergeEncoder:
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.unused = {piece for piece, i in self.ids.items() if self.library.is_unused(i)}
         self.bytes = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        across = any(BLANK in piece.lstrip(BLANK) for piece in self.ids)
-        self.words = re.compile("(?s:.+)" if across else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+        self.words = re.compile(_word_pattern(self.ids))
         self.known: dict[str, tuple[int, ...]] = {}
         # Every way to join two symbols into a piece, sorted by the two symbols' numbers.
         self.symbols = {symbol: i for i, symbol in enumerate(self.ids.keys() | set("".join(self.ids)))}
