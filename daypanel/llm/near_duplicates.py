@@ -33,6 +33,9 @@ BANDS, ROWS = 36, 6
 
 REGISTERS = BANDS * ROWS
 BLOCK_SHINGLES = 100_000
+PART_PAIRS = 200
+"""Pairs that share one copy of a text when full sets are compared."""
+
 TRACE_BITS = 22
 BASE = 1.001
 LOWEST_ESTIMATE = 0.12
@@ -189,9 +192,11 @@ def _links_to_groups(
     members = _with_text(docs, members.join(sizes, "main"))
     member = F.struct("set_id", "registers", "text")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block")
-    one = members.where("apart").groupBy("main", block).agg(F.collect_list(member).alias("one"))
+    one = members.where("apart").groupBy("main", "blocks", block).agg(F.collect_list(member).alias("one"))
     all_ = members.groupBy("main", block).agg(F.collect_list(member).alias("other"))
-    compared = one.drop("block").join(all_.drop("block"), "main").repartition("one.set_id", "other.set_id")
+    # Each block of sets apart goes to where a block of all sets is, not to one task a group.
+    meets = one.select("main", "one", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    compared = meets.join(all_, ["main", "block"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,13 +301,15 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, p
         .where(hopeful("registers_a", "registers_b", "n_a", "n_b"))
         .select("a", "b", F.explode(F.array("example_a", "example_b")).alias("example"))
     )
-    texts = _texts_like(docs, likely)
+    # A centre's text is needed for many pairs: they are dealt into parts, each with a copy of the text.
+    uses = saved(likely.groupBy("example").agg(F.ceil(F.count("*") / PART_PAIRS).alias("parts")))
+    part = F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part")
+    texts = _with_text(docs, uses).select("text_key", "text", part)
     return (
-        likely.join(
-            texts,
-            F.col("example.doc_id").eqNullSafe(F.col("doc_id"))
-            & (F.col("example.text_key") == F.col("text_key")),
-        )
+        likely.select("a", "b", F.col("example.text_key").alias("text_key"))
+        .join(uses.select(F.col("example.text_key").alias("text_key"), "parts"), "text_key")
+        .withColumn("part", 1 + F.pmod(F.xxhash64("a", "b"), F.col("parts")))
+        .join(texts, ["text_key", "part"])
         .groupBy("a", "b")
         .agg(F.collect_set("text").alias("texts"))
         .where(F.size("texts") == 2)
