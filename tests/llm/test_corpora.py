@@ -33,7 +33,11 @@ def plain_groups(rows, width):
     return Counter((row[0], len(s), min(i, default=None)) for row, s, i in zip(rows, sets, ids, strict=True))
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("block,pairs", [(near_duplicates.BLOCK_SHINGLES, near_duplicates.PART_PAIRS), (300, 2)])
+def test_groups_equal_all_pairs(spark, monkeypatch, block, pairs):
+    """Also when groups take many blocks and texts are copied for few pairs each."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_duplicates, "PART_PAIRS", pairs)
     draw = random.Random(4)
     rows = [(-1, None), (-2, ""), (-3, "a b"), (-4, "A b"), (None, "a b"), (None, None), (7, "x"), (7, "x")]
     for start in range(0, 500, 50):
