@@ -189,6 +189,14 @@ def test_default_store_folder_is_stable(spark):
     assert {first, *again, default_store_dir(spark.newSession(), "file:/data/tables")} == {first}
 
 
+def test_table_folders_have_separate_stores_in_a_configured_folder(spark):
+    session = spark.newSession()
+    session.conf.set("spark.daypanel.storeDir", "/data/store")
+    first, second = (default_store_dir(session, f"/data/{name}") for name in ("tables", "others"))
+    assert first != second
+    assert {os.path.dirname(first), os.path.dirname(second)} == {"/data/store"}
+
+
 def test_new_days_of_a_range_get_rising_ids(spark, scratch_dir):
     folder = make_folder(spark, scratch_dir, ORDER_ROWS, [(3, at(2024, 1, 14))])
     stored = jobs.orders_snapshot_range_merge(
