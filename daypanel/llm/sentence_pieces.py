@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -37,8 +39,11 @@ NO_PIECE = float("-inf")
 
 NO_PAIR = np.iinfo(np.int64).max
 
+GONE = -1
+"""Stands where a symbol was merged into the one before it."""
+
 BATCH_CHARS = 500_000
-"""Characters whose ids are held as Python objects at a time."""
+"""Characters that are encoded at a time."""
 
 ENCODED = "struct<ids:array<int>,agrees:boolean>"
 
@@ -73,11 +78,12 @@ class MergeEncoder:
         self.unused = {piece for piece, i in self.ids.items() if self.library.is_unused(i)}
         self.bytes = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self.words = re.compile(_word_pattern(self.ids))
-        self.known: dict[str, tuple[int, ...]] = {}
+        # The ids of a word as the bytes of an int32 array: small, and quickly joined to those of a text.
+        self.known: dict[str, bytes] = {}
         # Every way to join two symbols into a piece, sorted by the two symbols' numbers.
         self.symbols = {symbol: i for i, symbol in enumerate(self.ids.keys() | set("".join(self.ids)))}
         joins = sorted(
-            (self.symbols[piece[:cut]] * len(self.symbols) + self.symbols[piece[cut:]], self.symbols[piece], self.scores[piece])
+            (self.symbols[piece[:cut]] << 32 | self.symbols[piece[cut:]], self.symbols[piece], self.scores[piece])
             for piece in self.ids
             for cut in range(1, len(piece))
             if piece[:cut] in self.symbols and piece[cut:] in self.symbols
@@ -89,75 +95,81 @@ class MergeEncoder:
         self.id_counts = np.array(list(map(len, known)), np.int64)
         self.symbol_ids = np.array(list(chain(*known)), np.int64)
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, with the end id."""
         split = [self.words.findall(self.library.normalize(text)) for text in texts]
-        new = {word for words in split for word in words if word not in self.known}
+        found = set(chain.from_iterable(split))
+        new = found.difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
-            new = {word for words in split for word in words}
+            new = found
         long = {word for word in new if len(word) > SHORT or self.unused}
-        self.known |= self._merged_words(list(new - long))
+        self.known |= {word: ids.tobytes() for word, ids in self._merged_words(list(new - long)).items()}
         for word in long:
             parts: dict[str, tuple[str, str]] = {}
             merged = self._merged(list(word), parts)
-            self.known[word] = tuple(i for symbol in merged for i in self._ids(symbol, parts))
+            self.known[word] = np.array([i for symbol in merged for i in self._ids(symbol, parts)], np.int32).tobytes()
+        end = np.int32(self.library.eos_id()).tobytes()
         for words in split:
-            yield [*chain.from_iterable(map(self.known.__getitem__, words)), self.library.eos_id()]
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, np.int32)
         for word in long:
             del self.known[word]
 
-    def _merged_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of short words, all merged at once: in each round, the best pair of every word."""
+    def _merged_words(self, words: list[str]) -> dict[str, np.ndarray]:
+        """Ids of short words; those of one length are merged together."""
         if not words:
             return {}
+        words = sorted(words, key=len)
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         kinds, place = np.unique(chars, return_inverse=True)
         # Characters outside the vocabulary get numbers after those of all symbols.
         others = [chr(kind) for kind in kinds if chr(kind) not in self.symbols]
         numbers = self.symbols | {char: len(self.symbols) + i for i, char in enumerate(others)}
         symbols = np.array([numbers[chr(kind)] for kind in kinds])[place]
-        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-        merged = []
-
-        def offers(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Place in the list of pairs and score of each symbol with the next one."""
-            right = np.minimum(left + 1, len(symbols) - 1)
-            near = (word[left] == word[right]) & (right > left)
-            near &= (symbols[left] < len(self.symbols)) & (symbols[right] < len(self.symbols))
-            pair = np.where(near, symbols[left] * len(self.symbols) + symbols[right], NO_PAIR)
-            at = np.searchsorted(self.pairs, pair)
-            at[self.pairs[at] != pair] = len(self.pairs) - 1
-            return at, self.pair_scores[at]
-
-        at, score = offers(np.arange(len(symbols)))
-        while len(symbols):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            size = np.diff(first, append=len(word))
-            best = np.maximum.reduceat(score, first)
-            done = best == NO_PIECE
-            ended = np.repeat(done, size)
-            merged.append((word[ended], symbols[ended]))
-            left = np.flatnonzero((score == np.repeat(best, size)) & ~ended)
-            left = left[np.diff(word[left], prepend=-1) != 0]  # the leftmost of equals
-            symbols[left] = self.joined[at[left]]
-            kept = ~ended
-            kept[left + 1] = False
-            left = (np.cumsum(kept) - 1)[left]
-            symbols, word, at, score = symbols[kept], word[kept], at[kept], score[kept]
-            changed = np.concatenate([left, np.maximum(left - 1, 0)])
-            at[changed], score[changed] = offers(changed)
-        word, symbols = map(np.concatenate, zip(*merged))
-        symbols = symbols[np.argsort(word, kind="stable")]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        start = 0
+        for size, count in zip(*np.unique(sizes, return_counts=True)):
+            alike = symbols[start : start + size * count].reshape(count, size)
+            alike[:] = self._merged_rows(alike)
+            start += alike.size
+        left = symbols != GONE
+        word, symbols = np.repeat(np.arange(len(words)), sizes)[left], symbols[left]
         known = [self._ids(char, {}) for char in others]
         size = np.concatenate([self.id_counts, np.array(list(map(len, known)), np.int64)])
         ids = np.concatenate([self.symbol_ids, np.array(list(chain(*known)), np.int64)])
         first = np.cumsum(size) - size
         count = size[symbols]
         ends = np.cumsum(count)
-        flat = ids[np.repeat(first[symbols] - ends + count, count) + np.arange(ends[-1])].tolist()
+        flat = ids[np.repeat(first[symbols] - ends + count, count) + np.arange(ends[-1])].astype(np.int32)
         ends = ends[np.cumsum(np.bincount(word)) - 1].tolist()
-        return {text: tuple(flat[start:end]) for text, start, end in zip(words, [0, *ends], ends)}
+        return {text: flat[start:end] for text, start, end in zip(words, [0, *ends], ends)}
+
+    def _merged_rows(self, words: np.ndarray) -> np.ndarray:
+        """Words of one length, a row each, after all merges: in each round, the best pair of every word."""
+        # A column of GONE parts the words, so that one flat array holds them all.
+        table = np.pad(words, ((0, 0), (0, 1)), constant_values=GONE)
+        symbols, width = table.reshape(-1), table.shape[1]
+        after, before = (np.roll(np.arange(len(symbols)), step) for step in (-1, 1))
+
+        def offers(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The piece and its score that each symbol makes with the next one."""
+            pair = symbols[left] << 32 | symbols[after[left]]
+            at = np.searchsorted(self.pairs, pair)
+            return self.joined[at], np.where(self.pairs[at] == pair, self.pair_scores[at], NO_PIECE)
+
+        joined, score = offers(np.arange(len(symbols)))
+        rows = np.arange(len(words))
+        while len(rows):
+            left = rows * width + score.reshape(-1, width)[rows].argmax(1)  # the leftmost of equals
+            found = score[left] != NO_PIECE
+            rows, left = rows[found], left[found]
+            right = after[left]
+            symbols[left], symbols[right], score[right] = joined[left], GONE, NO_PIECE
+            after[left] = after[right]
+            before[after[left]] = left
+            for changed in (left, before[left]):
+                joined[changed], score[changed] = offers(changed)
+        return table[:, :-1]
 
     def _merged(self, symbols: list[str], parts: dict) -> list[str]:
         """Symbols left after all merges of a word of any length, with a heap as agenda."""
@@ -200,6 +212,12 @@ class MergeEncoder:
         return [self.bytes[byte] for byte in symbol.encode()]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> MergeEncoder:
+    """The encoder that a Python worker keeps from task to task, with the words it knows."""
+    return MergeEncoder(model)
+
+
 def encode(spark: SparkSession, model: bytes, text: Column) -> Column:
     """Ids of a text with the end id, and whether the library finds the same.
 
@@ -209,31 +227,28 @@ def encode(spark: SparkSession, model: bytes, text: Column) -> Column:
 
     @F.arrow_udf(ENCODED)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = MergeEncoder(sent.value)
+        encoder = _encoder(sent.value)
         for batch in batches:
-            texts = batch.to_pylist()
-            ids, agrees = [np.zeros(0, np.int32)], []
-            for part in _parts(texts):
-                theirs = encoder.library.encode(texts[part], add_eos=True, num_threads=1)
-                for own, other in zip(encoder.encode(texts[part]), theirs):
-                    ids.append(np.array(own, np.int32))
-                    agrees.append(own == other)
-            ends = np.cumsum([len(own) for own in ids], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
-            yield pa.StructArray.from_arrays([lists, pa.array(agrees, pa.bool_())], ["ids", "agrees"])
+            for texts in _parts(batch):
+                own = list(encoder.encode(texts))
+                theirs = encoder.library.encode_as_numpy(texts, add_eos=True, num_threads=1)
+                agrees = pa.array(map(np.array_equal, own, theirs), pa.bool_())
+                ends = np.cumsum([0, *map(len, own)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate([*own, np.zeros(0, np.int32)]))
+                yield pa.StructArray.from_arrays([lists, agrees], ["ids", "agrees"])
 
     return encoded(F.coalesce(text, F.lit("")))
 
 
-def _parts(texts: list[str]) -> Iterator[slice]:
-    """Slices of a batch with a bounded number of characters, or one text."""
+def _parts(batch: pa.Array) -> Iterator[list[str]]:
+    """The texts of a batch in parts with a bounded number of characters, or one text."""
     start = chars = 0
-    for i, text in enumerate(texts):
-        if i > start and chars + len(text) > BATCH_CHARS:
-            yield slice(start, i)
+    for i, size in enumerate(pc.utf8_length(batch).to_pylist()):
+        if i > start and chars + size > BATCH_CHARS:
+            yield batch[start:i].to_pylist()
             start, chars = i, 0
-        chars += len(text)
-    yield slice(start, len(texts))
+        chars += size
+    yield batch[start:].to_pylist()
 
 
 def decode(spark: SparkSession, model: bytes, ids: Column) -> Column:
@@ -244,6 +259,11 @@ def decode(spark: SparkSession, model: bytes, ids: Column) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=sent.value)
         for batch in batches:
-            yield pa.array((library.decode(row.as_py()) if row.is_valid else None for row in batch), pa.string())
+            yield _decoded(library, batch)
 
     return decoded(ids)
+
+
+def _decoded(library: SentencePieceProcessor, batch: pa.ListArray) -> pa.Array:
+    """The texts of a batch; ids stay in arrays, as an Arrow scalar for each costs more than the decoding."""
+    return pa.array((library.decode(row.values.to_numpy()) if row.is_valid else None for row in batch), pa.string())

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+from time import process_time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -44,6 +46,23 @@ def test_short_and_long_words_merge_alike():
     assert not words
 
 
+def test_decoding_a_batch_costs_little_more_than_the_library():
+    library = SentencePieceProcessor(model_proto=model_file())
+    ids = library.encode(["the other words of a long text " * 500] * 40)
+    batch = pa.array([*ids, None, []], pa.list_(pa.int32()))
+    assert sentence_pieces._decoded(library, batch).to_pylist() == [*library.decode(ids), None, ""]
+
+    def seconds(run):
+        times = []
+        for _ in range(7):
+            start = process_time()
+            run()
+            times.append(process_time() - start)
+        return min(times)
+
+    assert seconds(lambda: sentence_pieces._decoded(library, batch)) < 2 * seconds(lambda: library.decode(ids))
+
+
 def test_digests_of_documents(spark, scratch_dir):
     from hashlib import sha256
 
