order_version_conflicts: shuffle the order rows once

Symptom: the query wrote and read several times as much shuffle data as its order table holds.
Evidence: with 3.0 million order rows on 3 executors of 2 cores, 199 MB of shuffle were written and 199 MB read; every row was dealt out by all its columns and then again by its order id.
Fix: rows are dealt out by order id at once; ids that stand on a large share of the rows, found by a small sketch, and null ids are still spread by all columns first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 332 -> 350 s, shuffle 2.04 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.70 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 503 -> 537 MB; at 6 GB of input CPU 1164 -> 1230 s, shuffle 12.33 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 4.23 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 374 -> 385 s, shuffle 2.04 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.69 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -181,9 +181,20 @@ def label_variants(tables: dict[str, DataFrame]) -> DataFrame:
 def order_version_conflicts(orders: DataFrame) -> DataFrame:
     """Orders delivered in two or more differing versions.
 
-    Exact repeats are collapsed first (one partial aggregate over all
-    columns), then versions are counted per order.
+    The rows of an order meet in one task, so the table is shuffled once.  An
+    id that stands on a large share of all rows, and null, would overload that
+    task: such rows are first spread by all their columns.
     """
+    order_id = F.col("order_id")
+    frequent = orders.agg(F.expr("approx_top_k(order_id, 100, 10000)")).first()[0]
+    spread = order_id.isNull() | order_id.isin([top["item"] for top in frequent if top["item"] is not None])
+    return _version_conflicts(orders.where(~spread).repartition("order_id")).unionByName(
+        _version_conflicts(orders.where(spread))
+    )
+
+
+def _version_conflicts(orders: DataFrame) -> DataFrame:
+    """Exact repeats are collapsed first, then versions are counted per order."""
     distinct_rows = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         distinct_rows.groupBy("order_id")

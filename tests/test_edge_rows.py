@@ -3,8 +3,10 @@ types, repeated ids and malformed dates.  All rows are made up for the test."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+from daypanel.operators import quality as qa
 from daypanel.plans import dashboards as db
 from daypanel.sources.schemas import (
     CUSTOMER_ACCOUNTS_SCHEMA,
@@ -107,6 +109,20 @@ def test_orders_edge_rows(spark):
     }
 
 
+def test_versions_of_frequent_and_null_order_ids(spark):
+    first, later = dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 16)
+    row = ("Shipping", 1, first)
+    rows = [(n, 10, None, *row) for n in range(20_000)]
+    rows += [(7, 10, None, *row)] * 5_000 + [(7, n, None, "Testing", 2, later) for n in range(5_000)]
+    rows += [(None, 10, None, *row)] * 2 + [(None, None, None, None, None, None)]
+    rows += [(8, 10, "", *row), (9, 10, None, *row)]
+    found = qa.order_version_conflicts(spark.createDataFrame(rows, ORDER_RECORDS_SCHEMA))
+    assert {row["order_id"]: tuple(row)[1:4] for row in found.collect()} == {
+        7: (5_001, 10_001, [1, 2]), None: (2, 3, [1]), 8: (2, 2, [1]),
+    }
+    assert found.where("order_id = 7").select("first_received_at", "last_received_at").first() == (first, later)
+
+
 def test_customer_edge_rows(spark):
     row = db.customer_dashboard_row(customers_frame(spark), DAY)
     got = _doc(row, [c for c in row.columns if c != "snapshot_date"])

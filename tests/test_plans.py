@@ -82,3 +82,9 @@ def test_quarantine_reads_and_parses_pages_once(spark):
     plan = plan_of(jobs.response_quarantine(spark, scale_dir("sf0.01")))
     assert plan.count("FileScan parquet") == 1
     assert plan.count("parseJson") == 1
+
+
+def test_versions_of_an_order_are_found_with_one_shuffle(spark):
+    plan = plan_of(jobs.order_version_conflicts(spark, scale_dir("sf0.01")))
+    usual = [line for line in plan.splitlines() if line.startswith("   :")]  # first side of the union
+    assert sum("Exchange" in line for line in usual) == 1
