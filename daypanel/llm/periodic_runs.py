op12_periodic_runs: build the grammar only of texts that repeat a stretch

Symptom: the search for phrases that repeat over and over took far more CPU time than its result needs.
Evidence: 345 CPU seconds per input GB over 0.51 GB of documents, 318 of them in Python; a profile showed most of it in sorting word pairs of texts without any such phrase.
Fix: any run holds some 16 words in a row twice, so one sort of hashed stretches tells which texts can have runs; only these enter the grammar, which finds the runs as before.
Effect: at 0.6 GB of input CPU 468 -> 282 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3162 -> 1396 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 239 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,8 @@ across the middle of the smallest symbol that holds it whole.  So every symbol i
 searched once, at its middle, and what is found there holds wherever the symbol stands;
 at the end, pieces of longer runs are merged into them.
 
-All texts of a batch share a grammar, whose rounds replace many pairs at once.
+All texts of a batch share a grammar, whose rounds replace many pairs at once.  A text in
+which no stretch of WINDOW words comes twice holds no run and is left out of it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daypanel.llm.words import word_hashes
+from daypanel.llm.words import spaced_hashes, word_hashes
 
 LEAST_WORDS = 24
 LEAST_PERIODS = 3
@@ -29,6 +30,9 @@ LEAST_PERIODS = 3
 SEED = 4
 """Words that any such run repeats on one side of a place inside it, one period apart."""
 
+WINDOW = 16
+"""Words in a row that any run holds twice, one period apart: two thirds of LEAST_WORDS."""
+
 BATCH_WORDS = 1_000_000
 """Words searched at a time, to bound the memory; a longer text is searched by itself."""
 
@@ -237,12 +241,34 @@ class _Crossings:
         return symbol[long], start[long], end[long], period[long]
 
 
+def may_repeat(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which words belong to a text that holds some stretch of WINDOW words twice.
+
+    `texts` numbers the text of each word, in ascending order.  Stretches are told apart
+    by hashes, so a few texts without such a stretch may be among them.
+    """
+    width = 1
+    while width < WINDOW:
+        hashes = spaced_hashes(hashes, (0, width))
+        width *= 2
+    first, last = texts[: len(hashes)], texts[len(texts) - len(hashes) :]
+    # The text in the upper half, so that its stretches are neighbours once sorted.
+    places = np.sort(((first.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))[first == last])
+    found = np.zeros(int(texts.max(initial=0)) + 1, bool)
+    found[places[1:][places[1:] == places[:-1]] >> np.uint64(32)] = True
+    return found[texts]
+
+
 def _search(texts: list[list[bytes]]) -> Iterator[tuple[list[tuple[int, int, int]], str]]:
     """Runs (start, length, period) of each text, and its words without the repeats."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     owner = np.repeat(np.arange(len(texts)), sizes)
     hashes = word_hashes([word for words in texts for word in words])
-    start, end, period = find_runs(np.unique(hashes, return_inverse=True)[1], owner)
+    searched = np.flatnonzero(may_repeat(hashes, owner))
+    numbers = np.unique(hashes[searched], return_inverse=True)[1]
+    del hashes  # the search needs the memory
+    start, end, period = find_runs(numbers, owner[searched])
+    start, end = searched[start], searched[end - 1] + 1
     dropped = np.zeros(len(owner) + 1, np.int64)
     np.add.at(dropped, start + period, 1)
     np.add.at(dropped, end, -1)
@@ -250,11 +276,13 @@ def _search(texts: list[list[bytes]]) -> Iterator[tuple[list[tuple[int, int, int
     first = np.concatenate([[0], np.cumsum(sizes)])
     bounds = np.searchsorted(start, first)
     for i, words in enumerate(texts):
-        own = slice(bounds[i], bounds[i + 1])
-        runs = np.stack([start[own] - first[i], end[own] - start[own], period[own]], axis=1)
-        if len(runs):
+        runs = []
+        if bounds[i] < bounds[i + 1]:
+            own = slice(bounds[i], bounds[i + 1])
+            found = np.stack([start[own] - first[i], end[own] - start[own], period[own]], axis=1)
+            runs = list(map(tuple, found.tolist()))
             words = [words[k] for k in np.flatnonzero(kept[first[i] : first[i + 1]])]
-        yield list(map(tuple, runs.tolist())), b" ".join(words).decode()
+        yield runs, b" ".join(words).decode()
 
 
 def repeats(text: Column) -> Column:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from daypanel.llm.periodic_runs import repeats
+from daypanel.llm.periodic_runs import may_repeat, repeats
+from daypanel.llm.words import word_hashes
 
 
 def plain_runs(words):
@@ -55,3 +57,18 @@ def test_runs_equal_plain_search(spark):
             assert [tuple(run) for run in row.found.runs] == [(0, 80_000, 2)]
             assert row.found.collapsed == "x y z"
     assert frame.limit(0).select(repeats(F.col("text"))).count() == 0
+
+
+def test_only_texts_that_may_repeat_are_searched():
+    varied = [f"w{n}" for n in range(100)]
+    shortest = [(varied[50:58] * 24)[:period] * 24 for period in range(1, 9)]
+    runs = [varied[:9] + words[:24] + varied[70:] for words in shortest]
+    # A text of its own may share stretches with others, and repeat fifteen words, but no more.
+    single = [varied, varied, varied[:15] + ["x"] + varied[:15], [], ["a"], ["a"] * 16]
+    texts = [text for pair in zip(single, runs) for text in pair] + runs[len(single) :]
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    searched = may_repeat(word_hashes([word.encode() for text in texts for word in text]), owner)
+    assert sorted(set(owner[searched])) == [i for i, text in enumerate(texts) if plain_runs(text)]
+    assert len(set(owner[searched])) == len(runs)
+    none = np.zeros(0, np.int64)
+    assert not len(may_repeat(word_hashes([]), none))
