Quality checks: describe order_version_conflicts rightly

Symptom: the module said that each check is one scan that shrinks before its shuffle.
Evidence: order_version_conflicts now shuffles whole order rows once, after a look at the most frequent ids.
Fix: the description says "most".
Effect, together with 1 more commit on this code: at 1 GB of input CPU 332 -> 350 s, shuffle 2.04 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.70 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 503 -> 537 MB; at 6 GB of input CPU 1164 -> 1230 s, shuffle 12.33 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 4.23 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 374 -> 385 s, shuffle 2.04 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.69 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -1,6 +1,6 @@
 """Source quality checks: schema, time text forms, labels, versions, references.
 
-These queries look at whole source tables.  Each is one scan followed by
+These queries look at whole source tables.  Most are one scan followed by
 aggregations that shrink before they shuffle; joins between sources happen
 on already aggregated, per-customer rows.
 """
